@@ -1,0 +1,51 @@
+"""Replay an archived table into a landing folder, in order, one chunk at a time.
+
+A chunk is a range of an ordering key (an hour, a poll id, a fetch time),
+so rows that share a key value always land together.  Each chunk is written
+by its own job and followed by one ``availableNow`` run of the streaming
+query, so the query sees the archive in order, the way it would have seen
+the live landing folder fill up.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_CHUNKS = 4
+
+
+def chunk_bounds(df: DataFrame, key: Column, chunks: int) -> list[int]:
+    """Ascending cut points of an integer key into about ``chunks`` equal ranges."""
+    if chunks <= 1:
+        return []
+    probs = [i / chunks for i in range(1, chunks)]
+    cuts = df.select(key.alias("_k")).stat.approxQuantile("_k", probs, 0.001)
+    return sorted({int(c) for c in cuts})
+
+
+def replay(
+    df: DataFrame,
+    key: Column,
+    landing: str,
+    run_once: Callable[[int], None],
+    chunks: int = DEFAULT_CHUNKS,
+) -> int:
+    """Land ``df`` chunk by chunk in ascending ``key`` order, calling ``run_once(i)`` after each.
+
+    ``key`` must be an integer Column.  Returns the number of chunks landed.
+    """
+    cuts = chunk_bounds(df, key, chunks)
+    edges = [None, *cuts, None]
+    for i in range(len(edges) - 1):
+        lo, hi = edges[i], edges[i + 1]
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (key >= F.lit(lo))
+        if hi is not None:
+            cond = cond & (key < F.lit(hi))
+        df.where(cond).write.mode("append").parquet(landing)
+        run_once(i)
+    return len(edges) - 1
