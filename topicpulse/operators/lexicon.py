@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +25,22 @@ def lexicon_merge(entries: DataFrame, order: tuple[str, ...] = ("positive", "neg
     )
 
 
+def sql_string(value: str) -> str:
+    """A Spark SQL string literal for ``value`` (backslash and quote escaped)."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 @dataclass(frozen=True)
 class InlineLexicon:
-    """A merged lexicon small enough to embed in the plan as two hash sets."""
+    """A merged lexicon small enough to embed in the plan as two hash sets.
+
+    The sets are written into SQL expressions in one piece; Catalyst turns each
+    ``IN`` list into a hash set, so a token lookup costs one hash probe.
+    """
 
     positive: tuple[str, ...]
     negative: tuple[str, ...]
@@ -35,16 +49,44 @@ class InlineLexicon:
     def words(self) -> tuple[str, ...]:
         return self.positive + self.negative
 
-    def polarity_of(self, word: Column) -> Column:
-        return (
-            F.when(word.isin(list(self.positive)), F.lit(1))
-            .when(word.isin(list(self.negative)), F.lit(-1))
-            .cast("int")
+    @cached_property
+    def _sets(self) -> dict[str, str]:
+        return {
+            "pos": ", ".join(sql_string(w) for w in self.positive),
+            "neg": ", ".join(sql_string(w) for w in self.negative),
+            "all": ", ".join(sql_string(w) for w in self.words),
+        }
+
+    def member(self, sql_value: str, which: str = "all") -> str:
+        """SQL predicate: ``sql_value`` is an entry of the chosen set ('pos', 'neg', 'all')."""
+        items = self._sets[which]
+        return f"({sql_value} IN ({items}))" if items else "false"
+
+    def count_hits(self, lower_col: str, which: str) -> Column:
+        """Hits of the chosen set among the space-separated tokens of a lower-cased column."""
+        tokens = f"split({sql_name(lower_col)}, ' ', -1)"
+        return F.expr(f"CAST(size(filter({tokens}, t -> {self.member('t', which)})) AS BIGINT)")
+
+    def polarity_of(self, col: str) -> Column:
+        """+1, -1 or null for the entry named by column ``col``."""
+        c = sql_name(col)
+        return F.expr(
+            f"CAST(CASE WHEN {self.member(c, 'neg')} THEN -1 WHEN {self.member(c, 'pos')} THEN 1 END AS INT)"
         )
 
+    def is_entry(self, col: str) -> Column:
+        return F.expr(self.member(sql_name(col)))
+
+    def matched_tokens(self, text_col: str) -> Column:
+        """Tokens of ``text_col`` whose lower-case form is an entry, in order, space-joined."""
+        tokens = f"split({sql_name(text_col)}, ' ', -1)"
+        return F.expr(f"array_join(filter({tokens}, t -> {self.member('lower(t)')}), ' ')")
+
 
 def inline_lexicon(lexicon: DataFrame, limit: int = MAX_INLINE_ROWS) -> InlineLexicon | None:
-    """Collect a merged lexicon of at most ``limit`` entries, else None."""
+    """Collect a merged lexicon (``word, polarity``) of at most ``limit`` entries, else None."""
+    if isinstance(lexicon, InlineLexicon):
+        return lexicon
     rows = lexicon.limit(limit + 1).collect()
     if len(rows) > limit:
         return None
@@ -53,6 +95,37 @@ def inline_lexicon(lexicon: DataFrame, limit: int = MAX_INLINE_ROWS) -> InlineLe
     return InlineLexicon(pos, neg)
 
 
+def inline_from_lines(
+    word_lists: DataFrame,
+    positive: str = "positive",
+    negative: str | None = "negative",
+    limit: int = MAX_INLINE_ROWS,
+) -> InlineLexicon | None:
+    """Build the embedded lexicon straight from word-list lines in one narrow job.
+
+    Same rules as ``lexicon_load`` followed by ``lexicon_merge``: empty lines
+    are skipped, entries are verbatim and the negative list wins.  A missing
+    positive list raises.  Returns None when the lists exceed ``limit`` lines,
+    so the caller joins the lexicon instead.
+    """
+    names = [positive] + ([negative] if negative else [])
+    rows = (
+        word_lists.where(F.col("list_name").isin(names))
+        .select("list_name", "line")
+        .limit(limit + 1)
+        .collect()
+    )
+    present = {r.list_name for r in rows}
+    missing = [n for n in names if n not in present]
+    if missing:
+        raise FileNotFoundError(f"word list(s) not found: {', '.join(missing)}")
+    if len(rows) > limit:
+        return None
+    neg = {r.line for r in rows if r.list_name == negative and r.line != ""}
+    pos = {r.line for r in rows if r.list_name == positive and r.line != ""} - neg
+    return InlineLexicon(tuple(sorted(pos)), tuple(sorted(neg)))
+
+
 def lexicon_lint(word_lists: DataFrame, lists: tuple[str, str] = ("positive", "negative")) -> DataFrame:
     """One row per (list_name, line_no, issue) for lines that can never match or conflict.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicpulse.functions.time import utc_date
@@ -25,6 +25,38 @@ def english_posts(posts: DataFrame, lang: str = "en") -> DataFrame:
     return posts.where((F.col("lang") == F.lit(lang)) & F.col("text").isNotNull())
 
 
+# The latest fetch of a post stands for it: greatest fetched_at, then greatest poll_id.
+LATEST_FIRST = (F.col("fetched_at").desc(), F.col("poll_id").desc())
+
+
+def latest_rows(df: DataFrame, key: list[str]) -> DataFrame:
+    """One row per ``key``: the row of the latest fetch.
+
+    ``df`` must carry ``fetched_at`` and ``poll_id``.  Each key's rows are the
+    copies of one post, so the window's groups stay small.
+    """
+    w = Window.partitionBy(*key).orderBy(*LATEST_FIRST)
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
+def latest_copy_rows(df: DataFrame, key: list[str], sub: list[str]) -> DataFrame:
+    """Rows of the latest fetch of each ``key``, one per ``sub`` value.
+
+    ``df`` may hold several rows per fetch (one per routed keyword, say); all
+    rows of the latest fetch are kept, once per ``sub``, and rows whose
+    ``sub`` is null mark a fetch that produced nothing and are dropped.
+    """
+    by_key = Window.partitionBy(*key).orderBy(*LATEST_FIRST)
+    by_sub = Window.partitionBy(*key, *sub).orderBy(*LATEST_FIRST)
+    ranked = df.withColumn("_rk", F.dense_rank().over(by_key)).withColumn(
+        "_rn", F.row_number().over(by_sub)
+    )
+    kept = ranked.where((F.col("_rk") == 1) & (F.col("_rn") == 1)).drop("_rk", "_rn")
+    for c in sub:
+        kept = kept.where(F.col(c).isNotNull())
+    return kept
+
+
 def lang_filter(posts: DataFrame, lang: str = "en") -> DataFrame:
     """Rows whose lang equals ``lang`` exactly; null never matches."""
     return posts.where(F.col("lang") == F.lit(lang)).select("post_id", "lang")

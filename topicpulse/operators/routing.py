@@ -22,12 +22,12 @@ def with_lower(posts: DataFrame, text: str = "text") -> DataFrame:
     return posts.withColumn(LOWER, lowered(text))
 
 
-def _route_chunk(posts: DataFrame, keywords: DataFrame, on: list[str]) -> DataFrame:
+def _route_chunk(posts: DataFrame, keywords: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
     kw = F.broadcast(keywords.withColumnRenamed("topic", "_kw"))
     cond = F.col(LOWER).contains(F.col("_kw"))
     for c in on:
         cond = cond & (posts[c] == kw[c])
-    joined = posts.join(kw, cond, "inner")
+    joined = posts.join(kw, cond, how)
     for c in on:
         joined = joined.drop(kw[c])
     return joined.withColumnRenamed("_kw", "topic")
@@ -38,16 +38,20 @@ def route(
     keywords: DataFrame,
     on: list[str] | None = None,
     chunk_rows: int = MAX_BROADCAST_ROWS,
+    keep_unrouted: bool = False,
 ) -> DataFrame:
     """One row per (post row, listed keyword it contains), with ``topic, position``.
 
     ``posts`` must carry the lower-cased text (see :func:`with_lower`).
     ``keywords`` has ``position, topic`` and, for several queries at once, the
-    equi-join columns named in ``on`` (such as ``query_id``).
+    equi-join columns named in ``on`` (such as ``query_id``).  With
+    ``keep_unrouted`` a post row that matches no keyword is kept once with a
+    null topic and position.
     """
     on = on or []
     if rows_within(keywords, chunk_rows) is not None:
-        return _route_chunk(posts, keywords, on)
+        return _route_chunk(posts, keywords, on, "left" if keep_unrouted else "inner")
+
     ranked = keywords.withColumn(
         "_chunk", (F.row_number().over(_chunk_window(on)) - 1) / F.lit(chunk_rows)
     ).withColumn("_chunk", F.floor("_chunk"))
@@ -56,6 +60,13 @@ def route(
         _route_chunk(posts, ranked.where(F.col("_chunk") == c).drop("_chunk"), on)
         for c in chunks
     ]
+    if keep_unrouted:
+        # Every post row once more with no keyword, so rows that match nothing survive.
+        parts.append(
+            posts.withColumn("topic", F.lit(None).cast("string")).withColumn(
+                "position", F.lit(None).cast("int")
+            )
+        )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

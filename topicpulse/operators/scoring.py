@@ -21,21 +21,14 @@ from topicpulse.operators.lexicon import InlineLexicon, inline_lexicon
 from topicpulse.operators.sizing import maybe_broadcast
 
 
-def _hit_count(lower_text: Column, words: tuple[str, ...]) -> Column:
-    if not words:
-        return F.lit(0).cast("long")
-    word_list = list(words)
-    return F.size(F.filter(tokens(lower_text), lambda t: t.isin(word_list))).cast("long")
-
-
-def score_columns(lower_text: Column, lex: InlineLexicon) -> tuple[Column, Column]:
-    """``(pos, neg)`` Columns for an already lower-cased text."""
-    return _hit_count(lower_text, lex.positive), _hit_count(lower_text, lex.negative)
+def score_columns(lower_col: str, lex: InlineLexicon) -> tuple[Column, Column]:
+    """``(pos, neg)`` Columns for the column ``lower_col`` holding lower-cased text."""
+    return lex.count_hits(lower_col, "pos"), lex.count_hits(lower_col, "neg")
 
 
 def score(
     df: DataFrame,
-    lexicon: DataFrame,
+    lexicon: DataFrame | InlineLexicon,
     key: list[str],
     text: str = "text",
     lower_col: str | None = None,
@@ -46,11 +39,14 @@ def score(
     too large to embed and scoring falls back to a join.  ``lower_col`` names an
     already lower-cased copy of the text, to lower-case only once.
     """
-    lower_text = F.col(lower_col) if lower_col else lowered(text)
     lex = inline_lexicon(lexicon)
     if lex is not None:
-        pos, neg = score_columns(lower_text, lex)
-        return df.withColumn("pos", pos).withColumn("neg", neg)
+        if lower_col:
+            pos, neg = score_columns(lower_col, lex)
+            return df.withColumn("pos", pos).withColumn("neg", neg)
+        pos, neg = score_columns("_lt", lex)
+        return df.withColumn("_lt", lowered(text)).withColumn("pos", pos).withColumn("neg", neg).drop("_lt")
+    lower_text = F.col(lower_col) if lower_col else lowered(text)
     return _score_by_join(df, lexicon, key, lower_text)
 
 
@@ -94,26 +90,9 @@ def lexicon_match(token_rows: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
 
 
-def matched_words(text: Column, lexicon: DataFrame) -> Column:
+def matched_words(text_col: str, lexicon: DataFrame | InlineLexicon) -> Column:
     """The text's tokens that hit the lexicon, in order and original case, space-joined."""
     lex = inline_lexicon(lexicon)
     if lex is None:
         raise ValueError("lexicon too large to trace inline; use lexicon_match instead")
-    words = list(lex.words)
-    return F.array_join(F.filter(tokens(text), lambda t: F.lower(t).isin(words)), " ")
-
-
-def word_hits(df: DataFrame, lexicon: DataFrame, lower_col: str, keep: list[str]) -> DataFrame:
-    """One row per token hit: the ``keep`` columns plus ``word`` and ``polarity``.
-
-    Only hitting tokens are exploded, so a long text with few hits makes few rows.
-    """
-    lex = inline_lexicon(lexicon)
-    if lex is not None:
-        words = list(lex.words)
-        hits = df.select(
-            *keep, F.explode(F.filter(tokens(F.col(lower_col)), lambda t: t.isin(words))).alias("word")
-        )
-        return hits.withColumn("polarity", lex.polarity_of(F.col("word")))
-    exploded = df.select(*keep, F.explode(tokens(F.col(lower_col))).alias("word"))
-    return exploded.join(maybe_broadcast(lexicon), "word")
+    return lex.matched_tokens(text_col)

@@ -7,19 +7,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicpulse.operators.posts import english_posts
-from topicpulse.operators.routing import route, with_lower
 from topicpulse.plans.inputs import DEFAULT_QUERY, Inputs
-from topicpulse.plans.sentiment import DEFAULT_CLOCK, result_format
+from topicpulse.plans.sentiment import DEFAULT_CLOCK, result_format, routed_copies
 from topicpulse.sinks import sql
 from topicpulse.sinks.topics import publish, read_published
 from topicpulse.workspace import run_dir
 
 
 def _copies_with(src: Inputs, query_id: int, extra: tuple[str, ...]) -> DataFrame:
-    en = english_posts(src.posts).select("post_id", "text", *extra)
-    routed = route(with_lower(en), src.keywords(query_id))
-    return routed.select("topic", "position", "post_id", "text", *extra).distinct()
+    return routed_copies(src.posts, src.keywords(query_id), extra=("text", *extra))
 
 
 def topic_publish(

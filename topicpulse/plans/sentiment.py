@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from topicpulse.functions.text import format_stamp
 from topicpulse.operators import totals
-from topicpulse.operators.posts import english_posts
+from topicpulse.operators.posts import english_posts, latest_copy_rows
 from topicpulse.operators.routing import LOWER, keyword_pairs, route, with_lower
 from topicpulse.operators.scoring import score
+from topicpulse.operators.sizing import maybe_broadcast
 from topicpulse.plans.inputs import DEFAULT_QUERY, Inputs
 from topicpulse.sources.keywords import keyword_table
 
@@ -23,23 +24,46 @@ from topicpulse.sources.keywords import keyword_table
 DEFAULT_CLOCK = "2026-04-01 00:00:00.120"
 
 
+ROW_KEY = ["post_id", "poll_id"]
+FETCH = ["fetched_at", "poll_id"]
+
+
 def scored_copies(
-    posts: DataFrame, keywords: DataFrame, lexicon: DataFrame, extra: tuple[str, ...] = ()
+    posts: DataFrame,
+    keywords: DataFrame,
+    lexicon: DataFrame,
+    extra: tuple[str, ...] = (),
+    post_key: tuple[str, ...] = ("post_id",),
 ) -> DataFrame:
-    """One row per routed copy: ``topic, position, post_id, *extra, pos, neg``."""
-    en = english_posts(posts).select("post_id", "text", *extra)
-    routed = route(with_lower(en), keywords)
-    scored = score(routed, lexicon, key=["post_id", "position"], lower_col=LOWER)
-    # Copies of a post carry the same content, so a distinct over these small
-    # columns keeps one row per (post_id, position) and plans as a hash aggregate.
-    return scored.select("topic", "position", "post_id", *extra, "pos", "neg").distinct()
+    """One row per routed copy: ``topic, position, *post_key, *extra, pos, neg``.
+
+    Every landed row is scored and routed where it is read; then, per post,
+    only the rows of its latest fetch are kept, one per listed keyword.  The
+    shuffle for that choice carries ids, scores and the ``extra`` columns,
+    never the text.
+    """
+    keep = list(dict.fromkeys(["post_id", "poll_id", "fetched_at", *post_key, *extra]))
+    en = with_lower(english_posts(posts).select(*keep, "text"))
+    scored = score(en, lexicon, key=ROW_KEY, lower_col=LOWER)
+    routed = route(scored.drop("text"), keywords, keep_unrouted=True)
+    cols = list(dict.fromkeys(["topic", "position", *post_key, *FETCH, *extra, "pos", "neg"]))
+    copies = latest_copy_rows(routed.select(*cols), list(post_key), ["position"])
+    return copies.select("topic", "position", *post_key, *[c for c in extra if c not in post_key], "pos", "neg")
 
 
 def routed_copies(posts: DataFrame, keywords: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """One row per routed copy without scores: ``topic, position, post_id, *extra``."""
-    en = english_posts(posts).select("post_id", "text", *extra)
-    routed = route(with_lower(en), keywords)
-    return routed.select("topic", "position", "post_id", *extra).distinct()
+    """One row per routed copy without scores: ``topic, position, post_id, *extra``.
+
+    ``extra`` may name ``text``; only then is the text carried through the
+    shuffle that picks each post's latest fetch.
+    """
+    keep = list(dict.fromkeys(["post_id", "poll_id", "fetched_at", "text", *extra]))
+    en = with_lower(english_posts(posts).select(*keep))
+    routed = route(en, keywords, keep_unrouted=True)
+    cols = list(dict.fromkeys(["topic", "position", "post_id", *FETCH, *extra]))
+    return latest_copy_rows(routed.select(*cols), ["post_id"], ["position"]).select(
+        "topic", "position", "post_id", *extra
+    )
 
 
 def topic_sentiment(spark: SparkSession, tables_dir: str, query_id: int = DEFAULT_QUERY) -> DataFrame:
@@ -48,7 +72,7 @@ def topic_sentiment(spark: SparkSession, tables_dir: str, query_id: int = DEFAUL
     Columns: ``topic, pos, neg``; one row per keyword with a routed copy.
     """
     src = Inputs(spark, tables_dir)
-    copies = scored_copies(src.posts, src.keywords(query_id), src.lexicon())
+    copies = scored_copies(src.posts, src.keywords(query_id), src.scoring_lexicon())
     return totals.topic_totals(copies)
 
 
@@ -87,19 +111,19 @@ def drop_null_rows(spark: SparkSession, tables_dir: str, query_id: int = DEFAULT
 
 def author_sentiment(spark: SparkSession, tables_dir: str, query_id: int = DEFAULT_QUERY) -> DataFrame:
     src = Inputs(spark, tables_dir)
-    copies = scored_copies(src.posts, src.keywords(query_id), src.lexicon(), extra=("author",))
+    copies = scored_copies(src.posts, src.keywords(query_id), src.scoring_lexicon(), extra=("author",))
     return totals.author_sentiment(copies)
 
 
 def hourly_topic_sentiment(spark: SparkSession, tables_dir: str, query_id: int = DEFAULT_QUERY) -> DataFrame:
     src = Inputs(spark, tables_dir)
-    copies = scored_copies(src.posts, src.keywords(query_id), src.lexicon(), extra=("created_at",))
+    copies = scored_copies(src.posts, src.keywords(query_id), src.scoring_lexicon(), extra=("created_at",))
     return totals.hourly_topic_sentiment(copies)
 
 
 def zero_score_share(spark: SparkSession, tables_dir: str, query_id: int = DEFAULT_QUERY) -> DataFrame:
     src = Inputs(spark, tables_dir)
-    copies = scored_copies(src.posts, src.keywords(query_id), src.lexicon())
+    copies = scored_copies(src.posts, src.keywords(query_id), src.scoring_lexicon())
     return totals.zero_score_share(copies)
 
 
@@ -128,16 +152,22 @@ def all_queries_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copies and totals per keyword for every saved query, each over its own polls' posts.
 
     Posts are tagged with their poll's query, then routed to that query's
-    keywords with one join on ``query_id`` plus the substring test.
+    keywords with one join on ``query_id`` plus the substring test; each
+    (query, post) counts once, from its latest fetch among that query's polls.
     """
     src = Inputs(spark, tables_dir)
     polls = src.table("search_polls").select("poll_id", "query_id")
-    en = english_posts(src.posts).select("post_id", "poll_id", "text")
-    tagged = en.join(F.broadcast(polls) if _small(polls) else polls, "poll_id")
+    tagged = src.posts.join(maybe_broadcast(polls), "poll_id")
     keywords = keyword_table(src.table("keyword_queries"))
-    routed = route(with_lower(tagged), keywords, on=["query_id"])
-    scored = score(routed, src.lexicon(), key=["query_id", "post_id", "position"], lower_col=LOWER)
-    copies = scored.select("query_id", "topic", "position", "post_id", "pos", "neg").distinct()
+    keep = ["post_id", "poll_id", "fetched_at", "query_id"]
+    en = with_lower(english_posts(tagged).select(*keep, "text"))
+    scored = score(en, src.scoring_lexicon(), key=ROW_KEY, lower_col=LOWER)
+    routed = route(scored.drop("text"), keywords, on=["query_id"], keep_unrouted=True)
+    copies = latest_copy_rows(
+        routed.select("query_id", "topic", "position", "post_id", *FETCH, "pos", "neg"),
+        ["query_id", "post_id"],
+        ["position"],
+    )
     return totals.topic_totals_with_copies(copies, by=["query_id"]).select(
         "query_id", "topic", "copies", "pos", "neg"
     )
@@ -148,21 +178,16 @@ def sentiment_backfill(
 ) -> DataFrame:
     """Per (poll, keyword) totals of one query's archived posts in the sink layout.
 
-    Each poll counts its own fetch of a post, so copies are kept once per
+    Each poll counts its own fetch of a post, so a post counts once per
     (poll_id, post_id).  Rows with a null are dropped before the write.
     """
     src = Inputs(spark, tables_dir)
     polls = src.table("search_polls").where(F.col("query_id") == F.lit(query_id)).select("poll_id")
-    en = english_posts(src.posts).select("post_id", "poll_id", "text")
-    mine = en.join(F.broadcast(polls) if _small(polls) else polls, "poll_id", "left_semi")
-    routed = route(with_lower(mine), src.keywords(query_id))
-    scored = score(routed, src.lexicon(), key=["poll_id", "post_id", "position"], lower_col=LOWER)
-    copies = scored.select("poll_id", "topic", "position", "post_id", "pos", "neg").distinct()
+    mine = src.posts.join(maybe_broadcast(polls), "poll_id", "left_semi")
+    copies = scored_copies(
+        mine, src.keywords(query_id), src.scoring_lexicon(), post_key=("poll_id", "post_id")
+    )
     per_poll = totals.topic_totals(copies, by=["poll_id"])
     return result_rows(per_poll, clock, keys=("poll_id",)).na.drop("any")
 
 
-def _small(df: DataFrame) -> bool:
-    from topicpulse.operators.sizing import MAX_BROADCAST_ROWS, rows_within
-
-    return rows_within(df, MAX_BROADCAST_ROWS) is not None

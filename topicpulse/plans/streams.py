@@ -49,7 +49,7 @@ def microbatch_sentiment(
     """
     src = Inputs(spark, tables_dir)
     base = run_dir(spark, "microbatch_sentiment")
-    fn = sentiment.sentiment_batch_fn(f"{base}/sink", src.lexicon, clock=clock)
+    fn = sentiment.sentiment_batch_fn(f"{base}/sink", src.scoring_lexicon, clock=clock)
 
     def run_once(_: int) -> None:
         run_available(stream_table(spark, f"{base}/landing", "topic_log"), f"{base}/checkpoint", fn)
@@ -64,7 +64,9 @@ def lexicon_refresh_stream(
     """The per-batch totals with the word lists read again at the start of every batch."""
     src = Inputs(spark, tables_dir)
     base = run_dir(spark, "lexicon_refresh_stream")
-    fn = sentiment.sentiment_batch_fn(f"{base}/sink", src.lexicon, reload_each_batch=True, clock=clock)
+    fn = sentiment.sentiment_batch_fn(
+        f"{base}/sink", lambda: Inputs(spark, tables_dir).scoring_lexicon(), reload_each_batch=True, clock=clock
+    )
 
     def run_once(_: int) -> None:
         run_available(stream_table(spark, f"{base}/landing", "topic_log"), f"{base}/checkpoint", fn)
@@ -90,8 +92,10 @@ def sentiment_stream_restart(
     src = Inputs(spark, tables_dir)
     base = run_dir(spark, "sentiment_stream_restart")
     sink, checkpoint = f"{base}/sink", f"{base}/checkpoint"
-    stopping = sentiment.sentiment_batch_fn(sink, src.lexicon, clock=clock, stop_after_hour=_epoch_hour(stop_hour))
-    normal = sentiment.sentiment_batch_fn(sink, src.lexicon, clock=clock)
+    stopping = sentiment.sentiment_batch_fn(
+        sink, src.scoring_lexicon, clock=clock, stop_after_hour=_epoch_hour(stop_hour)
+    )
+    normal = sentiment.sentiment_batch_fn(sink, src.scoring_lexicon, clock=clock)
     state = {"stopped": False}
 
     def run_once(_: int) -> None:
@@ -123,7 +127,7 @@ def sink_upsert(
     src = Inputs(spark, tables_dir)
     base = run_dir(spark, "sink_upsert")
     sink = f"{base}/sink"
-    fn = sentiment.sentiment_batch_fn(sink, src.lexicon, clock=clock)
+    fn = sentiment.sentiment_batch_fn(sink, src.scoring_lexicon, clock=clock)
     hours: list[int] = []
 
     def run_once(i: int) -> None:
@@ -152,7 +156,7 @@ def running_topic_sentiment(spark: SparkSession, tables_dir: str, chunks: int =
     """Running totals per topic over the whole topic stream, kept in checkpointed state."""
     src = Inputs(spark, tables_dir)
     base = run_dir(spark, "running_topic_sentiment")
-    lexicon = sentiment._resolve(src.lexicon())
+    lexicon = src.scoring_lexicon()
     updates = f"{base}/updates"
 
     def write_updates(batch: DataFrame, batch_id: int) -> None:

@@ -1,8 +1,10 @@
 """Token-level jobs: tokens, lexicon matches, per-post scores and word statistics.
 
-Each job works on English posts with text, one per post_id.  Where the
-output is smaller than the text (scores, matches), rows are scored where they
-are read and de-duplicated afterwards, so the text is never shuffled.
+Each job works on English posts with text, one per post_id: the latest
+fetch stands for the post.  Where the output is smaller than the text
+(scores, hits), rows are scored where they are read and the latest fetch is
+chosen afterwards over small columns, so the text is not shuffled.  Jobs that
+return the text itself choose the latest fetch first.
 """
 
 from __future__ import annotations
@@ -13,106 +15,110 @@ from pyspark.sql import functions as F
 from topicpulse.functions.text import lowered, tokens
 from topicpulse.operators import approx, totals
 from topicpulse.operators.lexicon import inline_lexicon
-from topicpulse.operators.posts import english_posts
+from topicpulse.operators.posts import english_posts, latest_copy_rows, latest_rows
 from topicpulse.operators.routing import LOWER, route, with_lower
-from topicpulse.operators.scoring import lexicon_match as match_tokens
-from topicpulse.operators.scoring import matched_words, score, tokenize as split_tokens, word_hits
+from topicpulse.operators.scoring import matched_words, score
+from topicpulse.operators.scoring import tokenize as split_tokens
 from topicpulse.operators.sizing import maybe_broadcast
 from topicpulse.plans.inputs import DEFAULT_QUERY, Inputs
 
+FETCH_KEY = ["post_id", "poll_id", "fetched_at"]
+
+
+def latest_posts(src: Inputs) -> DataFrame:
+    """``post_id, text`` of the latest English fetch with text of every post."""
+    en = english_posts(src.posts).select(*FETCH_KEY, "text")
+    return latest_rows(en, ["post_id"]).select("post_id", "text")
+
+
+def _token_hits(rows: DataFrame, lexicon: DataFrame, keep: list[str]) -> DataFrame:
+    """Hitting tokens of each row, plus one empty marker row per input row.
+
+    Output: ``*keep, tpos, token, word, polarity``; marker rows have a null
+    ``tpos`` so that a fetch without hits still takes part in choosing the
+    latest fetch.
+    """
+    numbered = rows.select(*keep, F.posexplode(tokens("text")).alias("tpos", "token")).withColumn(
+        "word", lowered("token")
+    )
+    lex = inline_lexicon(lexicon)
+    if lex is not None:
+        hits = numbered.where(lex.is_entry("word")).withColumn("polarity", lex.polarity_of("word"))
+    else:
+        hits = numbered.join(maybe_broadcast(lexicon), "word")
+    hits = hits.select(*keep, F.col("tpos").cast("int").alias("tpos"), "token", "word", "polarity")
+    markers = rows.select(
+        *keep,
+        F.lit(None).cast("int").alias("tpos"),
+        F.lit(None).cast("string").alias("token"),
+        F.lit(None).cast("string").alias("word"),
+        F.lit(None).cast("int").alias("polarity"),
+    )
+    return hits.unionByName(markers)
+
+
+def latest_hits(src: Inputs, lexicon: DataFrame) -> DataFrame:
+    """Token hits of every post's latest fetch: ``post_id, tpos, token, word, polarity``."""
+    en = english_posts(src.posts).select(*FETCH_KEY, "text")
+    hits = latest_copy_rows(_token_hits(en, lexicon, FETCH_KEY), ["post_id"], ["tpos"])
+    return hits.select("post_id", "tpos", "token", "word", "polarity")
+
 
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numbered non-empty tokens of each post and their lower-case lookup form."""
-    src = Inputs(spark, tables_dir)
-    posts = english_posts(src.posts).select("post_id", "text").dropDuplicates(["post_id"])
-    return split_tokens(posts)
+    return split_tokens(latest_posts(Inputs(spark, tables_dir)))
 
 
 def lexicon_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens that hit the lexicon, with their polarity, one row per (post_id, position)."""
     src = Inputs(spark, tables_dir)
-    lexicon = src.lexicon()
-    rows = english_posts(src.posts).select("post_id", "text")
-    lex = inline_lexicon(lexicon)
-    numbered = rows.select("post_id", F.posexplode(tokens("text")).alias("position", "token"))
-    if lex is not None:
-        words = list(lex.words)
-        hits = numbered.where(F.lower("token").isin(words)).select(
-            "post_id",
-            F.col("position").cast("int").alias("position"),
-            "token",
-            lex.polarity_of(F.lower("token")).alias("polarity"),
-        )
-    else:
-        hits = match_tokens(
-            numbered.withColumn("word", lowered("token")).withColumn(
-                "position", F.col("position").cast("int")
-            ),
-            lexicon,
-        )
-    return hits.distinct()
+    return latest_hits(src, src.scoring_lexicon()).select(
+        "post_id", F.col("tpos").alias("position"), "token", "polarity"
+    )
 
 
 def post_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positive and negative hit counts of every post: ``post_id, pos, neg``."""
     src = Inputs(spark, tables_dir)
-    rows = english_posts(src.posts).select("post_id", "text")
-    return score(rows, src.lexicon(), key=["post_id"]).select("post_id", "pos", "neg").distinct()
+    rows = english_posts(src.posts).select(*FETCH_KEY, "text")
+    scored = score(rows, src.scoring_lexicon(), key=["post_id", "poll_id"]).drop("text")
+    return latest_rows(scored, ["post_id"]).select("post_id", "pos", "neg")
 
 
-def score_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each post's text, its hitting tokens in order and original case, and both counts."""
-    src = Inputs(spark, tables_dir)
-    lexicon = src.lexicon()
-    posts = english_posts(src.posts).select("post_id", "text").dropDuplicates(["post_id"])
+def _trace(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     scored = score(posts, lexicon, key=["post_id"])
     return scored.select(
-        "post_id", "text", matched_words(F.col("text"), lexicon).alias("words"), "pos", "neg"
+        "post_id", "text", matched_words("text", lexicon).alias("words"), "pos", "neg"
     )
 
 
+def score_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each post's text, its hitting tokens in order and original case, and both counts."""
+    src = Inputs(spark, tables_dir)
+    return _trace(latest_posts(src), src.scoring_lexicon())
+
+
 def sampled_score_trace(
     spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 7
 ) -> DataFrame:
     """Score traces of a Bernoulli sample of posts, reproducible for a seed.
 
     Each post is kept by a hash of its id and the seed, so the sample does not
-    depend on partitioning or on which copy of a post is read.
+    depend on partitioning or on which fetch of a post is read, and the
+    sample is taken before any shuffle.
     """
     src = Inputs(spark, tables_dir)
-    lexicon = src.lexicon()
     threshold = int(fraction * (1 << 62))
     keep = F.pmod(F.xxhash64(F.col("post_id"), F.lit(seed)), F.lit(1 << 62)) < F.lit(threshold)
-    posts = english_posts(src.posts).where(keep).select("post_id", "text").dropDuplicates(["post_id"])
-    scored = score(posts, lexicon, key=["post_id"])
-    return scored.select(
-        "post_id", "text", matched_words(F.col("text"), lexicon).alias("words"), "pos", "neg"
-    )
-
-
-def _hits(src: Inputs, keep: list[str]) -> DataFrame:
-    rows = with_lower(english_posts(src.posts).select("post_id", "text"))
-    return word_hits(rows, src.lexicon(), LOWER, keep)
+    en = english_posts(src.posts).where(keep).select(*FETCH_KEY, "text")
+    return _trace(latest_rows(en, ["post_id"]).select("post_id", "text"), src.scoring_lexicon())
 
 
 def word_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hits and distinct posts per lexicon word, over all English posts.
-
-    Hits are counted per (post_id, position) so copies of a post count once.
-    """
+    """Hits and distinct posts per lexicon word, over all English posts."""
     src = Inputs(spark, tables_dir)
-    lexicon = src.lexicon()
-    rows = english_posts(src.posts).select("post_id", "text")
-    lex = inline_lexicon(lexicon)
-    numbered = rows.select("post_id", F.posexplode(tokens(lowered("text"))).alias("position", "word"))
-    if lex is not None:
-        hits = numbered.where(F.col("word").isin(list(lex.words))).withColumn(
-            "polarity", lex.polarity_of(F.col("word"))
-        )
-    else:
-        hits = numbered.join(maybe_broadcast(lexicon), "word")
-    unique = hits.select("post_id", "position", "word", "polarity").distinct()
-    return unique.groupBy("word", "polarity").agg(
+    hits = latest_hits(src, src.scoring_lexicon())
+    return hits.groupBy("word", "polarity").agg(
         F.count(F.lit(1)).alias("hits"), F.count_distinct("post_id").alias("posts")
     )
 
@@ -120,9 +126,8 @@ def word_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unmatched_lexicon_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merged entries that equal no token's lower-case form in any English post."""
     src = Inputs(spark, tables_dir)
-    lexicon = src.lexicon()
-    seen = _hits(src, []).select("word").distinct()
-    return lexicon.join(seen, "word", "left_anti").select("word", "polarity")
+    seen = latest_hits(src, src.scoring_lexicon()).select("word").distinct()
+    return src.lexicon().join(seen, "word", "left_anti").select("word", "polarity")
 
 
 def top_words_per_topic(
@@ -130,21 +135,11 @@ def top_words_per_topic(
 ) -> DataFrame:
     """The ``k`` most frequent lexicon words in each keyword's routed copies."""
     src = Inputs(spark, tables_dir)
-    lexicon = src.lexicon()
-    en = english_posts(src.posts).select("post_id", "text")
-    routed = route(with_lower(en), src.keywords(query_id))
-    lex = inline_lexicon(lexicon)
-    numbered = routed.select(
-        "topic", "position", "post_id", F.posexplode(tokens(F.col(LOWER))).alias("tpos", "word")
-    )
-    if lex is not None:
-        hits = numbered.where(F.col("word").isin(list(lex.words))).withColumn(
-            "polarity", lex.polarity_of(F.col("word"))
-        )
-    else:
-        hits = numbered.join(maybe_broadcast(lexicon), "word")
-    unique = hits.select("topic", "position", "post_id", "tpos", "word", "polarity").distinct()
-    return totals.top_words(unique, k)
+    en = with_lower(english_posts(src.posts).select(*FETCH_KEY, "text"))
+    routed = route(en, src.keywords(query_id), keep_unrouted=True).drop(LOWER)
+    keep = [*FETCH_KEY, "topic", "position"]
+    hits = latest_copy_rows(_token_hits(routed, src.scoring_lexicon(), keep), ["post_id"], ["position", "tpos"])
+    return totals.top_words(hits.select("topic", "word", "polarity"), k)
 
 
 def approx_top_words(spark: SparkSession, tables_dir: str, support: float = 0.0075) -> DataFrame:
@@ -155,16 +150,8 @@ def approx_top_words(spark: SparkSession, tables_dir: str, support: float = 0.00
     error is far below the gap.
     """
     src = Inputs(spark, tables_dir)
-    lexicon = src.lexicon()
-    rows = english_posts(src.posts).select("post_id", "text")
-    lex = inline_lexicon(lexicon)
-    numbered = rows.select("post_id", F.posexplode(tokens(lowered("text"))).alias("position", "word"))
-    if lex is not None:
-        hits = numbered.where(F.col("word").isin(list(lex.words)))
-    else:
-        hits = numbered.join(maybe_broadcast(lexicon.select("word")), "word")
-    unique = hits.select("post_id", "position", "word").distinct()
-    return approx.heavy_hitters(unique, "word", support).select("word", "approx_hits")
+    hits = latest_hits(src, src.scoring_lexicon()).select("word")
+    return approx.heavy_hitters(hits, "word", support).select("word", "approx_hits")
 
 
 def approx_distinct_authors(spark: SparkSession, tables_dir: str, query_id: int = DEFAULT_QUERY) -> DataFrame:
@@ -181,5 +168,5 @@ def approx_score_quantiles(spark: SparkSession, tables_dir: str, query_id: int =
     from topicpulse.plans.sentiment import scored_copies
 
     src = Inputs(spark, tables_dir)
-    copies = scored_copies(src.posts, src.keywords(query_id), src.lexicon())
+    copies = scored_copies(src.posts, src.keywords(query_id), src.scoring_lexicon())
     return approx.approx_quantiles(copies, ["topic"], ["pos", "neg"], [50, 90, 99])

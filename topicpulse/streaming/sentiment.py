@@ -27,7 +27,7 @@ SINK_SCHEMA = (
     "timestamp string, batch_hour long"
 )
 
-LexiconSource = Callable[[], DataFrame]
+LexiconSource = Callable[[], "InlineLexicon | DataFrame"]
 
 
 class StopAfterWrite(RuntimeError):
@@ -45,8 +45,8 @@ def batch_messages(batch: DataFrame) -> DataFrame:
 def scored_messages(msgs: DataFrame, lexicon: InlineLexicon | DataFrame) -> DataFrame:
     """Add ``pos, neg`` to messages, with an embedded or a joined lexicon."""
     if isinstance(lexicon, InlineLexicon):
-        pos, neg = score_columns(lowered("text"), lexicon)
-        return msgs.withColumn("pos", pos).withColumn("neg", neg)
+        pos, neg = score_columns("_lt", lexicon)
+        return msgs.withColumn("_lt", lowered("text")).withColumn("pos", pos).withColumn("neg", neg).drop("_lt")
     keyed = msgs.withColumn("_row", F.monotonically_increasing_id())
     return score(keyed, lexicon, key=["_row"]).drop("_row")
 
@@ -116,7 +116,7 @@ def sentiment_batch_fn(
     return run
 
 
-def _resolve(lexicon: DataFrame) -> InlineLexicon | DataFrame:
+def _resolve(lexicon: InlineLexicon | DataFrame) -> InlineLexicon | DataFrame:
     lex = inline_lexicon(lexicon)
     return lex if lex is not None else lexicon
 
@@ -132,8 +132,9 @@ def running_totals(stream: DataFrame, lexicon: InlineLexicon | DataFrame) -> Dat
     msgs = records.select("topic", decode_utf8("value").alias("text"))
     if not isinstance(lexicon, InlineLexicon):
         raise ValueError("running totals need a lexicon small enough to embed")
-    pos, neg = score_columns(lowered("text"), lexicon)
-    return msgs.select("topic", pos.alias("pos"), neg.alias("neg")).groupBy("topic").agg(
+    pos, neg = score_columns("_lt", lexicon)
+    scored = msgs.withColumn("_lt", lowered("text")).select("topic", pos.alias("pos"), neg.alias("neg"))
+    return scored.groupBy("topic").agg(
         F.count(F.lit(1)).alias("messages"),
         F.sum("pos").cast("long").alias("pos"),
         F.sum("neg").cast("long").alias("neg"),
