@@ -25,8 +25,9 @@ def english_posts(posts: DataFrame, lang: str = "en") -> DataFrame:
     return posts.where((F.col("lang") == F.lit(lang)) & F.col("text").isNotNull())
 
 
-# The latest fetch of a post stands for it: greatest fetched_at, then greatest poll_id.
-LATEST_FIRST = (F.col("fetched_at").desc(), F.col("poll_id").desc())
+def latest_first() -> list:
+    """Order putting a post's latest fetch first: greatest fetched_at, then greatest poll_id."""
+    return [F.col("fetched_at").desc(), F.col("poll_id").desc()]
 
 
 def latest_rows(df: DataFrame, key: list[str]) -> DataFrame:
@@ -35,7 +36,7 @@ def latest_rows(df: DataFrame, key: list[str]) -> DataFrame:
     ``df`` must carry ``fetched_at`` and ``poll_id``.  Each key's rows are the
     copies of one post, so the window's groups stay small.
     """
-    w = Window.partitionBy(*key).orderBy(*LATEST_FIRST)
+    w = Window.partitionBy(*key).orderBy(*latest_first())
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
@@ -46,8 +47,8 @@ def latest_copy_rows(df: DataFrame, key: list[str], sub: list[str]) -> DataFrame
     rows of the latest fetch are kept, once per ``sub``, and rows whose
     ``sub`` is null mark a fetch that produced nothing and are dropped.
     """
-    by_key = Window.partitionBy(*key).orderBy(*LATEST_FIRST)
-    by_sub = Window.partitionBy(*key, *sub).orderBy(*LATEST_FIRST)
+    by_key = Window.partitionBy(*key).orderBy(*latest_first())
+    by_sub = Window.partitionBy(*key, *sub).orderBy(*latest_first())
     ranked = df.withColumn("_rk", F.dense_rank().over(by_key)).withColumn(
         "_rn", F.row_number().over(by_sub)
     )
