@@ -121,8 +121,9 @@ def sink_upsert(
     """Per-batch totals merged into a sink keyed by (batch_start, topic); every batch delivered twice.
 
     After the stream has run, each chunk's batch is delivered again, newest
-    first, through the same batch function; the keyed overwrite replaces the
-    batch's rows, so the table does not change.
+    first, through the same batch function under new delivery ids; reading
+    the sink takes each hour from its newest delivery, so the table does not
+    change.
     """
     src = Inputs(spark, tables_dir)
     base = run_dir(spark, "sink_upsert")
@@ -136,13 +137,13 @@ def sink_upsert(
 
     replay(src.table("topic_log"), _hour_key(), f"{base}/landing", run_once, chunks)
     landed = spark.read.schema(src.table("topic_log").schema).parquet(f"{base}/landing")
-    batches = sentiment.read_sink(spark, sink).select(_hour_key("batch_start").alias("_h")).distinct()
-    bounds = batches.agg(F.min("_h"), F.max("_h")).first()
+    written = spark.read.schema(sentiment.SINK_SCHEMA).parquet(sink)
+    bounds = written.agg(F.min("batch_hour"), F.max("batch_hour"), F.max("delivery")).first()
     if bounds[0] is not None:
         lo, hi = int(bounds[0]), int(bounds[1])
         step = max(1, (hi - lo + 1) // max(1, len(hours)))
         start = hi + 1
-        redelivery = 10_000
+        redelivery = int(bounds[2]) + 1
         while start > lo:
             first = max(lo, start - step)
             batch = landed.where((_hour_key() >= F.lit(first)) & (_hour_key() < F.lit(start)))

@@ -2,17 +2,23 @@
 
 Each micro-batch's totals start from zero: ``foreachBatch`` scores the
 batch's distinct records and sums them per (batch hour, topic) inside the
-batch.  A batch holds whole UTC hours of record time, and the sink is keyed
-by that hour: a batch's rows go to its hour partitions, written with a
-dynamic partition overwrite, so a retried or re-delivered batch replaces its
-rows whole and the sink holds every batch exactly once.
+batch.  A batch holds whole UTC hours of record time.
+
+The sink has one row per (hour, topic), so it stays small however large the
+input grows.  Each delivery of a batch writes one partition named by its
+delivery id with a dynamic partition overwrite: a retried batch rewrites its
+own partition, and a batch delivered again under a new id lands beside the
+old one.  Reading the sink keeps, for every hour, the rows of the newest
+delivery that covered it, so a re-delivered batch replaces its hours whole
+and the sink holds every batch exactly once.  Writing one partition per
+delivery, not one per hour, keeps the file count per batch at one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicpulse.functions.text import decode_utf8, format_stamp, lowered
@@ -24,7 +30,7 @@ from topicpulse.sinks.tables import overwrite_partitions
 
 SINK_SCHEMA = (
     "batch_start timestamp, topic string, sentimentPos string, sentimentNeg string, "
-    "timestamp string, batch_hour long"
+    "timestamp string, batch_hour long, delivery long"
 )
 
 LexiconSource = Callable[[], "InlineLexicon | DataFrame"]
@@ -73,8 +79,13 @@ def sink_rows(totals: DataFrame, clock: str | None = None) -> DataFrame:
 
 
 def read_sink(spark: SparkSession, sink: str) -> DataFrame:
-    """The sink read back, typed: ``batch_start, topic, pos, neg``."""
+    """The sink read back, typed: ``batch_start, topic, pos, neg``.
+
+    Each hour's rows come from the newest delivery that wrote the hour.
+    """
     rows = spark.read.schema(SINK_SCHEMA).parquet(sink)
+    newest = F.max("delivery").over(Window.partitionBy("batch_hour"))
+    rows = rows.withColumn("_newest", newest).where(F.col("delivery") == F.col("_newest"))
     return rows.select(
         "batch_start",
         "topic",
@@ -90,7 +101,7 @@ def sentiment_batch_fn(
     clock: str | None = None,
     stop_after_hour: int | None = None,
 ) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` function that totals a batch and overwrites its hours in ``sink``.
+    """The ``foreachBatch`` function that totals a batch and writes it to ``sink`` as one delivery.
 
     With ``reload_each_batch`` the lexicon is read again at the start of every
     batch, so a changed word list applies from the next batch without a
@@ -103,9 +114,9 @@ def sentiment_batch_fn(
     def run(batch: DataFrame, batch_id: int) -> None:
         lex = _resolve(lexicon()) if reload_each_batch else fixed
         totals = batch_totals(batch, lex)
-        rows = sink_rows(totals, clock).persist()
+        rows = sink_rows(totals, clock).withColumn("delivery", F.lit(batch_id).cast("long")).persist()
         try:
-            overwrite_partitions(rows, sink, ["batch_hour"])
+            overwrite_partitions(rows, sink, ["delivery"])
             if stop_after_hour is not None:
                 hit = rows.where(F.col("batch_hour") == F.lit(stop_after_hour)).limit(1).count()
                 if hit:
