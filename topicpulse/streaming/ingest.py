@@ -25,24 +25,27 @@ CURSOR_SCHEMA = "poll_id long, cursor long, batch_id long"
 COPIES_SCHEMA = "poll_id long, topic string, post_id long, batch_id long"
 
 
-def accept_rounds(rows: DataFrame, start_cursor: int, lang: str = "en") -> tuple[DataFrame, DataFrame]:
-    """Accepted post rows and per-round cursors for the rounds in ``rows``.
+def round_cursors(rows: DataFrame, start_cursor: int, lang: str = "en") -> DataFrame:
+    """One row per round in ``rows``: ``poll_id, cursor_before, round_max``.
 
-    Returns ``(accepted, cursors)``: accepted rows (one per poll_id, post_id)
-    with ``poll_id, post_id, text`` and one cursor row per round with the
-    cursor left after it.
+    ``cursor_before`` is the cursor left by earlier rounds (``start_cursor``
+    before the first); ``round_max`` is the round's largest ``lang`` post id.
     """
     lang_rows = rows.where(F.col("lang") == F.lit(lang))
     rounds = rows.select("poll_id").distinct()
     maxima = lang_rows.groupBy("poll_id").agg(F.max("post_id").alias("round_max"))
     per_round = rounds.join(maxima, "poll_id", "left").withColumn("_g", F.lit(0))
     carried = running_max_before(per_round, ["_g"], "poll_id", "round_max", "_before")
-    cursors = carried.select(
+    return carried.select(
         "poll_id",
         F.greatest(F.coalesce("_before", F.lit(start_cursor)), F.lit(start_cursor)).alias("cursor_before"),
         "round_max",
     )
-    accepted = (
+
+
+def accepted_posts(rows: DataFrame, cursors: DataFrame, lang: str = "en") -> DataFrame:
+    """Rows of ``lang`` with text above their round's starting cursor, one per (poll_id, post_id)."""
+    return (
         english_posts(rows, lang)
         .select("poll_id", "post_id", "text")
         .join(maybe_broadcast(cursors.select("poll_id", "cursor_before")), "poll_id")
@@ -50,11 +53,25 @@ def accept_rounds(rows: DataFrame, start_cursor: int, lang: str = "en") -> tuple
         .dropDuplicates(["poll_id", "post_id"])
         .drop("cursor_before")
     )
-    after = cursors.select(
+
+
+def cursors_after(cursors: DataFrame) -> DataFrame:
+    """The cursor left after each round: ``poll_id, cursor``; it never falls."""
+    return cursors.select(
         "poll_id",
         F.greatest("cursor_before", F.coalesce("round_max", F.col("cursor_before"))).cast("long").alias("cursor"),
     )
-    return accepted, after
+
+
+def accept_rounds(rows: DataFrame, start_cursor: int, lang: str = "en") -> tuple[DataFrame, DataFrame]:
+    """Accepted post rows and per-round cursors for the rounds in ``rows``.
+
+    Returns ``(accepted, cursors)``: accepted rows (one per poll_id, post_id)
+    with ``poll_id, post_id, text`` and one cursor row per round with the
+    cursor left after it.
+    """
+    cursors = round_cursors(rows, start_cursor, lang)
+    return accepted_posts(rows, cursors, lang), cursors_after(cursors)
 
 
 def stored_cursor(spark: SparkSession, cursor_table: str, before_batch: int) -> int:
@@ -81,28 +98,35 @@ def ingest_batch_fn(
     batches' rows, so a re-run batch does not filter out its own posts.
     """
 
+    rounds = maybe_broadcast(rounds)
+
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        mine = batch.join(maybe_broadcast(rounds), "poll_id", "left_semi")
+        mine = batch.join(rounds, "poll_id", "left_semi")
         start = stored_cursor(spark, cursor_table, batch_id)
-        accepted, cursors = accept_rounds(mine, start)
-        routed = route(with_lower(accepted), keywords).select("poll_id", "topic", "position", "post_id", "text")
-        copies = routed.distinct().persist()
+        # One small row per round, read by the accept filter and the cursor table.
+        cursors = round_cursors(mine, start).persist()
         try:
+            accepted = accepted_posts(mine, cursors)
+            routed = route(with_lower(accepted), keywords).select("poll_id", "topic", "position", "post_id", "text")
+            copies = routed.distinct().persist()
+            try:
+                overwrite_partitions(
+                    records(copies).withColumn("batch_id", F.lit(batch_id).cast("long")),
+                    topics_dir,
+                    ["topic", "batch_id"],
+                )
+                overwrite_partitions(
+                    copies.select("poll_id", "topic", "post_id").withColumn("batch_id", F.lit(batch_id).cast("long")),
+                    copies_table,
+                    ["batch_id"],
+                )
+            finally:
+                copies.unpersist()
             overwrite_partitions(
-                records(copies).withColumn("batch_id", F.lit(batch_id).cast("long")),
-                topics_dir,
-                ["topic", "batch_id"],
-            )
-            overwrite_partitions(
-                copies.select("poll_id", "topic", "post_id").withColumn("batch_id", F.lit(batch_id).cast("long")),
-                copies_table,
-                ["batch_id"],
-            )
-            overwrite_partitions(
-                cursors.withColumn("batch_id", F.lit(batch_id).cast("long")), cursor_table, ["batch_id"]
+                cursors_after(cursors).withColumn("batch_id", F.lit(batch_id).cast("long")), cursor_table, ["batch_id"]
             )
         finally:
-            copies.unpersist()
+            cursors.unpersist()
 
     return run
