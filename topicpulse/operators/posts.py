@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicpulse.functions.time import utc_date
@@ -25,19 +25,21 @@ def english_posts(posts: DataFrame, lang: str = "en") -> DataFrame:
     return posts.where((F.col("lang") == F.lit(lang)) & F.col("text").isNotNull())
 
 
-def latest_first() -> list:
-    """Order putting a post's latest fetch first: greatest fetched_at, then greatest poll_id."""
-    return [F.col("fetched_at").desc(), F.col("poll_id").desc()]
+def _newest_key() -> Column:
+    """Fetch order as one comparable value: greatest fetched_at, then greatest poll_id."""
+    return F.struct("fetched_at", "poll_id")
 
 
 def latest_rows(df: DataFrame, key: list[str]) -> DataFrame:
     """One row per ``key``: the row of the latest fetch.
 
-    ``df`` must carry ``fetched_at`` and ``poll_id``.  Each key's rows are the
-    copies of one post, so the window's groups stay small.
+    ``df`` must carry ``fetched_at`` and ``poll_id``.  The pick is an
+    aggregate, so it combines map-side: a post fetched by a great many polls
+    reaches the shuffle as one row per map task, never as one large group.
     """
-    w = Window.partitionBy(*key).orderBy(*latest_first())
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    others = [c for c in df.columns if c not in key]
+    picked = df.groupBy(*key).agg(F.max_by(F.struct(*others), _newest_key()).alias("_l"))
+    return picked.select(*[F.col(c) if c in key else F.col(f"_l.{c}").alias(c) for c in df.columns])
 
 
 def latest_copy_rows(df: DataFrame, key: list[str], sub: list[str]) -> DataFrame:
@@ -46,16 +48,20 @@ def latest_copy_rows(df: DataFrame, key: list[str], sub: list[str]) -> DataFrame
     ``df`` may hold several rows per fetch (one per routed keyword, say); all
     rows of the latest fetch are kept, once per ``sub``, and rows whose
     ``sub`` is null mark a fetch that produced nothing and are dropped.
+
+    Each (key, sub) first keeps its newest row with a map-side-combining
+    aggregate; a window over what is left, a few rows per key, then keeps the
+    sub values present in the key's newest fetch.
     """
-    by_key = Window.partitionBy(*key).orderBy(*latest_first())
-    by_sub = Window.partitionBy(*key, *sub).orderBy(*latest_first())
-    ranked = df.withColumn("_rk", F.dense_rank().over(by_key)).withColumn(
-        "_rn", F.row_number().over(by_sub)
+    others = [c for c in df.columns if c not in key and c not in sub]
+    per_sub = df.groupBy(*key, *sub).agg(
+        F.max_by(F.struct(*others), _newest_key()).alias("_l"), F.max(_newest_key()).alias("_fetch")
     )
-    kept = ranked.where((F.col("_rk") == 1) & (F.col("_rn") == 1)).drop("_rk", "_rn")
+    newest = F.max("_fetch").over(Window.partitionBy(*key))
+    kept = per_sub.withColumn("_newest", newest).where(F.col("_fetch") == F.col("_newest"))
     for c in sub:
         kept = kept.where(F.col(c).isNotNull())
-    return kept
+    return kept.select(*[F.col(c) if c in key or c in sub else F.col(f"_l.{c}").alias(c) for c in df.columns])
 
 
 def lang_filter(posts: DataFrame, lang: str = "en") -> DataFrame:

@@ -52,13 +52,15 @@ def route(
     if rows_within(keywords, chunk_rows) is not None:
         return _route_chunk(posts, keywords, on, "left" if keep_unrouted else "inner")
 
-    ranked = keywords.withColumn(
-        "_chunk", (F.row_number().over(_chunk_window(on)) - 1) / F.lit(chunk_rows)
-    ).withColumn("_chunk", F.floor("_chunk"))
-    chunks = [r[0] for r in ranked.select("_chunk").distinct().collect()]
+    # Chunks are hash buckets sized to about 80% of the bound, so no window
+    # ever orders the whole keyword table in one task.
+    chunks = max(1, -(-keywords.count() * 5 // (4 * chunk_rows)))
+    bucketed = keywords.withColumn(
+        "_chunk", F.pmod(F.xxhash64(*on, "position", "topic"), F.lit(chunks))
+    )
     parts = [
-        _route_chunk(posts, ranked.where(F.col("_chunk") == c).drop("_chunk"), on)
-        for c in chunks
+        _route_chunk(posts, bucketed.where(F.col("_chunk") == c).drop("_chunk"), on)
+        for c in range(chunks)
     ]
     if keep_unrouted:
         # Every post row once more with no keyword, so rows that match nothing survive.
@@ -73,12 +75,6 @@ def route(
     return out
 
 
-def _chunk_window(on: list[str]):
-    from pyspark.sql import Window
-
-    return Window.orderBy(*on, "position")
-
-
 def keyword_search(posts: DataFrame, keywords: DataFrame) -> DataFrame:
     """Distinct post_ids whose lower-cased text contains any keyword; any language."""
     kw = F.broadcast(keywords.select(F.col("topic").alias("_kw")).distinct())
