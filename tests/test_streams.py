@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -94,3 +95,11 @@ def test_stream_post_dedupe_keeps_first_arrival(spark, scratch):
     folder = write_tables(spark, scratch, posts=posts)
     got = {r.post_id: r.poll_id for r in streams.stream_post_dedupe(spark, folder, chunks=3).collect()}
     assert got == {1: 1, 2: 1}
+
+
+def test_posts_landing_merges_like_one_landing(spark, tables_root):
+    folder = os.path.join(tables_root, "sf0.001")
+    one = streams.posts_landing(spark, folder, landings=1).collect()
+    three = streams.posts_landing(spark, folder, landings=3).collect()
+    assert sorted(map(tuple, one)) == sorted(map(tuple, three))
+    assert len({r.post_id for r in one}) == len(one)

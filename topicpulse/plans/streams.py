@@ -24,7 +24,7 @@ from topicpulse.sinks.topics import publish
 from topicpulse.sources.keywords import keyword_table
 from topicpulse.sources.tables import stream_landed_table, stream_table
 from topicpulse.streaming import ingest, landing, sentiment
-from topicpulse.streaming.replay import DEFAULT_CHUNKS, replay
+from topicpulse.streaming.replay import DEFAULT_CHUNKS, chunk_bounds, replay
 from topicpulse.streaming.runner import run_available
 from topicpulse.workspace import run_dir
 
@@ -209,20 +209,21 @@ def posts_landing(spark: SparkSession, tables_dir: str, landings: int = 2) -> Da
     polls = src.table("search_polls")
     posts = src.posts
     stored: DataFrame | None = None
+    pairs: DataFrame | None = None
     version = 0
 
     def merge(i: int) -> None:
-        nonlocal stored, version
+        nonlocal stored, pairs, version
         new = spark.read.schema(posts.schema).parquet(f"{base}/landing/{i}")
         valid, bad = landing.validate_posts(new, polls)
         bad.write.mode("append").parquet(f"{base}/quarantine")
+        landing.new_post_polls(valid, pairs).write.mode("append").parquet(f"{base}/post_polls")
+        pairs = spark.read.schema(landing.POST_POLLS_SCHEMA).parquet(f"{base}/post_polls")
         merged = landing.merge_posts(stored, landing.summarize_posts(valid))
         version += 1
         merged.write.parquet(f"{base}/table/v{version}")
         stored = spark.read.schema(landing.POSTS_TABLE_SCHEMA).parquet(f"{base}/table/v{version}")
 
-    from topicpulse.streaming.replay import chunk_bounds
-
     cuts = chunk_bounds(posts, F.unix_micros("fetched_at"), landings)
     edges = [None, *cuts, None]
     key = F.unix_micros("fetched_at")
@@ -234,7 +235,7 @@ def posts_landing(spark: SparkSession, tables_dir: str, landings: int = 2) -> Da
             cond = cond & (key < F.lit(edges[i + 1]))
         posts.where(cond).write.parquet(f"{base}/landing/{i}")
         merge(i)
-    return landing.posts_view(stored)
+    return landing.posts_view(stored, pairs)
 
 
 def incremental_ingest(

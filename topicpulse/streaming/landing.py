@@ -53,9 +53,10 @@ def read_clean_log(spark: SparkSession, clean_table: str) -> DataFrame:
 
 POSTS_TABLE_SCHEMA = (
     "post_id long, author string, lang string, text string, created_at timestamp, "
-    "first_fetched_at timestamp, last_fetched_at timestamp, poll_ids array<long>, "
+    "first_fetched_at timestamp, last_fetched_at timestamp, "
     "latest struct<fetched_at: timestamp, poll_id: long>"
 )
+POST_POLLS_SCHEMA = "post_id long, poll_id long"
 
 
 def validate_posts(posts: DataFrame, polls: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -79,18 +80,17 @@ def summarize_posts(valid: DataFrame) -> DataFrame:
         F.max(latest_key).alias("latest"),
         F.min("fetched_at").alias("first_fetched_at"),
         F.max("fetched_at").alias("last_fetched_at"),
-        F.array_sort(F.collect_set("poll_id")).alias("poll_ids"),
     ).select(
         "post_id", "_l.author", "_l.lang", "_l.text", "_l.created_at",
-        "first_fetched_at", "last_fetched_at", "poll_ids", "latest",
+        "first_fetched_at", "last_fetched_at", "latest",
     )
 
 
 def merge_posts(stored: DataFrame | None, landed: DataFrame) -> DataFrame:
     """Merge a summary of new landings into the stored table by post_id.
 
-    The latest fetch's fields win, fetch times widen and poll sets unite, so
-    merging landings one by one gives the same table as summarizing them all.
+    The latest fetch's fields win and fetch times widen, so merging landings
+    one by one gives the same table as summarizing them all.
     """
     if stored is None:
         return landed
@@ -100,17 +100,30 @@ def merge_posts(stored: DataFrame | None, landed: DataFrame) -> DataFrame:
         F.max("latest").alias("latest"),
         F.min("first_fetched_at").alias("first_fetched_at"),
         F.max("last_fetched_at").alias("last_fetched_at"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("poll_ids")))).alias("poll_ids"),
     ).select(
         "post_id", "_l.author", "_l.lang", "_l.text", "_l.created_at",
-        "first_fetched_at", "last_fetched_at", "poll_ids", "latest",
+        "first_fetched_at", "last_fetched_at", "latest",
     )
 
 
-def posts_view(table: DataFrame) -> DataFrame:
-    return table.select(
+def new_post_polls(valid: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Distinct (post_id, poll_id) pairs of a landing that the pair table lacks.
+
+    The pairs live in their own table rather than as a per-post array, so a
+    post fetched by a great many polls never becomes one large row.
+    """
+    pairs = valid.select("post_id", "poll_id").distinct()
+    if stored is None:
+        return pairs
+    return pairs.join(stored, ["post_id", "poll_id"], "left_anti")
+
+
+def posts_view(table: DataFrame, post_polls: DataFrame) -> DataFrame:
+    """The stored posts with ``polls``, the count of distinct polls that fetched each."""
+    polls = post_polls.groupBy("post_id").agg(F.count(F.lit(1)).alias("polls"))
+    return table.join(polls, "post_id").select(
         "post_id", "author", "lang", "text", "created_at", "first_fetched_at", "last_fetched_at",
-        F.size("poll_ids").cast("long").alias("polls"),
+        F.col("polls").cast("long").alias("polls"),
     )
 
 
