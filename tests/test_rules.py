@@ -131,3 +131,21 @@ def test_golden_routing_rules(spark, scratch):
 
 def test_golden_posts_are_all_made_up():
     assert len(GOLDEN_POSTS) == 10
+
+
+def test_daily_trend_window_counts_calendar_days(spark):
+    from topicpulse.operators.totals import daily_topic_trend
+
+    day = lambda d, h=12: dt.datetime(2026, 3, d, h)
+    copies = spark.createDataFrame(
+        [("cat", day(1), 3, 1), ("cat", day(2), 1, 0), ("cat", day(2, 23), 0, 2), ("cat", day(9), 5, 0),
+         ("dog", day(8), 0, 4)],
+        "topic string, created_at timestamp, pos long, neg long",
+    )
+    rows = {(r.topic, r.day.day): r for r in daily_topic_trend(copies).collect()}
+    assert rows[("cat", 2)].copies == 2 and rows[("cat", 2)].net == -1
+    assert rows[("cat", 2)].net_7d == 1 and rows[("cat", 2)].copies_7d == 3
+    # Day 2 is seven days before day 9, so it falls outside day 9's window.
+    assert rows[("cat", 9)].copies_7d == 1 and rows[("cat", 9)].net_7d == 5
+    assert rows[("cat", 9)].net_7d_mean == 5 / 7
+    assert rows[("dog", 8)].net_7d == -4

@@ -8,10 +8,10 @@ group and a hot keyword or account causes no skew.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicpulse.functions.time import utc_hour
+from topicpulse.functions.time import utc_date, utc_hour
 from topicpulse.operators.ranking import top_k_per_group
 
 
@@ -52,6 +52,40 @@ def hourly_topic_sentiment(copies: DataFrame) -> DataFrame:
     )
 
 
+def daily_topic_trend(copies: DataFrame, days: int = 7) -> DataFrame:
+    """Per topic and UTC creation day: copies, sums, net score and trailing ``days``-day figures.
+
+    ``net`` is ``pos - neg``.  The trailing figures cover the day and the
+    ``days - 1`` calendar days before it; a day without copies adds nothing,
+    and ``net_7d_mean`` divides the trailing net by ``days``, so quiet days
+    pull the mean towards zero.  The window runs over the daily totals, one
+    row per (topic, day), so a busy keyword's group is its number of days,
+    never its copies.
+    """
+    daily = (
+        copies.withColumn("day", utc_date("created_at"))
+        .groupBy("topic", "day")
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.sum("pos").cast("long").alias("pos"),
+            F.sum("neg").cast("long").alias("neg"),
+        )
+        .withColumn("net", (F.col("pos") - F.col("neg")).cast("long"))
+    )
+    trailing = Window.partitionBy("topic").orderBy(F.unix_date("day")).rangeBetween(-(days - 1), 0)
+    return daily.select(
+        "topic",
+        "day",
+        "copies",
+        "pos",
+        "neg",
+        "net",
+        F.sum("copies").over(trailing).cast("long").alias("copies_7d"),
+        F.sum("net").over(trailing).cast("long").alias("net_7d"),
+        (F.sum("net").over(trailing) / F.lit(float(days))).alias("net_7d_mean"),
+    )
+
+
 def zero_score_share(copies: DataFrame) -> DataFrame:
     """Per topic: copies, copies with no hit at all, and their share."""
     zero = (F.col("pos") == 0) & (F.col("neg") == 0)

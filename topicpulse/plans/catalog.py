@@ -26,6 +26,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         "drop_null_rows": sentiment.drop_null_rows,
         "author_sentiment": sentiment.author_sentiment,
         "hourly_topic_sentiment": sentiment.hourly_topic_sentiment,
+        "daily_topic_sentiment": sentiment.daily_topic_sentiment,
         "zero_score_share": sentiment.zero_score_share,
         "top_authors_per_topic": sentiment.top_authors_per_topic,
         "keyword_route": sentiment.keyword_route,

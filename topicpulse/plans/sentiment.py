@@ -121,6 +121,13 @@ def hourly_topic_sentiment(spark: SparkSession, tables_dir: str, query_id: int =
     return totals.hourly_topic_sentiment(copies)
 
 
+def daily_topic_sentiment(spark: SparkSession, tables_dir: str, query_id: int = DEFAULT_QUERY) -> DataFrame:
+    """Daily keyword trend: per topic and UTC creation day, totals, net score and a trailing 7-day window."""
+    src = Inputs(spark, tables_dir)
+    copies = scored_copies(src.posts, src.keywords(query_id), src.scoring_lexicon(), extra=("created_at",))
+    return totals.daily_topic_trend(copies)
+
+
 def zero_score_share(spark: SparkSession, tables_dir: str, query_id: int = DEFAULT_QUERY) -> DataFrame:
     src = Inputs(spark, tables_dir)
     copies = scored_copies(src.posts, src.keywords(query_id), src.scoring_lexicon())
