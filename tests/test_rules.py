@@ -149,3 +149,22 @@ def test_daily_trend_window_counts_calendar_days(spark):
     assert rows[("cat", 9)].copies_7d == 1 and rows[("cat", 9)].net_7d == 5
     assert rows[("cat", 9)].net_7d_mean == 5 / 7
     assert rows[("dog", 8)].net_7d == -4
+
+
+def test_lexicon_coverage_by_lang(spark, scratch):
+    # Made-up posts for the test; post 4's newer fetch moves it from "en" to "de".
+    posts = [
+        (1, "a", "en", "good  bad x"),
+        (2, "b", "de", "gut good"),
+        (3, "c", "xx", ""),
+        (4, "d", "en", "love", 1),
+        (4, "d", "de", "nein", 2),
+        (5, "e", None, "good"),
+    ]
+    folder = write_tables(spark, scratch, posts=posts)
+    rows = {r.lang: r for r in text.lexicon_coverage_by_lang(spark, folder).collect()}
+    assert set(rows) == {"en", "de", "xx"}
+    assert (rows["en"].posts, rows["en"].tokens, rows["en"].pos, rows["en"].neg) == (1, 3, 1, 1)
+    assert rows["en"].hit_share == 2 / 3
+    assert (rows["de"].posts, rows["de"].tokens, rows["de"].pos) == (2, 3, 1)
+    assert rows["xx"].tokens == 0 and rows["xx"].hit_share is None

@@ -40,6 +40,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         "sampled_score_trace": text.sampled_score_trace,
         "word_hit_counts": text.word_hit_counts,
         "unmatched_lexicon_entries": text.unmatched_lexicon_entries,
+        "lexicon_coverage_by_lang": text.lexicon_coverage_by_lang,
         "top_words_per_topic": text.top_words_per_topic,
         "approx_top_words": text.approx_top_words,
         "approx_distinct_authors": text.approx_distinct_authors,

@@ -85,6 +85,29 @@ def post_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_rows(scored, ["post_id"]).select("post_id", "pos", "neg")
 
 
+def lexicon_coverage_by_lang(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per language: posts, tokens, positive and negative hits, and the share of tokens that hit.
+
+    Every language is scored with the same word lists, so a low share shows
+    where the lists under-count.  A post is one post_id, taken from its latest
+    fetch among rows with a language and text; tokens are the non-empty
+    space-separated pieces.  ``hit_share`` is null for a language without tokens.
+    """
+    src = Inputs(spark, tables_dir)
+    rows = src.posts.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select(*FETCH_KEY, "lang", "text")
+    counted = rows.withColumn("tokens", F.size(F.filter(tokens("text"), lambda t: t != F.lit(""))).cast("long"))
+    scored = score(counted, src.scoring_lexicon(), key=["post_id", "poll_id"]).drop("text")
+    per_lang = latest_rows(scored, ["post_id"]).groupBy("lang").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.sum("tokens").cast("long").alias("tokens"),
+        F.sum("pos").cast("long").alias("pos"),
+        F.sum("neg").cast("long").alias("neg"),
+    )
+    return per_lang.withColumn(
+        "hit_share", F.try_divide((F.col("pos") + F.col("neg")).cast("double"), F.col("tokens").cast("double"))
+    )
+
+
 def _trace(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     scored = score(posts, lexicon, key=["post_id"])
     return scored.select(
