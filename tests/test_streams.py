@@ -103,3 +103,18 @@ def test_posts_landing_merges_like_one_landing(spark, tables_root):
     three = streams.posts_landing(spark, folder, landings=3).collect()
     assert sorted(map(tuple, one)) == sorted(map(tuple, three))
     assert len({r.post_id for r in one}) == len(one)
+
+
+def test_kafka_options_assign_partitions_and_offsets():
+    import json
+
+    from topicpulse.sources.kafka import kafka_options
+
+    # Made-up broker address for the test; no connection is made.
+    opts = kafka_options("broker:9092", ["cat", "dog"], {"cat": {0: 1, 2: 5}, "dog": {0: 1}, "eel": {0: 1}})
+    assert opts["kafka.bootstrap.servers"] == "broker:9092"
+    assert json.loads(opts["assign"]) == {"cat": [0, 2], "dog": [0]}
+    assert json.loads(opts["startingOffsets"]) == {"cat": {"0": 1, "2": 5}, "dog": {"0": 1}}
+    every = kafka_options("broker:9092", ["cat", "dog"], None)
+    assert every["subscribe"] == "cat,dog" and every["startingOffsets"] == "earliest"
+    assert "assign" not in every

@@ -22,6 +22,7 @@ from topicpulse.sinks.tables import overwrite_partitions
 from topicpulse.operators.routing import route, with_lower
 from topicpulse.sinks.topics import publish
 from topicpulse.sources.keywords import keyword_table
+from topicpulse.sources.kafka import kafka_stream
 from topicpulse.sources.tables import stream_landed_table, stream_table
 from topicpulse.streaming import ingest, landing, sentiment
 from topicpulse.streaming.replay import DEFAULT_CHUNKS, chunk_bounds, replay
@@ -298,20 +299,28 @@ def topic_subscribe(
     query_id: int = DEFAULT_QUERY,
     starts: dict[str, dict[int, int]] | None = None,
     first_offset: int = 1,
+    bootstrap: str | None = None,
 ) -> DataFrame:
     """The query's topics read as one stream from explicit partitions and offsets.
 
     By default partition 0 of every topic is read from offset ``first_offset``;
     pass ``starts`` to choose, and ``first_offset=None`` with no ``starts`` to
-    read every partition from the earliest offset.
+    read every partition from the earliest offset.  With ``bootstrap`` the
+    records come from a live Kafka cluster, assigned the same partitions and
+    offsets; otherwise from the archived topic log.
     """
     src = Inputs(spark, tables_dir)
     base = run_dir(spark, "topic_subscribe")
     topics = [r.topic for r in src.keywords(query_id).select("topic").distinct().collect()]
     if starts is None and first_offset is not None:
         starts = {t: {0: first_offset} for t in topics}
-    stream = stream_landed_table(spark, tables_dir, "topic_log")
-    read = logs.assigned(stream, topics, starts).select(
+    if bootstrap:
+        stream = kafka_stream(spark, bootstrap, topics, starts)
+        read = stream
+    else:
+        stream = stream_landed_table(spark, tables_dir, "topic_log")
+        read = logs.assigned(stream, topics, starts)
+    read = read.select(
         "topic", "partition", "offset", F.make_valid_utf8(F.col("value").cast("string")).alias("text")
     )
     query = (

@@ -43,18 +43,3 @@ def read_published(spark: SparkSession, target: str, format: str = "parquet") ->
     """Records of a folder-backed topic log: ``topic, key, value`` with value as text."""
     df = spark.read.schema("key binary, value binary, topic string").format(format).load(target)
     return df.select("topic", "key", F.col("value").cast("string").alias("value"))
-
-
-def kafka_subscription(
-    bootstrap: str, starts: dict[str, dict[int, int]]
-) -> dict[str, str]:
-    """Kafka source options that read the given partitions from the given offsets."""
-    import json
-
-    assign = {t: sorted(parts) for t, parts in starts.items()}
-    offsets = {t: {str(p): o for p, o in parts.items()} for t, parts in starts.items()}
-    return {
-        "kafka.bootstrap.servers": bootstrap,
-        "assign": json.dumps(assign),
-        "startingOffsets": json.dumps(offsets),
-    }
