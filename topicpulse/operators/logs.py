@@ -36,14 +36,6 @@ def topic_log_dedupe(log: DataFrame) -> DataFrame:
     return distinct_records(log).select(*RECORD_KEY, "value", "ts", "copies")
 
 
-def messages(log: DataFrame) -> DataFrame:
-    """Distinct records with a value, decoded: ``topic, partition, offset, text, ts``."""
-    records = log.where(F.col("value").isNotNull()).select(
-        *RECORD_KEY, "value", F.col("timestamp").alias("ts")
-    ).distinct()
-    return records.select(*RECORD_KEY, decode_utf8("value").alias("text"), "ts")
-
-
 def undecodable(log: DataFrame) -> DataFrame:
     """Distinct records whose value is null or not valid UTF-8, with reason and byte size."""
     reason = F.when(F.col("value").isNull(), F.lit("null")).when(

@@ -41,10 +41,9 @@ class StopAfterWrite(RuntimeError):
 
 
 def batch_messages(batch: DataFrame) -> DataFrame:
-    """Distinct records of a batch with a value, decoded: ``topic, text, batch_start``."""
-    records = batch.where(F.col("value").isNotNull()).select(*RECORD_KEY, "value", "timestamp").distinct()
-    return records.select(
-        "topic", decode_utf8("value").alias("text"), utc_hour("timestamp").alias("batch_start")
+    """Records of a batch with a value, decoded: ``topic, partition, offset, text, batch_start``."""
+    return batch.where(F.col("value").isNotNull()).select(
+        *RECORD_KEY, decode_utf8("value").alias("text"), utc_hour("timestamp").alias("batch_start")
     )
 
 
@@ -58,9 +57,15 @@ def scored_messages(msgs: DataFrame, lexicon: InlineLexicon | DataFrame) -> Data
 
 
 def batch_totals(batch: DataFrame, lexicon: InlineLexicon | DataFrame) -> DataFrame:
-    """Totals per (batch_start, topic) of one batch, starting from zero."""
-    scored = scored_messages(batch_messages(batch), lexicon)
-    return scored.groupBy("batch_start", "topic").agg(
+    """Totals per (batch_start, topic) of one batch, starting from zero.
+
+    Each record is scored where it is read; archived repeats of a record are
+    then dropped on the record key with only the key, hour and scores
+    carried, so no message text is shuffled.
+    """
+    scored = scored_messages(batch_messages(batch), lexicon).drop("text")
+    unique = scored.dropDuplicates(RECORD_KEY)
+    return unique.groupBy("batch_start", "topic").agg(
         F.sum("pos").cast("long").alias("pos"), F.sum("neg").cast("long").alias("neg")
     )
 
