@@ -282,7 +282,7 @@ def producer_poll_round(
     keywords = keyword_table(src.table("keyword_queries")).join(poll, "query_id").select("position", "topic")
     rows = src.posts.where(F.col("poll_id") == F.lit(poll_id))
     accepted, cursors = ingest.accept_rounds(rows, cursor)
-    routed = route(with_lower(accepted), keywords).select("topic", "position", "post_id", "text").distinct()
+    routed = route(with_lower(accepted), keywords).select("topic", "position", "post_id", "text")
     routed.write.parquet(f"{base}/copies")
     copies = spark.read.schema("topic string, position int, post_id long, text string").parquet(f"{base}/copies")
     publish(copies, f"{base}/topics")

@@ -108,8 +108,10 @@ def ingest_batch_fn(
         cursors = round_cursors(mine, start).persist()
         try:
             accepted = accepted_posts(mine, cursors)
+            # Accepted rows are one per (poll_id, post_id) and keyword positions are
+            # distinct, so the routed copies are already unique.
             routed = route(with_lower(accepted), keywords).select("poll_id", "topic", "position", "post_id", "text")
-            copies = routed.distinct().persist()
+            copies = routed.persist()
             try:
                 overwrite_partitions(
                     records(copies).withColumn("batch_id", F.lit(batch_id).cast("long")),
