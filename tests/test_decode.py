@@ -55,3 +55,13 @@ def test_topic_subscribe_default_assignment_reads_everything(spark, tables_root)
     want = {(r["topic"], r["partition"], r["offset"]) for r in _log_rows(folder) if r["topic"] in topics}
     rows = streams.topic_subscribe(spark, folder, first_offset=None).collect()
     assert {(r.topic, r.partition, r.offset) for r in rows} == want
+
+
+def test_assignment_coverage_counts_what_the_subscription_reads(spark, tables_root):
+    folder = os.path.join(tables_root, "odd")
+    coverage = logs.assignment_coverage(spark, folder).collect()
+    read = Counter({(r.topic, r.partition): r.read for r in coverage if r.read})
+    subscribed = Counter((r.topic, r.partition) for r in streams.topic_subscribe(spark, folder).collect())
+    assert read == subscribed
+    assert all(r.records == r.read + r.skipped for r in coverage)
+    assert all(r.read == 0 for r in coverage if r.partition != 0)

@@ -168,3 +168,15 @@ def test_lexicon_coverage_by_lang(spark, scratch):
     assert rows["en"].hit_share == 2 / 3
     assert (rows["de"].posts, rows["de"].tokens, rows["de"].pos) == (2, 3, 1)
     assert rows["xx"].tokens == 0 and rows["xx"].hit_share is None
+
+
+def test_share_of_voice_sums_to_one_per_day(spark):
+    from topicpulse.operators.totals import share_of_voice
+
+    copies = spark.createDataFrame(
+        [("cat", dt.datetime(2026, 3, 1, 1)), ("cat", dt.datetime(2026, 3, 1, 23)), ("dog", dt.datetime(2026, 3, 1, 5)),
+         ("dog", dt.datetime(2026, 3, 2, 0))],
+        "topic string, created_at timestamp",
+    )
+    rows = {(r.day.day, r.topic): (r.copies, r.share) for r in share_of_voice(copies).collect()}
+    assert rows == {(1, "cat"): (2, 2 / 3), (1, "dog"): (1, 1 / 3), (2, "dog"): (1, 1.0)}

@@ -7,7 +7,7 @@ partitions start far above 0.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicpulse.functions.text import decode_utf8, is_valid_utf8
@@ -82,6 +82,19 @@ def partition_offsets_summary(log: DataFrame) -> DataFrame:
     )
 
 
+def assignment(starts: dict[str, dict[int, int]]) -> Column:
+    """True for records of the listed partitions at or after their first offsets."""
+    cond = F.lit(False)
+    for topic, parts in starts.items():
+        for part, first in parts.items():
+            cond = cond | (
+                (F.col("topic") == F.lit(topic))
+                & (F.col("partition") == F.lit(part))
+                & (F.col("offset") >= F.lit(first))
+            )
+    return cond
+
+
 def assigned(log: DataFrame, topics: list[str], starts: dict[str, dict[int, int]] | None) -> DataFrame:
     """Records of ``topics``; with ``starts``, only the listed partitions from their offsets.
 
@@ -91,12 +104,21 @@ def assigned(log: DataFrame, topics: list[str], starts: dict[str, dict[int, int]
     kept = log.where(F.col("topic").isin(topics))
     if starts is None:
         return kept
-    cond = F.lit(False)
-    for topic, parts in starts.items():
-        for part, first in parts.items():
-            cond = cond | (
-                (F.col("topic") == F.lit(topic))
-                & (F.col("partition") == F.lit(part))
-                & (F.col("offset") >= F.lit(first))
-            )
-    return kept.where(cond)
+    return kept.where(assignment(starts))
+
+
+def assignment_coverage(log: DataFrame, starts: dict[str, dict[int, int]]) -> DataFrame:
+    """Per (topic, partition) of the topics in ``starts``: distinct records, offset range, read and skipped.
+
+    A record is one (topic, partition, offset); it is read when the
+    assignment ``starts`` covers it.  Partitions the assignment leaves out
+    show all their records as skipped.
+    """
+    records = log.where(F.col("topic").isin(list(starts)))
+    per_record = records.select(*RECORD_KEY).distinct().withColumn("_read", assignment(starts))
+    return per_record.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"),
+        F.count_if("_read").alias("read"),
+    ).withColumn("skipped", F.col("records") - F.col("read"))

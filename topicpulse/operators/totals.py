@@ -86,6 +86,23 @@ def daily_topic_trend(copies: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
+def share_of_voice(copies: DataFrame) -> DataFrame:
+    """Per UTC creation day and topic: copies and the topic's share of that day's copies.
+
+    The share's denominator is a window over the daily totals, one row per
+    (day, topic), so a busy day's group is its number of topics.
+    """
+    daily = (
+        copies.withColumn("day", utc_date("created_at"))
+        .groupBy("day", "topic")
+        .agg(F.count(F.lit(1)).alias("copies"))
+    )
+    day_total = F.sum("copies").over(Window.partitionBy("day"))
+    return daily.select(
+        "day", "topic", "copies", (F.col("copies").cast("double") / day_total.cast("double")).alias("share")
+    )
+
+
 def zero_score_share(copies: DataFrame) -> DataFrame:
     """Per topic: copies, copies with no hit at all, and their share."""
     zero = (F.col("pos") == 0) & (F.col("neg") == 0)

@@ -27,6 +27,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         "author_sentiment": sentiment.author_sentiment,
         "hourly_topic_sentiment": sentiment.hourly_topic_sentiment,
         "daily_topic_sentiment": sentiment.daily_topic_sentiment,
+        "keyword_share_of_voice": sentiment.keyword_share_of_voice,
         "zero_score_share": sentiment.zero_score_share,
         "top_authors_per_topic": sentiment.top_authors_per_topic,
         "keyword_route": sentiment.keyword_route,
@@ -49,6 +50,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         "topic_log_dedupe": logs.topic_log_dedupe,
         "offset_gaps": logs.offset_gaps,
         "partition_offsets_summary": logs.partition_offsets_summary,
+        "assignment_coverage": logs.assignment_coverage,
         "undecodable_messages": logs.undecodable_messages,
         "poll_health_daily": polls.poll_health_daily,
         "refetch_overlap": polls.refetch_overlap,

@@ -128,6 +128,13 @@ def daily_topic_sentiment(spark: SparkSession, tables_dir: str, query_id: int =
     return totals.daily_topic_trend(copies)
 
 
+def keyword_share_of_voice(spark: SparkSession, tables_dir: str, query_id: int = DEFAULT_QUERY) -> DataFrame:
+    """Each keyword's daily share of the query's routed copies, by UTC creation day."""
+    src = Inputs(spark, tables_dir)
+    copies = routed_copies(src.posts, src.keywords(query_id), extra=("created_at",))
+    return totals.share_of_voice(copies)
+
+
 def zero_score_share(spark: SparkSession, tables_dir: str, query_id: int = DEFAULT_QUERY) -> DataFrame:
     src = Inputs(spark, tables_dir)
     copies = scored_copies(src.posts, src.keywords(query_id), src.scoring_lexicon())
