@@ -118,3 +118,26 @@ def test_kafka_options_assign_partitions_and_offsets():
     every = kafka_options("broker:9092", ["cat", "dog"], None)
     assert every["subscribe"] == "cat,dog" and every["startingOffsets"] == "earliest"
     assert "assign" not in every
+
+
+def test_running_totals_with_late_bound_drops_only_late_records(spark, scratch):
+    folder = write_tables(spark, scratch, topic_log=LOG)
+    log = Inputs(spark, folder).table("topic_log")
+    lexicon = Inputs(spark, folder).scoring_lexicon()
+    landing, checkpoint, out = f"{scratch}/landing", f"{scratch}/cp", f"{scratch}/out"
+
+    def keep(batch, batch_id):
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(out)
+
+    def run():
+        stream = stream_table(spark, landing, "topic_log")
+        run_available(sentiment.running_totals(stream, lexicon, late_after="1 hour"), checkpoint, keep, "update")
+
+    # The first landing reaches hour 2, so the watermark moves to hour 1.
+    log.where(F.col("offset") != 0).write.parquet(landing)
+    run()
+    # A repeat of a landed record, and the hour-0 record that now arrives late.
+    log.where(F.col("offset").isin(0, 3)).write.mode("append").parquet(landing)
+    run()
+    got = {r.topic: (r.messages, r.pos, r.neg) for r in sentiment.latest_totals(spark.read.parquet(out)).collect()}
+    assert got == {"cat": (2, 1, 1), "dog": (2, 2, 1)}

@@ -137,14 +137,30 @@ def _resolve(lexicon: InlineLexicon | DataFrame) -> InlineLexicon | DataFrame:
     return lex if lex is not None else lexicon
 
 
-def running_totals(stream: DataFrame, lexicon: InlineLexicon | DataFrame) -> DataFrame:
+def running_totals(
+    stream: DataFrame, lexicon: InlineLexicon | DataFrame, late_after: str | None = None
+) -> DataFrame:
     """Running ``messages, pos, neg`` per topic over a topic-log stream.
 
     Archived repeats are removed with a streaming de-duplication on the record
-    key, and the totals are a streaming aggregation whose state lives in the
-    checkpoint; in update mode each batch emits the topics it changed.
+    key, and the totals are a streaming aggregation whose state, one row per
+    topic, lives in the checkpoint; in update mode each batch emits the topics
+    it changed.
+
+    By default the de-duplication keeps every record key it has seen, so the
+    totals are exact whatever order the log arrives in.  Where a deployment
+    knows how late a record can arrive, ``late_after`` (for example
+    ``"1 hour"``) bounds that state: repeats are exact copies with the same
+    record time, so the key and time are de-duplicated under a watermark and
+    only the last ``late_after`` of record time is kept.  A record arriving
+    more than ``late_after`` behind the newest record time is then dropped as
+    late, which makes the totals depend on arrival order.
     """
-    records = stream.where(F.col("value").isNotNull()).dropDuplicates(RECORD_KEY)
+    records = stream.where(F.col("value").isNotNull())
+    if late_after is None:
+        records = records.dropDuplicates(RECORD_KEY)
+    else:
+        records = records.withWatermark("timestamp", late_after).dropDuplicates([*RECORD_KEY, "timestamp"])
     msgs = records.select("topic", decode_utf8("value").alias("text"))
     if not isinstance(lexicon, InlineLexicon):
         raise ValueError("running totals need a lexicon small enough to embed")
