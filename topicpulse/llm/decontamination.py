@@ -178,3 +178,8 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"),
     )
+
+
+def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents in which no benchmark window occurs."""
+    return find_benchmark_windows(docs, benchmark).where("size(found.spans) = 0").select("row.*")

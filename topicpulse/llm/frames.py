@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
@@ -13,6 +13,7 @@ from pyspark.sql.types import StructField, StructType
 from topicpulse.workspace import shared_dir
 
 ROWS_AT_ONCE = 256
+BROADCAST_ROWS = 1_000_000
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -32,19 +33,25 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def join_sized(rows: DataFrame, few: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join a saved table of narrow rows, which is broadcast only if its counted rows allow it."""
+    return rows.join(F.broadcast(few) if few.count() <= BROADCAST_ROWS else few, on, how)
+
+
 def map_texts(
     docs: DataFrame,
     found: StructType,
     function: Callable[[list[bytes | None]], Iterable[tuple]],
     keep: list[str] | None = None,
     text: str = "text",
+    beside: Column | None = None,
 ) -> DataFrame:
     """Run ``function`` over the UTF-8 texts and return ``row`` and ``found``.
 
     ``row`` is a struct of the columns in ``keep`` (default: all), so no name of
     the input can clash with one of the results. ``function`` gets some texts at
     a time, each whole or ``None``, and gives one tuple in the order of
-    ``found`` for each.
+    ``found`` for each. With ``beside``, a second list has its values.
     """
     keep = docs.columns if keep is None else keep
     kind = to_arrow_type(found)
@@ -53,12 +60,14 @@ def map_texts(
         for whole in batches:
             for start in range(0, whole.num_rows, ROWS_AT_ONCE):
                 batch = whole.slice(start, ROWS_AT_ONCE)
-                rows = list(function(batch.column(1).cast(pa.binary()).to_pylist()))
+                others = [batch.column(i).to_pylist() for i in range(2, batch.num_columns)]
+                rows = list(function(batch.column(1).cast(pa.binary()).to_pylist(), *others))
                 columns = list(zip(*rows)) or [()] * len(found)
                 values = pa.StructArray.from_arrays(
                     [pa.array(c, type=f.type) for c, f in zip(columns, kind)], fields=list(kind)
                 )
                 yield pa.RecordBatch.from_arrays([batch.column(0), values], names=["row", "found"])
 
-    source = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), F.col(f"`{text}`").alias("text"))
+    row = F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row")
+    source = docs.select(row, F.col(f"`{text}`").alias("text"), *([] if beside is None else [beside.alias("beside")]))
     return source.mapInArrow(run, StructType([source.schema["row"], StructField("found", found)]))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from topicpulse.llm.frames import map_texts, read, saved
+from topicpulse.llm.frames import join_sized, map_texts, read, saved
 from topicpulse.llm.links import compare_within, components, spanning
 
 SHINGLE_WORDS = 3
@@ -90,11 +90,11 @@ def keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(found)
 
 
-def fingerprints(docs: DataFrame, keep: list[str], size: int = SHINGLE_WORDS) -> DataFrame:
-    """``row`` (the columns in ``keep``) and ``print``, the fingerprint as a signed long."""
+def fingerprints(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
+    """``doc_id`` and ``print``, the fingerprint as a signed long."""
     schema = StructType([StructField("print", LongType())])
     signed = lambda texts: (((p ^ 1 << 63) - (1 << 63),) for p in (fingerprint(t, size) for t in texts))
-    return map_texts(docs, schema, signed, keep).select("row", "found.print")
+    return map_texts(docs, schema, signed, ["doc_id"]).select("row.doc_id", "found.print")
 
 
 def near_prints(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
@@ -123,29 +123,28 @@ def near_prints(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
     return compare_within(keyed, "key", "print", near, "id long, to long").distinct()
 
 
-def near_duplicate_groups(docs: DataFrame, keep: list[str] | None = None, most_bits: int = MOST_BITS) -> DataFrame:
-    """``row`` (the columns in ``keep``), ``print`` and ``component_id``.
+def near_duplicate_groups(docs: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
+    """``doc_id``, ``print`` and ``component_id``, the smallest id that links lead to.
 
-    ``component_id`` is the smallest ``doc_id`` that links lead to. Null and empty
-    texts have fingerprint 0, which is linked like any other. Copies of a row get
-    the same group; a null id is never the name of a group, unless no other id has
-    the text, and then the group is null. An empty table gives no rows.
+    Null and empty texts have fingerprint 0, which is linked like any other.
+    Copies of a row get the same group. A null id never names a group; a group of
+    null ids alone has none. An empty table gives no rows.
     """
-    keep = docs.columns if keep is None else keep
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("doc"), "doc_id", "text")
-    prints = fingerprints(rows, ["doc", "doc_id"]).select("row.doc", "row.doc_id", "print")
-    if keep == ["doc_id"]:
-        prints = saved(prints)
-        narrow = prints
-    else:
-        narrow = saved(prints.select("doc_id", "print"))
-    classes = saved(narrow.groupBy("print").agg(F.min("doc_id").alias("id")))
+    prints = saved(fingerprints(docs))
+    classes = saved(prints.groupBy("print").agg(F.min("doc_id").alias("id")))
     groups = components(near_prints(classes.where("id is not null"), most_bits))
     named = classes.join(groups, "id", "left").select("print", F.coalesce("component", "id").alias("component_id"))
-    return prints.join(named, "print").select(F.col("doc").alias("row"), "print", "component_id")
+    return prints.join(named, "print").select("doc_id", "print", "component_id")
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each group. Rows with a null id can't be told apart and stay."""
+    groups = near_duplicate_groups(docs)
+    gone = saved(groups.where("doc_id <> component_id").select("doc_id").distinct())
+    return join_sized(docs, gone, "doc_id", "left_anti").select(docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
-    found = near_duplicate_groups(read(spark, tables_dir, "documents"), ["doc_id"])
-    return found.select("row.doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+    found = near_duplicate_groups(read(spark, tables_dir, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
