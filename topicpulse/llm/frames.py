@@ -55,13 +55,15 @@ def map_texts(
     """
     keep = docs.columns if keep is None else keep
     kind = to_arrow_type(found)
+    with_values = beside is not None  # a column can't be sent to the tasks
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, whole.num_rows, ROWS_AT_ONCE):
                 batch = whole.slice(start, ROWS_AT_ONCE)
-                others = [batch.column(i).to_pylist() for i in range(2, batch.num_columns)]
-                rows = list(function(batch.column(1).cast(pa.binary()).to_pylist(), *others))
+                texts = batch.column(0).field(text) if text in keep else batch.column("text")
+                others = [batch.column("beside").to_pylist()] if with_values else []
+                rows = list(function(texts.cast(pa.binary()).to_pylist(), *others))
                 columns = list(zip(*rows)) or [()] * len(found)
                 values = pa.StructArray.from_arrays(
                     [pa.array(c, type=f.type) for c, f in zip(columns, kind)], fields=list(kind)
@@ -69,5 +71,7 @@ def map_texts(
                 yield pa.RecordBatch.from_arrays([batch.column(0), values], names=["row", "found"])
 
     row = F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row")
-    source = docs.select(row, F.col(f"`{text}`").alias("text"), *([] if beside is None else [beside.alias("beside")]))
+    apart = {} if text in keep else {"text": F.col(f"`{text}`")}
+    apart |= {} if beside is None else {"beside": beside}
+    source = docs.select(row, *[column.alias(name) for name, column in apart.items()])
     return source.mapInArrow(run, StructType([source.schema["row"], StructField("found", found)]))
