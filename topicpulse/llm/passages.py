@@ -3,8 +3,10 @@
 A text is cut into chunks of lines. A boundary depends only on a rolling hash of
 the two lines before it, so a passage is cut alike wherever it stands, whatever
 comes before or after it. A line as long as a passage is a chunk by itself.
-Chunks with equal hashes are compared byte by byte with the first of them (by
-document id and place), and all but the first go.
+Where a passage begins or ends inside a chunk, the runs of lines within the chunk
+still agree, so these are looked up too. Runs with equal hashes are compared byte by
+byte with the first of them (by document id and place), and all but the first go.
+The first place of a line is never removed, so nothing is lost from the corpus.
 
 Only built-in column functions run here. Texts are shuffled only when the list of
 repeated chunks is too long to send to every executor.
@@ -19,7 +21,8 @@ from topicpulse.llm.frames import BROADCAST_ROWS, join_sized, read, saved
 
 PASSAGE_WORDS = 50
 CHUNK_WORDS = 20
-LINES_A_BOUNDARY = 3
+LINES_A_BOUNDARY = 2
+RUN_LINES = 8  # longer runs are covered by the shorter ones that overlap in them
 
 
 def _n_words(text: Column) -> Column:
@@ -39,31 +42,37 @@ def _with_chunks(docs: DataFrame) -> DataFrame:
         following = F.get("_marks", i + 1)
         before = F.coalesce(F.get("_marks", i - 1)["hash"], F.lit(0))
         rolled = F.shiftleft(before, 1).bitwiseXOR(F.shiftrightunsigned(before, 63)).bitwiseXOR(mark["hash"])
-        return following.isNull() | mark["long"] | following["long"] | (F.pmod(rolled, F.lit(LINES_A_BOUNDARY)) == 0)
+        same = before == mark["hash"]  # else equal lines never end a chunk, or always do
+        return following.isNull() | mark["long"] | following["long"] | same | (F.pmod(rolled, F.lit(LINES_A_BOUNDARY)) == 0)
 
     flagged = F.transform("_marks", lambda mark, i: F.when(ends(mark, i), i + 1))
     return marked.withColumn("_ends", F.array_compact(flagged)).drop("_marks")
 
 
-def _chunks() -> Column:
-    """Each chunk's first line (from 1), its number of lines and its text."""
+def _runs() -> Column:
+    """First line (from 1), number of lines and text of each chunk and its runs of several lines."""
 
-    def chunk(end: Column, i: Column) -> Column:
-        before = F.coalesce(F.get("_ends", i - 1), F.lit(0))
-        text = F.array_join(F.slice("_lines", before + 1, end - before), "\n")
-        return F.struct((before + 1).alias("line"), (end - before).alias("lines"), text.alias("text"))
+    def run(first: Column, last: Column) -> Column:
+        text = F.array_join(F.slice("_lines", first, last - first + 1), "\n")
+        return F.struct(first.alias("line"), (last - first + 1).alias("lines"), text.alias("text"))
 
-    return F.transform("_ends", chunk)
+    def within(last: Column, i: Column) -> Column:
+        first = F.coalesce(F.get("_ends", i - 1), F.lit(0)) + 1
+        longer = lambda a: F.transform(F.sequence(a + 1, F.least(last, a + RUN_LINES - 1)), lambda b: run(a, b))
+        several = F.flatten(F.transform(F.sequence(first, last - 1), longer))
+        return F.when(first == last, F.array(run(first, last))).otherwise(several)
+
+    return F.flatten(F.transform("_ends", within))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """The chunks to remove: ``doc_id``, ``_text`` (hash of the text), ``line`` and ``lines``.
+    """The runs to remove: ``doc_id``, ``_text`` (hash of the text), ``line`` and ``lines``.
 
-    A chunk counts if it has at least PASSAGE_WORDS words, or several lines and at
+    Runs may overlap. One counts if it has at least PASSAGE_WORDS words, or several lines and at
     least CHUNK_WORDS words. Null texts have none.
     """
     texts = _with_chunks(docs.select("doc_id", F.xxhash64("text").alias("_text"), "text").where("text is not null"))
-    chunks = texts.select("doc_id", "_text", F.explode(_chunks()).alias("_chunk")).select("doc_id", "_text", "_chunk.*")
+    chunks = texts.select("doc_id", "_text", F.explode(_runs()).alias("_chunk")).select("doc_id", "_text", "_chunk.*")
     words = _n_words(F.col("text")) + F.col("lines") - 1
     chunks = chunks.where((words >= PASSAGE_WORDS) | (F.col("lines") > 1) & (words >= CHUNK_WORDS))
     chunks = chunks.withColumn("_hash", F.xxhash64("text"))
@@ -76,33 +85,28 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
-    """``row`` (all columns of ``docs``), the new ``text`` and the ``removed`` line ranges.
+    """``row`` (all columns of ``docs``), the new ``text`` and the ``removed`` lines (from 1).
 
-    ``removed`` has the first line and the number of lines of each passage taken
-    out. A text without repeated passages is returned unchanged, a null text stays
+    A text without repeated passages is returned unchanged, a null text stays
     null, and a text that consists of nothing else becomes empty. Rows equal in
     ``doc_id`` and ``text`` are one document and keep or lose the same lines.
     """
-    gone = repeated_passages(docs).groupBy("doc_id", "_text").agg(
-        F.array_sort(F.collect_list(F.struct("line", "lines"))).alias("removed")  # at most the chunks of one text
-    )
+    numbers = F.sequence("line", F.col("line") + F.col("lines") - 1)
+    gone = repeated_passages(docs).select("doc_id", "_text", F.explode(numbers).alias("line"))
+    gone = gone.groupBy("doc_id", "_text").agg(F.sort_array(F.collect_set("line")).alias("gone"))  # one text's lines
     gone = saved(gone.withColumnRenamed("doc_id", "_doc"))
     rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", F.xxhash64("text").alias("_text"))
     same = (rows["_text"] == gone["_text"]) & rows["doc_id"].eqNullSafe(gone["_doc"])
-    few = F.broadcast(gone) if (gone.select(F.sum(F.size("removed") + 1)).first()[0] or 0) <= BROADCAST_ROWS else gone
-    joined = rows.join(few, same, "left").select("row", "text", "removed")
-    lines = F.split("text", "\n", -1)
-    starts = F.transform("removed", lambda r: r["line"] + r["lines"])
-    stops = F.concat(F.transform("removed", lambda r: r["line"]), F.array(F.size(lines) + 1))
-    spans = F.arrays_zip(F.concat(F.array(F.lit(1)), starts).alias("start"), stops.alias("stop"))
-    marked = joined.withColumn("_spans", F.when(F.col("removed").isNotNull(), spans)).withColumn(
-        "_lines", F.when(F.col("removed").isNotNull(), lines)
-    )
-    left = F.flatten(F.transform("_spans", lambda s: F.slice("_lines", s["start"], s["stop"] - s["start"])))
-    return marked.select(
+    few = (gone.select(F.sum(F.size("gone"))).first()[0] or 0) <= BROADCAST_ROWS
+    joined = rows.join(F.broadcast(gone) if few else gone, same, "left").select("row", "text", "gone")
+    lines = F.when(F.col("gone").isNotNull(), F.split("text", "\n", -1))
+    split = joined.withColumn("_lines", lines)
+    left = F.array_except(F.sequence(F.lit(1), F.size("_lines")), "gone")
+    text = F.array_join(F.transform(left, lambda i: F.get("_lines", i - 1)), "\n")
+    return split.select(
         "row",
-        F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text"),
-        F.coalesce("removed", F.array().cast("array<struct<line:int,lines:int>>")).alias("removed"),
+        F.when(F.col("gone").isNull(), F.col("text")).otherwise(text).alias("text"),
+        F.coalesce("gone", F.array().cast("array<int>")).alias("removed"),
     )
 
 
@@ -116,5 +120,4 @@ def cleaned_documents(docs: DataFrame) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its text after the removal of repeated passages, and what was removed."""
     cleaned = remove_repeated_passages(read(spark, tables_dir, "documents"))
-    n_lines = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["lines"])
-    return cleaned.select("row.doc_id", "text", n_lines.alias("n_removed_lines"), "removed")
+    return cleaned.select("row.doc_id", "text", F.size("removed").cast("long").alias("n_removed_lines"), "removed")
