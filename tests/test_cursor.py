@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.tables import write_tables
 from topicpulse.plans import basic, streams
-from topicpulse.streaming.ingest import accept_rounds
+from topicpulse.streaming.ingest import accept_rounds, ingest_batch_fn, round_cursor_rows
 
 T = dt.datetime(2026, 3, 1)
 
@@ -73,3 +73,18 @@ def test_cursor_rounds_match_a_sequential_loop(spark, rounds):
     assert got_cursors == expect_cursors
     ordered = [got_cursors[p] for p in sorted(got_cursors)]
     assert ordered == sorted(ordered)
+
+
+def test_a_poll_split_over_batches_is_accepted_whole(spark, scratch):
+    schema = "post_id long, poll_id long, lang string, text string"
+    keywords = spark.createDataFrame([(0, "x")], "position int, topic string")
+    rounds = spark.createDataFrame([(1,), (2,), (3,), (4,)], "poll_id long")
+    maxima = f"{scratch}/maxima"
+    batch = ingest_batch_fn(keywords, rounds, f"{scratch}/topics", f"{scratch}/copies", maxima)
+    # Made-up polls: the second one's rows come in two batches, the third has none.
+    batch(spark.createDataFrame([(2, 1, "en", "x"), (5, 2, "en", "x"), (9, 2, "en", "x")], schema), 0)
+    batch(spark.createDataFrame([(3, 2, "en", "x"), (1, 2, "en", "x"), (7, 4, "en", "x"), (12, 4, "en", "x")], schema), 1)
+    copies = spark.read.parquet(f"{scratch}/copies")
+    assert sorted((r.poll_id, r.post_id) for r in copies.collect()) == [(1, 2), (2, 3), (2, 5), (2, 9), (4, 12)]
+    cursors = {r.poll_id: r.cursor for r in round_cursor_rows(rounds, spark.read.parquet(maxima)).collect()}
+    assert cursors == {1: 2, 2: 9, 3: 9, 4: 12}

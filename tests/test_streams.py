@@ -141,3 +141,24 @@ def test_running_totals_with_late_bound_drops_only_late_records(spark, scratch):
     run()
     got = {r.topic: (r.messages, r.pos, r.neg) for r in sentiment.latest_totals(spark.read.parquet(out)).collect()}
     assert got == {"cat": (2, 1, 1), "dog": (2, 2, 1)}
+
+
+def test_an_hour_split_over_batches_keeps_all_its_messages(spark, scratch):
+    folder = write_tables(spark, scratch, topic_log=LOG)
+    log = Inputs(spark, folder).table("topic_log")
+    fn = sentiment.sentiment_batch_fn(f"{scratch}/sink", Inputs(spark, folder).scoring_lexicon)
+    for offset in (0, 1, 0, 2, 3, 5):  # the first record is archived twice, in different batches
+        log.where(F.col("offset") == offset).write.mode("append").parquet(f"{scratch}/landing")
+        records = sentiment.unique_records(stream_table(spark, f"{scratch}/landing", "topic_log"))
+        run_available(records, f"{scratch}/cp", fn)
+    got = _by_key(sentiment.read_sink(spark, f"{scratch}/sink"))
+    assert got == _by_key(streams.microbatch_sentiment(spark, folder, chunks=1))
+    assert got[(H, "cat")] == (2, 1)
+
+
+def test_running_totals_do_not_depend_on_how_the_lexicon_is_looked_up(spark, scratch):
+    folder = write_tables(spark, scratch, topic_log=LOG)
+    src = Inputs(spark, folder)
+    log = src.table("topic_log")
+    rows = [sorted(map(tuple, sentiment.running_totals(log, lex).collect())) for lex in (src.scoring_lexicon(), src.lexicon())]
+    assert rows[0] == rows[1] and rows[0]

@@ -56,16 +56,16 @@ def parse_stamp(text: Column, offset: str) -> Column:
     ``offset`` is like ``+01:00``.  ``.89`` means 890 ms.  Returns null for text
     that does not have exactly that shape or is not a real date and time.
     """
-    shaped = text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{1,3}$")
+    shaped = text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{1,3}\z")
     padded = F.concat(F.rpad(text, 23, "0"), F.lit(" " + offset))
     return F.when(shaped, F.try_to_timestamp(padded, F.lit("yyyy-MM-dd HH:mm:ss.SSS XXX")))
 
 
 def decimal_count(text: Column) -> Column:
     """A base-10 integer of 0 or more as a bigint, else null."""
-    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("bigint"))
 
 
 def signed_count(text: Column) -> Column:
     """A base-10 integer, possibly negative, as a bigint, else null."""
-    return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("bigint"))

@@ -25,9 +25,15 @@ def lexicon_merge(entries: DataFrame, order: tuple[str, ...] = ("positive", "neg
     )
 
 
+def require_list(word_lists: DataFrame, name: str) -> None:
+    """Raise unless the word-list table has lines of list ``name``."""
+    if word_lists.where(F.col("list_name") == name).isEmpty():
+        raise FileNotFoundError(f"word list not found: {name}")
+
+
 def sql_string(value: str) -> str:
-    """A Spark SQL string literal for ``value`` (backslash and quote escaped)."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A Spark SQL string literal for ``value``; escapes also keep ``${name}`` from being substituted."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
 def sql_name(name: str) -> str:
@@ -105,8 +111,9 @@ def inline_from_lines(
 
     Same rules as ``lexicon_load`` followed by ``lexicon_merge``: empty lines
     are skipped, entries are verbatim and the negative list wins.  A missing
-    positive list raises.  Returns None when the lists exceed ``limit`` lines,
-    so the caller joins the lexicon instead.
+    positive list raises; without a negative list there are no negative entries.
+    Returns None when the lists exceed ``limit`` lines, so the caller joins the
+    lexicon instead.
     """
     names = [positive] + ([negative] if negative else [])
     rows = (
@@ -115,10 +122,7 @@ def inline_from_lines(
         .limit(limit + 1)
         .collect()
     )
-    present = {r.list_name for r in rows}
-    missing = [n for n in names if n not in present]
-    if missing:
-        raise FileNotFoundError(f"word list(s) not found: {', '.join(missing)}")
+    require_list(word_lists, positive)
     if len(rows) > limit:
         return None
     neg = {r.line for r in rows if r.list_name == negative and r.line != ""}

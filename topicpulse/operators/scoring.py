@@ -90,9 +90,17 @@ def lexicon_match(token_rows: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
 
 
-def matched_words(text_col: str, lexicon: DataFrame | InlineLexicon) -> Column:
-    """The text's tokens that hit the lexicon, in order and original case, space-joined."""
+def with_matched_words(df: DataFrame, lexicon: DataFrame | InlineLexicon, key: list[str], out: str = "words") -> DataFrame:
+    """Add the ``text`` column's tokens that hit the lexicon, in order and original case, space-joined.
+
+    ``key`` must identify a row of ``df``; it is only used when the lexicon is
+    too large to embed and its entries are joined to the tokens.
+    """
     lex = inline_lexicon(lexicon)
-    if lex is None:
-        raise ValueError("lexicon too large to trace inline; use lexicon_match instead")
-    return lex.matched_tokens(text_col)
+    if lex is not None:
+        return df.withColumn(out, lex.matched_tokens("text"))
+    each = df.select(*key, F.posexplode(tokens("text")).alias("_at", "_token")).where(F.col("_token") != "")
+    hits = each.join(lexicon.select(F.col("word").alias("_word")), lowered("_token") == F.col("_word"))
+    found = hits.groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("_at", "_token"))).alias("_hits"))
+    joined = df.join(found, key, "left")
+    return joined.withColumn(out, F.coalesce(F.array_join("_hits._token", " "), F.lit(""))).drop("_hits")

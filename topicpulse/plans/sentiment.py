@@ -19,6 +19,7 @@ from topicpulse.operators.scoring import score
 from topicpulse.operators.sizing import maybe_broadcast
 from topicpulse.plans.inputs import DEFAULT_QUERY, Inputs
 from topicpulse.sources.keywords import keyword_table
+from topicpulse.workspace import run_dir
 
 # Default processing-time clock for jobs that stamp their output.
 DEFAULT_CLOCK = "2026-04-01 00:00:00.120"
@@ -193,7 +194,8 @@ def sentiment_backfill(
     """Per (poll, keyword) totals of one query's archived posts in the sink layout.
 
     Each poll counts its own fetch of a post, so a post counts once per
-    (poll_id, post_id).  Rows with a null are dropped before the write.
+    (poll_id, post_id).  Rows with a null are dropped, the rest written to a sink
+    table and read back.
     """
     src = Inputs(spark, tables_dir)
     polls = src.table("search_polls").where(F.col("query_id") == F.lit(query_id)).select("poll_id")
@@ -202,6 +204,9 @@ def sentiment_backfill(
         mine, src.keywords(query_id), src.scoring_lexicon(), post_key=("poll_id", "post_id")
     )
     per_poll = totals.topic_totals(copies, by=["poll_id"])
-    return result_rows(per_poll, clock, keys=("poll_id",)).na.drop("any")
+    sink = f"{run_dir(spark, 'sentiment_backfill')}/sink"
+    rows = result_rows(per_poll, clock, keys=("poll_id",)).na.drop("any")
+    rows.write.parquet(sink)
+    return spark.read.schema(rows.schema).parquet(sink)
 
 

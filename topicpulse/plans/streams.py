@@ -41,6 +41,10 @@ def _epoch_hour(utc_text: str) -> int:
     return int(dt.timestamp()) // 3600
 
 
+def _records(spark: SparkSession, base: str) -> DataFrame:
+    return sentiment.unique_records(stream_table(spark, f"{base}/landing", "topic_log"))
+
+
 def microbatch_sentiment(
     spark: SparkSession, tables_dir: str, chunks: int = DEFAULT_CHUNKS, clock: str | None = DEFAULT_CLOCK
 ) -> DataFrame:
@@ -53,7 +57,7 @@ def microbatch_sentiment(
     fn = sentiment.sentiment_batch_fn(f"{base}/sink", src.scoring_lexicon, clock=clock)
 
     def run_once(_: int) -> None:
-        run_available(stream_table(spark, f"{base}/landing", "topic_log"), f"{base}/checkpoint", fn)
+        run_available(_records(spark, base), f"{base}/checkpoint", fn)
 
     replay(src.table("topic_log"), _hour_key(), f"{base}/landing", run_once, chunks)
     return sentiment.read_sink(spark, f"{base}/sink")
@@ -70,7 +74,7 @@ def lexicon_refresh_stream(
     )
 
     def run_once(_: int) -> None:
-        run_available(stream_table(spark, f"{base}/landing", "topic_log"), f"{base}/checkpoint", fn)
+        run_available(_records(spark, base), f"{base}/checkpoint", fn)
 
     replay(src.table("topic_log"), _hour_key(), f"{base}/landing", run_once, chunks)
     return sentiment.read_sink(spark, f"{base}/sink")
@@ -100,7 +104,7 @@ def sentiment_stream_restart(
     state = {"stopped": False}
 
     def run_once(_: int) -> None:
-        stream = stream_table(spark, f"{base}/landing", "topic_log")
+        stream = _records(spark, base)
         if state["stopped"]:
             run_available(stream, checkpoint, normal)
             return
@@ -110,7 +114,7 @@ def sentiment_stream_restart(
             if "StopAfterWrite" not in str(err) and "stopped after writing" not in str(err):
                 raise
             state["stopped"] = True
-            run_available(stream_table(spark, f"{base}/landing", "topic_log"), checkpoint, normal)
+            run_available(_records(spark, base), checkpoint, normal)
 
     replay(src.table("topic_log"), _hour_key(), f"{base}/landing", run_once, chunks)
     return sentiment.read_sink(spark, sink)
@@ -121,36 +125,24 @@ def sink_upsert(
 ) -> DataFrame:
     """Per-batch totals merged into a sink keyed by (batch_start, topic); every batch delivered twice.
 
-    After the stream has run, each chunk's batch is delivered again, newest
-    first, through the same batch function under new delivery ids; reading
-    the sink takes each hour from its newest delivery, so the table does not
-    change.
+    After the stream has run, every batch is delivered again, newest first,
+    through the same batch function and under its own batch id, so its rows are
+    replaced and the table does not change.
     """
     src = Inputs(spark, tables_dir)
     base = run_dir(spark, "sink_upsert")
     sink = f"{base}/sink"
     fn = sentiment.sentiment_batch_fn(sink, src.scoring_lexicon, clock=clock)
-    hours: list[int] = []
 
-    def run_once(i: int) -> None:
-        run_available(stream_table(spark, f"{base}/landing", "topic_log"), f"{base}/checkpoint", fn)
-        hours.append(i)
+    def run_once(_: int) -> None:
+        run_available(_records(spark, base), f"{base}/checkpoint", fn)
 
     replay(src.table("topic_log"), _hour_key(), f"{base}/landing", run_once, chunks)
     landed = spark.read.schema(src.table("topic_log").schema).parquet(f"{base}/landing")
     written = spark.read.schema(sentiment.SINK_SCHEMA).parquet(sink)
-    bounds = written.agg(F.min("batch_hour"), F.max("batch_hour"), F.max("delivery")).first()
-    if bounds[0] is not None:
-        lo, hi = int(bounds[0]), int(bounds[1])
-        step = max(1, (hi - lo + 1) // max(1, len(hours)))
-        start = hi + 1
-        redelivery = int(bounds[2]) + 1
-        while start > lo:
-            first = max(lo, start - step)
-            batch = landed.where((_hour_key() >= F.lit(first)) & (_hour_key() < F.lit(start)))
-            fn(batch, redelivery)
-            redelivery += 1
-            start = first
+    spans = written.groupBy("delivery").agg(F.min("batch_hour").alias("first"), F.max("batch_hour").alias("last"))
+    for batch in spans.orderBy(F.desc("delivery")).collect():
+        fn(landed.where(_hour_key().between(batch["first"], batch["last"])), batch["delivery"])
     return sentiment.read_sink(spark, sink)
 
 
@@ -253,14 +245,14 @@ def incremental_ingest(
         .where((F.col("query_id") == F.lit(query_id)) & (F.col("status") == "ok"))
         .select("poll_id")
     )
-    fn = ingest.ingest_batch_fn(
-        src.keywords(query_id), rounds, f"{base}/topics", f"{base}/copies", f"{base}/cursors"
-    )
+    maxima = f"{base}/round_maxima"
+    fn = ingest.ingest_batch_fn(src.keywords(query_id), rounds, f"{base}/topics", f"{base}/copies", maxima)
 
     def run_once(_: int) -> None:
         run_available(stream_table(spark, f"{base}/landing", "posts"), f"{base}/checkpoint", fn)
 
     replay(src.posts, F.col("poll_id"), f"{base}/landing", run_once, chunks)
+    ingest.round_cursor_rows(rounds, spark.read.schema(ingest.MAXIMA_SCHEMA).parquet(maxima)).write.parquet(f"{base}/cursors")
     copies = spark.read.schema(ingest.COPIES_SCHEMA).parquet(f"{base}/copies")
     return copies.select("poll_id", "topic", "post_id")
 
@@ -280,7 +272,7 @@ def producer_poll_round(
     base = run_dir(spark, "producer_poll_round")
     poll = src.table("search_polls").where(F.col("poll_id") == F.lit(poll_id)).select("query_id")
     keywords = keyword_table(src.table("keyword_queries")).join(poll, "query_id").select("position", "topic")
-    rows = src.posts.where(F.col("poll_id") == F.lit(poll_id))
+    rows = src.posts.where((F.col("poll_id") == F.lit(poll_id)) & F.col("text").isNotNull())
     accepted, cursors = ingest.accept_rounds(rows, cursor)
     routed = route(with_lower(accepted), keywords).select("topic", "position", "post_id", "text")
     routed.write.parquet(f"{base}/copies")

@@ -17,7 +17,7 @@ from topicpulse.operators import approx, totals
 from topicpulse.operators.lexicon import inline_lexicon
 from topicpulse.operators.posts import english_posts, latest_copy_rows, latest_rows
 from topicpulse.operators.routing import LOWER, route, with_lower
-from topicpulse.operators.scoring import matched_words, score
+from topicpulse.operators.scoring import score, with_matched_words
 from topicpulse.operators.scoring import tokenize as split_tokens
 from topicpulse.operators.sizing import maybe_broadcast
 from topicpulse.plans.inputs import DEFAULT_QUERY, Inputs
@@ -109,10 +109,8 @@ def lexicon_coverage_by_lang(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _trace(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    scored = score(posts, lexicon, key=["post_id"])
-    return scored.select(
-        "post_id", "text", matched_words("text", lexicon).alias("words"), "pos", "neg"
-    )
+    scored = with_matched_words(score(posts, lexicon, key=["post_id"]), lexicon, key=["post_id"])
+    return scored.select("post_id", "text", "words", "pos", "neg")
 
 
 def score_trace(spark: SparkSession, tables_dir: str) -> DataFrame:

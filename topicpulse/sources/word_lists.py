@@ -10,6 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from topicpulse.operators.lexicon import require_list
 
 POSITIVE = "positive"
 NEGATIVE = "negative"
@@ -24,20 +27,11 @@ def lexicon_load(
     """Entries of the word-list table: ``list_name, word, polarity``, repeats kept.
 
     ``word_lists`` holds the lines of the files (``list_name, line_no, line``).
-    A missing positive list raises; the negative list may be left out by
-    passing ``negative=None``, which gives no -1 entries.
+    A missing positive list raises.  The negative list may have no lines, or be
+    left out by passing ``negative=None``; both give no -1 entries.
     """
     names = [positive] + ([negative] if negative else [])
-    present = {
-        r.list_name
-        for r in word_lists.where(F.col("list_name").isin(names))
-        .select("list_name")
-        .distinct()
-        .collect()
-    }
-    missing = [n for n in names if n not in present]
-    if missing:
-        raise FileNotFoundError(f"word list(s) not found: {', '.join(missing)}")
+    require_list(word_lists, positive)
     polarity = F.when(F.col("list_name") == positive, F.lit(1)).otherwise(F.lit(-1))
     return word_lists.where(
         F.col("list_name").isin(names) & (F.col("line") != "")
@@ -50,7 +44,8 @@ def read_word_list_files(
     """Read word-list text files into ``list_name, line_no, line`` rows.
 
     Lines are split on ``\\n`` only, so a trailing ``\\r`` stays in the entry.
-    A missing path raises.
+    A missing path raises.  Lines are numbered in file order, one list in one
+    task: word lists are files that people edit.
     """
     frames = []
     for name, path in ((POSITIVE, positive_path), (NEGATIVE, negative_path)):
@@ -60,11 +55,12 @@ def read_word_list_files(
         frames.append(
             lines.select(
                 F.lit(name).alias("list_name"),
-                (F.monotonically_increasing_id()).alias("_order"),
+                F.monotonically_increasing_id().alias("_order"),
                 F.col("value").alias("line"),
             )
         )
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
-    return out.select("list_name", F.col("_order").cast("int").alias("line_no"), "line")
+    number = F.row_number().over(Window.partitionBy("list_name").orderBy("_order"))
+    return out.select("list_name", number.alias("line_no"), "line")

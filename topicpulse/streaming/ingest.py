@@ -4,9 +4,10 @@ A round is one search poll.  It accepts the poll's English posts with text
 whose id is above the cursor left by earlier rounds, routes them to the
 query's keywords and publishes one record per routed copy.  The cursor after
 a round is the greater of the previous cursor and the round's largest
-English post id, so it never falls.  Rounds are taken in poll_id order; the
-rounds of one micro-batch get their cursors from a running maximum over the
-batch's rounds, carried from the cursor table written by earlier batches.
+English post id, so it never falls.  Rounds are taken in poll_id order.  Each
+micro-batch stores the largest id of the rounds it saw, and a round is only ever
+filtered by the rounds before it, so a poll whose rows arrive in several batches
+is accepted whole.
 """
 
 from __future__ import annotations
@@ -21,21 +22,18 @@ from topicpulse.operators.sizing import maybe_broadcast
 from topicpulse.sinks.tables import overwrite_partitions, read_if_exists
 from topicpulse.sinks.topics import records
 
-CURSOR_SCHEMA = "poll_id long, cursor long, batch_id long"
+MAXIMA_SCHEMA = "poll_id long, round_max long, batch_id long"
 COPIES_SCHEMA = "poll_id long, topic string, post_id long, batch_id long"
 
 
-def round_cursors(rows: DataFrame, start_cursor: int, lang: str = "en") -> DataFrame:
-    """One row per round in ``rows``: ``poll_id, cursor_before, round_max``.
+def round_maxima(rows: DataFrame, lang: str = "en") -> DataFrame:
+    """The largest ``lang`` post id of each round in ``rows``, null without one: ``poll_id, round_max``."""
+    return rows.groupBy("poll_id").agg(F.max(F.when(F.col("lang") == F.lit(lang), F.col("post_id"))).alias("round_max"))
 
-    ``cursor_before`` is the cursor left by earlier rounds (``start_cursor``
-    before the first); ``round_max`` is the round's largest ``lang`` post id.
-    """
-    lang_rows = rows.where(F.col("lang") == F.lit(lang))
-    rounds = rows.select("poll_id").distinct()
-    maxima = lang_rows.groupBy("poll_id").agg(F.max("post_id").alias("round_max"))
-    per_round = rounds.join(maxima, "poll_id", "left").withColumn("_g", F.lit(0))
-    carried = running_max_before(per_round, ["_g"], "poll_id", "round_max", "_before")
+
+def carried_cursors(maxima: DataFrame, start_cursor: int) -> DataFrame:
+    """Add ``cursor_before`` to one row per round with ``poll_id, round_max``."""
+    carried = running_max_before(maxima.withColumn("_g", F.lit(0)), ["_g"], "poll_id", "round_max", "_before")
     return carried.select(
         "poll_id",
         F.greatest(F.coalesce("_before", F.lit(start_cursor)), F.lit(start_cursor)).alias("cursor_before"),
@@ -43,6 +41,21 @@ def round_cursors(rows: DataFrame, start_cursor: int, lang: str = "en") -> DataF
     )
 
 
+def round_cursor_rows(rounds: DataFrame, maxima: DataFrame) -> DataFrame:
+    """The cursor left after each of ``rounds``, those without posts included: ``poll_id, cursor``."""
+    largest = maxima.groupBy("poll_id").agg(F.max("round_max").alias("round_max"))
+    return cursors_after(carried_cursors(rounds.select("poll_id").distinct().join(largest, "poll_id", "left"), 0))
+
+
+def round_cursors(rows: DataFrame, start_cursor: int, lang: str = "en") -> DataFrame:
+    """One row per round in ``rows``: ``poll_id, cursor_before, round_max``.
+
+    ``cursor_before`` is the cursor left by earlier rounds (``start_cursor``
+    before the first); ``round_max`` is the round's largest ``lang`` post id.
+    """
+    return carried_cursors(round_maxima(rows, lang), start_cursor)
+
+
 def accepted_posts(rows: DataFrame, cursors: DataFrame, lang: str = "en") -> DataFrame:
     """Rows of ``lang`` with text above their round's starting cursor, one per (poll_id, post_id)."""
     return (
@@ -74,13 +87,21 @@ def accept_rounds(rows: DataFrame, start_cursor: int, lang: str = "en") -> tuple
     return accepted_posts(rows, cursors, lang), cursors_after(cursors)
 
 
-def stored_cursor(spark: SparkSession, cursor_table: str, before_batch: int) -> int:
-    """The greatest cursor written by batches before ``before_batch`` (0 if none)."""
-    table = read_if_exists(spark, cursor_table, CURSOR_SCHEMA)
-    if table is None:
-        return 0
-    row = table.where(F.col("batch_id") < F.lit(before_batch)).agg(F.max("cursor")).first()
-    return int(row[0]) if row and row[0] is not None else 0
+def batch_cursors(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """``round_cursors`` of a batch whose rounds follow, or continue, those in ``stored``.
+
+    ``stored`` holds ``poll_id, round_max`` of earlier batches.  All before the
+    batch's first round count as one number, so only rounds that overlap the
+    batch are read with it.
+    """
+    mine = round_maxima(rows)
+    first = rows.agg(F.min("poll_id")).first()[0]
+    if stored is None or first is None:
+        return carried_cursors(mine, 0)
+    before = stored.where(F.col("poll_id") < F.lit(first)).agg(F.max("round_max")).first()[0] or 0
+    since = stored.where(F.col("poll_id") >= F.lit(first)).select("poll_id", "round_max")
+    largest = mine.union(since).groupBy("poll_id").agg(F.max("round_max").alias("round_max"))
+    return carried_cursors(largest, before).join(mine.select("poll_id"), "poll_id", "left_semi")
 
 
 def ingest_batch_fn(
@@ -88,14 +109,14 @@ def ingest_batch_fn(
     rounds: DataFrame,
     topics_dir: str,
     copies_table: str,
-    cursor_table: str,
+    maxima_table: str,
 ):
     """``foreachBatch`` function of the incremental ingest stream.
 
     ``rounds`` lists the poll_ids that are rounds of the query (its ``ok``
     polls).  Every write overwrites the batch's own partition, so a re-run
-    batch replaces its output; the starting cursor only reads earlier
-    batches' rows, so a re-run batch does not filter out its own posts.
+    batch replaces its output; cursors only read earlier batches' rows and the
+    batch's own, so a re-run batch does not filter out its own posts.
     """
 
     rounds = maybe_broadcast(rounds)
@@ -103,9 +124,10 @@ def ingest_batch_fn(
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         mine = batch.join(rounds, "poll_id", "left_semi")
-        start = stored_cursor(spark, cursor_table, batch_id)
-        # One small row per round, read by the accept filter and the cursor table.
-        cursors = round_cursors(mine, start).persist()
+        stored = read_if_exists(spark, maxima_table, MAXIMA_SCHEMA)
+        earlier = None if stored is None else stored.where(F.col("batch_id") < F.lit(batch_id))
+        # One small row per round, read by the accept filter and the table of maxima.
+        cursors = batch_cursors(mine, earlier).persist()
         try:
             accepted = accepted_posts(mine, cursors)
             # Accepted rows are one per (poll_id, post_id) and keyword positions are
@@ -126,7 +148,9 @@ def ingest_batch_fn(
             finally:
                 copies.unpersist()
             overwrite_partitions(
-                cursors_after(cursors).withColumn("batch_id", F.lit(batch_id).cast("long")), cursor_table, ["batch_id"]
+                cursors.select("poll_id", "round_max").withColumn("batch_id", F.lit(batch_id).cast("long")),
+                maxima_table,
+                ["batch_id"],
             )
         finally:
             cursors.unpersist()

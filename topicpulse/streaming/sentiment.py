@@ -2,26 +2,25 @@
 
 Each micro-batch's totals start from zero: ``foreachBatch`` scores the
 batch's distinct records and sums them per (batch hour, topic) inside the
-batch.  A batch holds whole UTC hours of record time.
-
-The sink has one row per (hour, topic), so it stays small however large the
-input grows.  Each delivery of a batch writes one partition named by its
-delivery id with a dynamic partition overwrite: a retried batch rewrites its
-own partition, and a batch delivered again under a new id lands beside the
-old one.  Reading the sink keeps, for every hour, the rows of the newest
-delivery that covered it, so a re-delivered batch replaces its hours whole
-and the sink holds every batch exactly once.  Writing one partition per
-delivery, not one per hour, keeps the file count per batch at one.
+batch.  Archived repeats that arrive in different batches are dropped by the stream's
+own state before they get here (see :func:`unique_records`).
+
+The sink has a row per (hour, topic) for each batch that held messages of the
+hour, so it stays small however large the input grows.  Each batch writes one
+partition named by its batch id with a dynamic partition overwrite, so a
+retried or re-delivered batch replaces exactly its own rows.  Reading the sink
+adds up the batches: an hour that arrives in several batches, early or late,
+keeps the messages of all of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicpulse.functions.text import decode_utf8, format_stamp, lowered
+from topicpulse.functions.text import decode_utf8, format_stamp, lowered, tokens
 from topicpulse.functions.time import MICROS_PER_HOUR, utc_hour
 from topicpulse.operators.lexicon import InlineLexicon, inline_lexicon
 from topicpulse.operators.logs import RECORD_KEY
@@ -40,6 +39,11 @@ class StopAfterWrite(RuntimeError):
     """Raised by a batch after its sink write, before the batch is committed."""
 
 
+def unique_records(stream: DataFrame) -> DataFrame:
+    """Each record of the topic log once, whichever batches its repeats arrive in."""
+    return stream.where(F.col("value").isNotNull()).dropDuplicates(RECORD_KEY)
+
+
 def batch_messages(batch: DataFrame) -> DataFrame:
     """Records of a batch with a value, decoded: ``topic, partition, offset, text, batch_start``."""
     return batch.where(F.col("value").isNotNull()).select(
@@ -84,18 +88,11 @@ def sink_rows(totals: DataFrame, clock: str | None = None) -> DataFrame:
 
 
 def read_sink(spark: SparkSession, sink: str) -> DataFrame:
-    """The sink read back, typed: ``batch_start, topic, pos, neg``.
-
-    Each hour's rows come from the newest delivery that wrote the hour.
-    """
+    """The sink read back, typed and added up over batches: ``batch_start, topic, pos, neg``."""
     rows = spark.read.schema(SINK_SCHEMA).parquet(sink)
-    newest = F.max("delivery").over(Window.partitionBy("batch_hour"))
-    rows = rows.withColumn("_newest", newest).where(F.col("delivery") == F.col("_newest"))
-    return rows.select(
-        "batch_start",
-        "topic",
-        F.col("sentimentPos").cast("long").alias("pos"),
-        F.col("sentimentNeg").cast("long").alias("neg"),
+    return rows.groupBy("batch_start", "topic").agg(
+        F.sum(F.col("sentimentPos").cast("long")).alias("pos"),
+        F.sum(F.col("sentimentNeg").cast("long")).alias("neg"),
     )
 
 
@@ -111,8 +108,8 @@ def sentiment_batch_fn(
     With ``reload_each_batch`` the lexicon is read again at the start of every
     batch, so a changed word list applies from the next batch without a
     restart; otherwise it is read once, when the function is built.
-    ``stop_after_hour`` (hours since the epoch) makes the batch holding that
-    hour raise :class:`StopAfterWrite` after its write, leaving it uncommitted.
+    ``stop_after_hour`` (hours since the epoch) makes the first batch that reaches
+    that hour raise :class:`StopAfterWrite` after its write, leaving it uncommitted.
     """
     fixed = None if reload_each_batch else _resolve(lexicon())
 
@@ -123,7 +120,7 @@ def sentiment_batch_fn(
         try:
             overwrite_partitions(rows, sink, ["delivery"])
             if stop_after_hour is not None:
-                hit = rows.where(F.col("batch_hour") == F.lit(stop_after_hour)).limit(1).count()
+                hit = rows.where(F.col("batch_hour") >= F.lit(stop_after_hour)).limit(1).count()
                 if hit:
                     raise StopAfterWrite(f"stopped after writing batch {batch_id}")
         finally:
@@ -163,7 +160,7 @@ def running_totals(
         records = records.withWatermark("timestamp", late_after).dropDuplicates([*RECORD_KEY, "timestamp"])
     msgs = records.select("topic", decode_utf8("value").alias("text"))
     if not isinstance(lexicon, InlineLexicon):
-        raise ValueError("running totals need a lexicon small enough to embed")
+        return _running_totals_by_join(msgs, lexicon)
     pos, neg = score_columns("_lt", lexicon)
     scored = msgs.withColumn("_lt", lowered("text")).select("topic", pos.alias("pos"), neg.alias("neg"))
     return scored.groupBy("topic").agg(
@@ -173,6 +170,17 @@ def running_totals(
     )
 
 
+def _running_totals_by_join(msgs: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The same totals with the lexicon joined to the tokens; a null token stands for the message."""
+    words = F.concat(F.array(F.lit(None).cast("string")), tokens(lowered("text")))
+    each = msgs.select("topic", F.explode(words).alias("word")).where("word is null or word <> ''")
+    return each.join(lexicon, "word", "left").groupBy("topic").agg(
+        F.count_if(F.col("word").isNull()).alias("messages"),
+        F.count_if(F.col("polarity") > 0).alias("pos"),
+        F.count_if(F.col("polarity") < 0).alias("neg"),
+    )
+
+
 def latest_totals(updates: DataFrame) -> DataFrame:
     """The last emitted row per topic from a table of per-batch updates."""
     best = updates.groupBy("topic").agg(

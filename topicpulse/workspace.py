@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -34,6 +34,19 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+def dealt_once(df: DataFrame) -> DataFrame:
+    """``df`` with its rows dealt to partitions once, however many steps read it.
+
+    Range partitioning samples its input, so two evaluations of one plan can put
+    a row in different partitions.  Steps that join on the partition number need
+    both sides to read the same division.
+    """
+    folder = shared_dir(df.sparkSession)
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        df.sparkSession.sparkContext.setCheckpointDir(folder)
+    return df.checkpoint()
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one run of job ``name``."""
     base = shared_dir(spark)
