@@ -180,3 +180,16 @@ def test_share_of_voice_sums_to_one_per_day(spark):
     )
     rows = {(r.day.day, r.topic): (r.copies, r.share) for r in share_of_voice(copies).collect()}
     assert rows == {(1, "cat"): (2, 2 / 3), (1, "dog"): (1, 1 / 3), (2, "dog"): (1, 1.0)}
+
+
+def test_restating_the_sink_twice_changes_nothing(spark, tables_root):
+    from pyspark.sql import functions as F
+
+    from topicpulse.plans.audits import restated
+    from topicpulse.plans.inputs import Inputs
+
+    src = Inputs(spark, f"{tables_root}/sf0.001")
+    since = F.lit("2026-03-20 00:00:00+00:00").cast("timestamp")
+    once = restated(src.table("sentiment_log"), src.table("topic_log"), src.scoring_lexicon(), since)
+    twice = restated(once, src.table("topic_log"), src.scoring_lexicon(), since)
+    assert once.exceptAll(twice).isEmpty() and twice.exceptAll(once).isEmpty()

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicpulse.operators.sizing import maybe_broadcast
-from topicpulse.workspace import dealt_once
+from topicpulse.workspace import saved
 
 DEFAULT_BUCKETS = 64
 
@@ -61,7 +61,7 @@ def nearest_rank_quantiles(
     """
     counts = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
     n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = dealt_once(counts.repartitionByRange(n_parts, *group, value).withColumn("_pid", F.spark_partition_id()))
+    ranged = saved(counts.repartitionByRange(n_parts, *group, value).withColumn("_pid", F.spark_partition_id()))
     local = ranged.withColumn(
         "_cum",
         F.sum("_c").over(
@@ -93,7 +93,7 @@ def nearest_rank_quantiles(
 
 def _ranged(df: DataFrame, group: list[str], order: list[str], partitions: int | None) -> DataFrame:
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return dealt_once(df.repartitionByRange(n, *group, *order).withColumn("_pid", F.spark_partition_id()))
+    return saved(df.repartitionByRange(n, *group, *order).withColumn("_pid", F.spark_partition_id()))
 
 
 def next_in_order(

@@ -6,9 +6,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicpulse.plans import basic, logs, polls, publishing, sentiment, sink_log, streams, text
+from topicpulse.plans import audits, basic, logs, polls, publishing, sentiment, sink_log, streams, text
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
+        "topic_consumer_lag": audits.topic_consumer_lag,
+        "account_repetition": audits.account_repetition,
+        "sink_reconcile": audits.sink_reconcile,
+        "sink_restate": audits.sink_restate,
         "post_scan": basic.post_scan,
         "lexicon_load": basic.lexicon_load,
         "lexicon_merge": basic.lexicon_merge,

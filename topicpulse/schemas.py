@@ -77,6 +77,16 @@ SENTIMENT_LOG = StructType(
     ]
 )
 
+CONSUMER_COMMITS = StructType(
+    [
+        StructField("consumer", StringType()),
+        StructField("topic", StringType()),
+        StructField("partition", LongType()),
+        StructField("next_offset", LongType()),
+        StructField("committed_at", TimestampType()),
+    ]
+)
+
 TABLES = {
     "posts": POSTS,
     "topic_log": TOPIC_LOG,
@@ -84,4 +94,5 @@ TABLES = {
     "keyword_queries": KEYWORD_QUERIES,
     "word_lists": WORD_LISTS,
     "sentiment_log": SENTIMENT_LOG,
+    "consumer_commits": CONSUMER_COMMITS,
 }

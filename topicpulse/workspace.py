@@ -34,12 +34,13 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
-def dealt_once(df: DataFrame) -> DataFrame:
-    """``df`` with its rows dealt to partitions once, however many steps read it.
+def saved(df: DataFrame) -> DataFrame:
+    """``df``, computed once and written to the shared folder.
 
-    Range partitioning samples its input, so two evaluations of one plan can put
-    a row in different partitions.  Steps that join on the partition number need
-    both sides to read the same division.
+    Later steps read the files, so a lost executor costs no more than its own
+    tasks, and values that depend on how rows were dealt out stay the same: range
+    partitioning samples its input, so evaluating a plan twice can put a row in
+    different partitions.
     """
     folder = shared_dir(df.sparkSession)
     if not df.sparkSession.sparkContext.getCheckpointDir():
