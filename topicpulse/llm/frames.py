@@ -1,4 +1,4 @@
-"""Reading tables, cutting lineage and running functions over whole texts."""
+"""Reading tables, joining by counted size and running functions over whole texts."""
 
 from __future__ import annotations
 
@@ -10,31 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
-from topicpulse.workspace import shared_dir
-
 ROWS_AT_ONCE = 256
-BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS = 500_000
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """``df``, computed once and written to the folder that all executors share.
-
-    Later steps read the files, so a lost executor costs no more than its own
-    tasks, and values that depend on how rows were dealt out stay the same.
-    """
-    context = df.sparkSession.sparkContext
-    folder = shared_dir(df.sparkSession)
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return df.checkpoint()
-
-
 def join_sized(rows: DataFrame, few: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
-    """Join a saved table of narrow rows, which is broadcast only if its counted rows allow it."""
+    """Join a table of narrow rows that is computed already. It is broadcast only if its counted rows allow it."""
     return rows.join(F.broadcast(few) if few.count() <= BROADCAST_ROWS else few, on, how)
 
 

@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicpulse.llm.frames import BROADCAST_ROWS, join_sized, read, saved
+from topicpulse.llm.frames import BROADCAST_ROWS, join_sized, read
+from topicpulse.workspace import saved
 
 PASSAGE_WORDS = 50
 CHUNK_WORDS = 20

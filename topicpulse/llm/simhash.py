@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from topicpulse.llm.frames import join_sized, map_texts, read, saved
+from topicpulse.llm.frames import join_sized, map_texts, read
 from topicpulse.llm.links import compare_within, components, spanning
+from topicpulse.workspace import saved
 
 SHINGLE_WORDS = 3
 MOST_BITS = 3
