@@ -11,6 +11,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
 ROWS_AT_ONCE = 256
+BATCH_ROWS = 2000
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 BROADCAST_ROWS = 500_000
 
 
@@ -37,7 +39,13 @@ def map_texts(
     the input can clash with one of the results. ``function`` gets some texts at
     a time, each whole or ``None``, and gives one tuple in the order of
     ``found`` for each. With ``beside``, a second list has its values.
+
+    Texts can be long, so from here on the session sends at most BATCH_ROWS rows
+    at a time to the workers; a lower setting stays.
     """
+    conf = docs.sparkSession.conf
+    if not 0 < int(conf.get(BATCH_SETTING)) <= BATCH_ROWS:
+        conf.set(BATCH_SETTING, BATCH_ROWS)
     keep = docs.columns if keep is None else keep
     kind = to_arrow_type(found)
     with_values = beside is not None  # a column can't be sent to the tasks
