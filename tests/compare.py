@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("posts", "topic_log", "search_polls", "keyword_queries", "word_lists", "sentiment_log", "consumer_commits")
+TABLES = ("posts", "topic_log", "search_polls", "keyword_queries", "word_lists", "sentiment_log", "consumer_commits", "post_links")
 
 
 def duck_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -87,6 +87,14 @@ CONSUMER_COMMITS = StructType(
     ]
 )
 
+POST_LINKS = StructType(
+    [
+        StructField("post_id", LongType()),
+        StructField("kind", StringType()),
+        StructField("target_id", LongType()),
+    ]
+)
+
 TABLES = {
     "posts": POSTS,
     "topic_log": TOPIC_LOG,
@@ -95,4 +103,5 @@ TABLES = {
     "word_lists": WORD_LISTS,
     "sentiment_log": SENTIMENT_LOG,
     "consumer_commits": CONSUMER_COMMITS,
+    "post_links": POST_LINKS,
 }
