@@ -105,3 +105,9 @@ def test_flagship_plan_shape(spark, tables_root):
     assert "EqualTo(lang,en)" in text_plan and "IsNotNull(text)" in text_plan
     assert "ReadSchema: struct<post_id:bigint,poll_id:bigint,lang:string,text:string,fetched_at:timestamp>" in text_plan
     assert "Generate" not in text_plan.split("BroadcastExchange")[0] or "explode" not in text_plan.lower()
+
+
+def test_token_jobs_scan_posts_once(spark, tables_root):
+    for job in (text.lexicon_match, text.top_words_per_topic, text.word_hit_counts, text.approx_top_words):
+        plan = job(spark, _sf(tables_root, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("fetched_at") and plan.count("Relation [post_id") == 1, job.__name__

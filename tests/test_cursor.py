@@ -6,9 +6,11 @@ import datetime as dt
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.tables import write_tables
 from topicpulse.plans import basic, streams
+from topicpulse.plans.inputs import Inputs
 from topicpulse.streaming.ingest import accept_rounds, ingest_batch_fn, round_cursor_rows
 
 T = dt.datetime(2026, 3, 1)
@@ -42,8 +44,13 @@ def test_example_rounds(spark, scratch):
 def test_incremental_ingest_with_restarts(spark, scratch):
     rounds = [[1, 2, 3], [3, 7], [], [4, 8]]
     folder = write_tables(spark, scratch, posts=_posts(rounds), query="x", polls=_polls(4))
-    got = sorted((r.poll_id, r.post_id) for r in streams.incremental_ingest(spark, folder, chunks=3).collect())
-    assert got == [(1, 1), (1, 2), (1, 3), (2, 7), (4, 8)]
+    ordered = write_tables(spark, f"{scratch}/ordered", posts=_posts(rounds[:1]), query="x", polls=_polls(4))
+    for poll in (2, 4):  # one file a poll, landed one after another
+        later = Inputs(spark, folder).posts.where(F.col("poll_id") == poll).coalesce(1)
+        later.write.mode("append").parquet(f"{ordered}/posts.parquet")
+    for tables, files in ((folder, None), (ordered, 1)):
+        got = sorted((r.poll_id, r.post_id) for r in streams.incremental_ingest(spark, tables, files_per_batch=files).collect())
+        assert got == [(1, 1), (1, 2), (1, 3), (2, 7), (4, 8)]
 
 
 def test_max_id_cursor_never_falls(spark, scratch):

@@ -1,12 +1,15 @@
-"""Approximate aggregates: mergeable sketches and sampling estimators."""
+"""Approximate aggregates from mergeable sketches."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HLL_LG_K = 14
 QUANTILE_ACCURACY = 10_000
+TRACKED_ITEMS = 10_000
 
 
 def approx_distinct(df: DataFrame, group: list[str], col: str, out: str) -> DataFrame:
@@ -41,29 +44,17 @@ def approx_quantiles(
     return out.select(*group, *picks)
 
 
-def sample_rate(total: int, target: int) -> float:
-    """Bernoulli rate that keeps about ``target`` of ``total`` items (1.0 when fewer)."""
-    return 1.0 if total <= target else target / float(total)
-
+def heavy_hitters(items: DataFrame, col: str, support: float, out: str) -> DataFrame:
+    """The items that make up at least about ``support`` of all rows, with estimated counts.
 
-def heavy_hitters(
-    items: DataFrame,
-    col: str,
-    support: float,
-    seed: int = 17,
-    target_sample: int = 4_000_000,
-) -> DataFrame:
-    """Estimate the items holding at least ``support`` of all rows, with estimated counts.
-
-    Items are sampled at a rate that keeps about ``target_sample`` rows, so the
-    estimate of any count has a standard error below ``N / sqrt(target_sample)``
-    (about 0.05% of ``N`` by default).  Counts are scaled back by the rate, and
-    items whose estimate reaches ``support * N`` are reported.
+    A frequent-items sketch follows up to TRACKED_ITEMS items a task and merges
+    across tasks, so memory does not depend on the number of distinct items. Its
+    counts are off by less than 0.05% of all rows.
     """
-    total = items.count()
-    if total == 0:
-        return items.sparkSession.createDataFrame([], f"{col} string, approx_hits double")
-    rate = sample_rate(total, target_sample)
-    sampled = items if rate >= 1.0 else items.where(F.rand(seed) < F.lit(rate))
-    est = sampled.groupBy(col).agg((F.count(F.lit(1)) / F.lit(rate)).alias("approx_hits"))
-    return est.where(F.col("approx_hits") >= F.lit(support * total))
+    most = math.ceil(2 / support)  # no more items can reach half the support
+    sketch = F.call_function("approx_top_k", F.col(col), F.lit(most), F.lit(TRACKED_ITEMS))
+    top = items.where(F.col(col).isNotNull()).agg(sketch.alias("_top"), F.count(F.lit(1)).alias("_n"))
+    each = top.select("_n", F.inline("_top"))
+    return each.where(F.col("count") >= F.col("_n") * F.lit(support)).select(
+        F.col("item").alias(col), F.col("count").cast("double").alias(out)
+    )

@@ -83,6 +83,11 @@ class InlineLexicon:
     def is_entry(self, col: str) -> Column:
         return F.expr(self.member(sql_name(col)))
 
+    def hits(self, text_col: str) -> Column:
+        """Hitting tokens of ``text_col`` in order, as an array of ``tpos, token, word``."""
+        each = f"transform(split({sql_name(text_col)}, ' ', -1), (t, i) -> struct(i AS tpos, t AS token, lower(t) AS word))"
+        return F.expr(f"filter({each}, h -> {self.member('h.word')})")
+
     def matched_tokens(self, text_col: str) -> Column:
         """Tokens of ``text_col`` whose lower-case form is an entry, in order, space-joined."""
         tokens = f"split({sql_name(text_col)}, ' ', -1)"

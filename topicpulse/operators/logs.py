@@ -122,3 +122,13 @@ def assignment_coverage(log: DataFrame, starts: dict[str, dict[int, int]]) -> Da
         F.max("offset").alias("last_offset"),
         F.count_if("_read").alias("read"),
     ).withColumn("skipped", F.col("records") - F.col("read"))
+
+
+def latest_commits(commits: DataFrame, consumer: str) -> DataFrame:
+    """Where ``consumer`` is in each partition: ``topic, partition, next_offset, committed_at``.
+
+    Its latest commit holds, even if an older one is higher.
+    """
+    newest = F.max_by(F.struct("next_offset", "committed_at"), "committed_at").alias("_c")
+    mine = commits.where(F.col("consumer") == F.lit(consumer))
+    return mine.groupBy("topic", F.col("partition").cast("int").alias("partition")).agg(newest).select("topic", "partition", "_c.*")

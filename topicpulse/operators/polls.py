@@ -79,7 +79,7 @@ def straggler_posts(polls: DataFrame, posts: DataFrame, query_id: int, lang: str
     """New posts a max-id cursor would drop: id at or below the cursor, never returned before."""
     cursors = round_cursors(polls, posts, query_id, lang)
     in_rounds = posts.select("post_id", "poll_id", "lang", "created_at").join(
-        maybe_broadcast(cursors.select("poll_id", "cursor")), "poll_id"
+        cursors.select("poll_id", "cursor"), "poll_id"
     )
     first_round = in_rounds.groupBy("post_id").agg(F.min("poll_id").alias("_first"))
     candidates = in_rounds.where(F.col("lang") == F.lit(lang)).join(first_round, "post_id")

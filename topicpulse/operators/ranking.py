@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicpulse.operators.sizing import maybe_broadcast
 from topicpulse.workspace import saved
 
 DEFAULT_BUCKETS = 64
@@ -82,7 +81,7 @@ def nearest_rank_quantiles(
             F.lit(0),
         ),
     ).withColumn("_n", F.sum("_slice").over(Window.partitionBy(*group)))
-    joined = local.join(maybe_broadcast(offsets.drop("_slice")), ["_pid", *group])
+    joined = local.join(offsets.drop("_slice"), ["_pid", *group])
     at_or_below = F.col("_offset") + F.col("_cum")
     aggs = [
         F.min(F.when(at_or_below * F.lit(100) >= F.col("_n") * F.lit(p), F.col(value))).alias(f"p{p}")
@@ -111,7 +110,7 @@ def next_in_order(
     following = firsts.withColumn(
         "_following", F.lead("_first").over(Window.partitionBy(*group).orderBy("_pid"))
     ).drop("_first")
-    joined = within.join(maybe_broadcast(following), ["_pid", *group])
+    joined = within.join(following, ["_pid", *group])
     return joined.withColumn(out, F.coalesce(F.col(out), F.col("_following"))).drop("_pid", "_following")
 
 
@@ -138,6 +137,6 @@ def running_max_before(
             Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
         ),
     ).drop("_slice")
-    joined = local.join(maybe_broadcast(carried), ["_pid", *group])
+    joined = local.join(carried, ["_pid", *group])
     best = F.greatest(F.col("_local"), F.col("_carry"))
     return joined.withColumn(out, best).drop("_pid", "_local", "_carry")

@@ -77,13 +77,8 @@ def route(
 
 def keyword_search(posts: DataFrame, keywords: DataFrame) -> DataFrame:
     """Distinct post_ids whose lower-cased text contains any keyword; any language."""
-    kw = F.broadcast(keywords.select(F.col("topic").alias("_kw")).distinct())
     hits = with_lower(posts.select("post_id", "text").where(F.col("text").isNotNull()))
-    return (
-        hits.join(kw, F.col(LOWER).contains(F.col("_kw")), "left_semi")
-        .select("post_id")
-        .distinct()
-    )
+    return route(hits, keywords.select("position", "topic")).select("post_id").distinct()
 
 
 def keyword_pairs(routed: DataFrame) -> DataFrame:

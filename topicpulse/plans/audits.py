@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from topicpulse.functions.text import format_stamp
 from topicpulse.operators import sink_log
-from topicpulse.operators.logs import RECORD_KEY
+from topicpulse.operators.logs import RECORD_KEY, latest_commits
 from topicpulse.operators.posts import english_posts, latest_rows
 from topicpulse.plans.inputs import Inputs
 from topicpulse.streaming.sentiment import batch_totals
@@ -25,10 +25,7 @@ def topic_consumer_lag(spark: SparkSession, tables_dir: str, consumer: str = DEF
     be fewer because offsets have gaps.  Without a commit everything is unread.
     """
     src = Inputs(spark, tables_dir)
-    commits = src.table("consumer_commits").where(F.col("consumer") == F.lit(consumer))
-    latest = commits.groupBy("topic", F.col("partition").cast("int").alias("partition")).agg(
-        F.max_by(F.struct("next_offset", "committed_at"), "committed_at").alias("_c")
-    ).select("topic", "partition", "_c.*")
+    latest = latest_commits(src.table("consumer_commits"), consumer)
     offsets = src.table("topic_log").select(*RECORD_KEY).distinct()
     counted = offsets.join(latest, ["topic", "partition"], "left").groupBy("topic", "partition").agg(
         F.max("offset").alias("newest_offset"),

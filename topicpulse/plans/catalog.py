@@ -1,85 +1,26 @@
-"""Catalog of the jobs by name, for the command line and the tests."""
+"""Catalog of the jobs by name, for the command line and the tests.
+
+A job is a public function of a plan module that takes ``(spark, tables_dir)`` first.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from inspect import isfunction, signature
+from types import ModuleType
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from topicpulse.plans import audits, basic, logs, polls, publishing, sentiment, sink_log, streams, text
+from topicpulse.plans import audits, basic, live, logs, polls, publishing, sentiment, sink_log, streams, text, threads
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-        "topic_consumer_lag": audits.topic_consumer_lag,
-        "account_repetition": audits.account_repetition,
-        "sink_reconcile": audits.sink_reconcile,
-        "sink_restate": audits.sink_restate,
-        "post_scan": basic.post_scan,
-        "lexicon_load": basic.lexicon_load,
-        "lexicon_merge": basic.lexicon_merge,
-        "lexicon_lint": basic.lexicon_lint,
-        "keyword_table": basic.keyword_table,
-        "keyword_lint": basic.keyword_lint,
-        "keyword_search": basic.keyword_search,
-        "lang_filter": basic.lang_filter,
-        "since_id_filter": basic.since_id_filter,
-        "max_id_cursor": basic.max_id_cursor,
-        "post_dedupe": basic.post_dedupe,
-        "daily_volume_by_lang": basic.daily_volume_by_lang,
-        "topic_sentiment": sentiment.topic_sentiment,
-        "result_format": sentiment.result_format,
-        "drop_null_rows": sentiment.drop_null_rows,
-        "author_sentiment": sentiment.author_sentiment,
-        "hourly_topic_sentiment": sentiment.hourly_topic_sentiment,
-        "daily_topic_sentiment": sentiment.daily_topic_sentiment,
-        "keyword_share_of_voice": sentiment.keyword_share_of_voice,
-        "zero_score_share": sentiment.zero_score_share,
-        "top_authors_per_topic": sentiment.top_authors_per_topic,
-        "keyword_route": sentiment.keyword_route,
-        "keyword_cooccurrence": sentiment.keyword_cooccurrence,
-        "all_queries_sentiment": sentiment.all_queries_sentiment,
-        "sentiment_backfill": sentiment.sentiment_backfill,
-        "tokenize": text.tokenize,
-        "lexicon_match": text.lexicon_match,
-        "post_sentiment": text.post_sentiment,
-        "score_trace": text.score_trace,
-        "sampled_score_trace": text.sampled_score_trace,
-        "word_hit_counts": text.word_hit_counts,
-        "unmatched_lexicon_entries": text.unmatched_lexicon_entries,
-        "lexicon_coverage_by_lang": text.lexicon_coverage_by_lang,
-        "top_words_per_topic": text.top_words_per_topic,
-        "approx_top_words": text.approx_top_words,
-        "approx_distinct_authors": text.approx_distinct_authors,
-        "approx_score_quantiles": text.approx_score_quantiles,
-        "message_decode": logs.message_decode,
-        "topic_log_dedupe": logs.topic_log_dedupe,
-        "offset_gaps": logs.offset_gaps,
-        "partition_offsets_summary": logs.partition_offsets_summary,
-        "assignment_coverage": logs.assignment_coverage,
-        "undecodable_messages": logs.undecodable_messages,
-        "poll_health_daily": polls.poll_health_daily,
-        "refetch_overlap": polls.refetch_overlap,
-        "straggler_posts": polls.straggler_posts,
-        "fetch_delay_quantiles": polls.fetch_delay_quantiles,
-        "sentiment_log_parse": sink_log.sentiment_log_parse,
-        "sentiment_log_dedupe": sink_log.sentiment_log_dedupe,
-        "sentiment_log_hourly": sink_log.sentiment_log_hourly,
-        "sentiment_log_wraps": sink_log.sentiment_log_wraps,
-        "topic_publish": publishing.topic_publish,
-        "route_audit": publishing.route_audit,
-        "jdbc_append": publishing.jdbc_append,
-        "topic_subscribe": streams.topic_subscribe,
-        "microbatch_sentiment": streams.microbatch_sentiment,
-        "lexicon_refresh_stream": streams.lexicon_refresh_stream,
-        "sentiment_stream_restart": streams.sentiment_stream_restart,
-        "sink_upsert": streams.sink_upsert,
-        "running_topic_sentiment": streams.running_topic_sentiment,
-        "topic_log_landing": streams.topic_log_landing,
-        "stream_post_dedupe": streams.stream_post_dedupe,
-        "posts_landing": streams.posts_landing,
-        "incremental_ingest": streams.incremental_ingest,
-        "producer_poll_round": streams.producer_poll_round,
-}
 
+def _jobs(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    own = {n: f for n, f in vars(module).items() if isfunction(f) and f.__module__ == module.__name__ and n[0] != "_"}
+    return {n: f for n, f in own.items() if list(signature(f).parameters)[:2] == ["spark", "tables_dir"]}
 
-def job(name: str) -> Callable[[SparkSession, str], DataFrame]:
-    return JOBS[name]
+
+JOBS: dict[str, Callable[..., DataFrame]] = {
+    name: job
+    for module in (basic, sentiment, text, threads, logs, polls, sink_log, audits, publishing, streams, live)
+    for name, job in _jobs(module).items()
+}

@@ -69,15 +69,9 @@ def jdbc_append(
     and appended with ``INSERT INTO``.
     """
     rows = result_format(spark, tables_dir, clock=clock)
-    if url:
-        name = table or "sentiment"
-        for _ in range(times):
-            sql.jdbc_append(rows, url, name, properties)
-        return spark.read.jdbc(url, name, properties=properties or {})
-    name = table or f"sentiment_{uuid.uuid4().hex[:12]}"
-    sql.create_catalog_table(spark, name, f"{run_dir(spark, 'jdbc_append')}/{name}")
+    name = table or ("sentiment" if url else f"sentiment_{uuid.uuid4().hex[:12]}")
+    if not url:
+        sql.create_catalog_table(spark, name, f"{run_dir(spark, 'jdbc_append')}/{name}")
     for _ in range(times):
-        sql.catalog_append(rows, name)
-    return spark.table(name).select(
-        *[F.col(c).cast("string").alias(c) for c in sql.RESULT_COLUMNS]
-    )
+        sql.append(rows, name, url, properties)
+    return sql.read_back(spark, name, url, properties)

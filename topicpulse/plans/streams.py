@@ -1,9 +1,10 @@
-"""Streaming jobs, run over a replay of the archived tables.
+"""Streaming jobs over the landed tables.
 
-Each job lands its input table in ordered chunks into a landing folder under
-the shared working folder and runs its checkpointed streaming query once per
-chunk (see :mod:`topicpulse.streaming.replay`).  Pointed at a live landing
-folder or Kafka, the same queries run on a processing-time trigger.
+Each job reads its table as a stream with a checkpoint, until all that has
+landed is processed.  By default one batch takes all files, and Spark spreads it
+over the cluster like any other job.  ``files_per_batch`` bounds a micro-batch.
+Results do not depend on it; for first arrivals and the ingest cursor that needs
+files that landed in the order of their fetches.
 """
 
 from __future__ import annotations
@@ -14,8 +15,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicpulse.functions.time import MICROS_PER_HOUR
 from topicpulse.operators import logs
+from topicpulse.operators.logs import RECORD_KEY
+from topicpulse.plans.audits import DEFAULT_CONSUMER
 from topicpulse.plans.inputs import DEFAULT_QUERY, Inputs
 from topicpulse.plans.sentiment import DEFAULT_CLOCK
 from topicpulse.sinks.tables import overwrite_partitions
@@ -23,60 +25,44 @@ from topicpulse.operators.routing import route, with_lower
 from topicpulse.sinks.topics import publish
 from topicpulse.sources.keywords import keyword_table
 from topicpulse.sources.kafka import kafka_stream
-from topicpulse.sources.tables import stream_landed_table, stream_table
-from topicpulse.streaming import ingest, landing, sentiment
-from topicpulse.streaming.replay import DEFAULT_CHUNKS, chunk_bounds, replay
+from topicpulse.sources.tables import stream_landed_table
+from topicpulse.streaming import commits, ingest, landing, sentiment
 from topicpulse.streaming.runner import run_available
 from topicpulse.workspace import run_dir
 
 DEFAULT_STOP_HOUR = "2026-03-15 12:00:00"
 
 
-def _hour_key(col: str = "timestamp"):
-    return F.floor(F.unix_micros(col) / F.lit(MICROS_PER_HOUR)).cast("long")
-
-
 def _epoch_hour(utc_text: str) -> int:
     dt = datetime.strptime(utc_text, "%Y-%m-%d %H:%M:%S").replace(tzinfo=timezone.utc)
     return int(dt.timestamp()) // 3600
 
 
-def _records(spark: SparkSession, base: str) -> DataFrame:
-    return sentiment.unique_records(stream_table(spark, f"{base}/landing", "topic_log"))
-
-
 def microbatch_sentiment(
-    spark: SparkSession, tables_dir: str, chunks: int = DEFAULT_CHUNKS, clock: str | None = DEFAULT_CLOCK
+    spark: SparkSession, tables_dir: str, files_per_batch: int | None = None, clock: str | None = DEFAULT_CLOCK
 ) -> DataFrame:
-    """Per-batch topic totals of the topic stream, one logical batch per UTC hour.
+    """Totals per UTC hour and topic of the topic stream, added up batch by batch in the sink.
 
     Returns the sink read back: ``batch_start, topic, pos, neg``.
     """
     src = Inputs(spark, tables_dir)
     base = run_dir(spark, "microbatch_sentiment")
     fn = sentiment.sentiment_batch_fn(f"{base}/sink", src.scoring_lexicon, clock=clock)
-
-    def run_once(_: int) -> None:
-        run_available(_records(spark, base), f"{base}/checkpoint", fn)
-
-    replay(src.table("topic_log"), _hour_key(), f"{base}/landing", run_once, chunks)
+    log = sentiment.unique_records(stream_landed_table(spark, tables_dir, "topic_log", files_per_batch))
+    run_available(log, f"{base}/checkpoint", fn)
     return sentiment.read_sink(spark, f"{base}/sink")
 
 
 def lexicon_refresh_stream(
-    spark: SparkSession, tables_dir: str, chunks: int = DEFAULT_CHUNKS, clock: str | None = DEFAULT_CLOCK
+    spark: SparkSession, tables_dir: str, files_per_batch: int | None = None, clock: str | None = DEFAULT_CLOCK
 ) -> DataFrame:
-    """The per-batch totals with the word lists read again at the start of every batch."""
-    src = Inputs(spark, tables_dir)
+    """The same totals with the word lists read again at the start of every batch."""
     base = run_dir(spark, "lexicon_refresh_stream")
     fn = sentiment.sentiment_batch_fn(
         f"{base}/sink", lambda: Inputs(spark, tables_dir).scoring_lexicon(), reload_each_batch=True, clock=clock
     )
-
-    def run_once(_: int) -> None:
-        run_available(_records(spark, base), f"{base}/checkpoint", fn)
-
-    replay(src.table("topic_log"), _hour_key(), f"{base}/landing", run_once, chunks)
+    log = sentiment.unique_records(stream_landed_table(spark, tables_dir, "topic_log", files_per_batch))
+    run_available(log, f"{base}/checkpoint", fn)
     return sentiment.read_sink(spark, f"{base}/sink")
 
 
@@ -84,15 +70,14 @@ def sentiment_stream_restart(
     spark: SparkSession,
     tables_dir: str,
     stop_hour: str = DEFAULT_STOP_HOUR,
-    chunks: int = DEFAULT_CHUNKS,
+    files_per_batch: int | None = None,
     clock: str | None = DEFAULT_CLOCK,
 ) -> DataFrame:
-    """Stop the per-batch stream after the batch holding ``stop_hour`` wrote its rows, then restart.
+    """Stop the stream after the batch that reaches ``stop_hour`` wrote its rows, then restart it.
 
-    The stopping batch fails after its sink write and before its commit; the
-    restarted query re-runs it from the checkpoint and its rows are replaced,
-    so the sink still holds every batch once.  Every chunk also starts a new
-    query from the checkpoint.
+    The stopping batch fails after its sink write and before its commit. The
+    restarted query runs it again from the checkpoint and its rows are replaced,
+    so the sink holds every batch once.
     """
     src = Inputs(spark, tables_dir)
     base = run_dir(spark, "sentiment_stream_restart")
@@ -100,139 +85,79 @@ def sentiment_stream_restart(
     stopping = sentiment.sentiment_batch_fn(
         sink, src.scoring_lexicon, clock=clock, stop_after_hour=_epoch_hour(stop_hour)
     )
-    normal = sentiment.sentiment_batch_fn(sink, src.scoring_lexicon, clock=clock)
-    state = {"stopped": False}
-
-    def run_once(_: int) -> None:
-        stream = _records(spark, base)
-        if state["stopped"]:
-            run_available(stream, checkpoint, normal)
-            return
-        try:
-            run_available(stream, checkpoint, stopping)
-        except StreamingQueryException as err:
-            if "StopAfterWrite" not in str(err) and "stopped after writing" not in str(err):
-                raise
-            state["stopped"] = True
-            run_available(_records(spark, base), checkpoint, normal)
-
-    replay(src.table("topic_log"), _hour_key(), f"{base}/landing", run_once, chunks)
+    log = sentiment.unique_records(stream_landed_table(spark, tables_dir, "topic_log", files_per_batch))
+    try:
+        run_available(log, checkpoint, stopping)
+    except StreamingQueryException as err:
+        if "stopped after writing" not in str(err):
+            raise
+        run_available(log, checkpoint, sentiment.sentiment_batch_fn(sink, src.scoring_lexicon, clock=clock))
     return sentiment.read_sink(spark, sink)
 
 
 def sink_upsert(
-    spark: SparkSession, tables_dir: str, chunks: int = DEFAULT_CHUNKS, clock: str | None = DEFAULT_CLOCK
+    spark: SparkSession, tables_dir: str, files_per_batch: int | None = None, clock: str | None = DEFAULT_CLOCK
 ) -> DataFrame:
-    """Per-batch totals merged into a sink keyed by (batch_start, topic); every batch delivered twice.
+    """The same totals with every batch delivered twice, the second time after all others.
 
-    After the stream has run, every batch is delivered again, newest first,
-    through the same batch function and under its own batch id, so its rows are
-    replaced and the table does not change.
+    The second delivery is the stream run again from an empty checkpoint into the
+    same sink: batches come under their own ids, so each replaces its own rows.
     """
     src = Inputs(spark, tables_dir)
     base = run_dir(spark, "sink_upsert")
-    sink = f"{base}/sink"
-    fn = sentiment.sentiment_batch_fn(sink, src.scoring_lexicon, clock=clock)
-
-    def run_once(_: int) -> None:
-        run_available(_records(spark, base), f"{base}/checkpoint", fn)
-
-    replay(src.table("topic_log"), _hour_key(), f"{base}/landing", run_once, chunks)
-    landed = spark.read.schema(src.table("topic_log").schema).parquet(f"{base}/landing")
-    written = spark.read.schema(sentiment.SINK_SCHEMA).parquet(sink)
-    spans = written.groupBy("delivery").agg(F.min("batch_hour").alias("first"), F.max("batch_hour").alias("last"))
-    for batch in spans.orderBy(F.desc("delivery")).collect():
-        fn(landed.where(_hour_key().between(batch["first"], batch["last"])), batch["delivery"])
-    return sentiment.read_sink(spark, sink)
+    fn = sentiment.sentiment_batch_fn(f"{base}/sink", src.scoring_lexicon, clock=clock)
+    log = sentiment.unique_records(stream_landed_table(spark, tables_dir, "topic_log", files_per_batch))
+    for delivery in ("first", "second"):
+        run_available(log, f"{base}/checkpoint-{delivery}", fn)
+    return sentiment.read_sink(spark, f"{base}/sink")
 
 
-def running_topic_sentiment(spark: SparkSession, tables_dir: str, chunks: int = DEFAULT_CHUNKS) -> DataFrame:
+def running_topic_sentiment(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Running totals per topic over the whole topic stream, kept in checkpointed state."""
-    src = Inputs(spark, tables_dir)
     base = run_dir(spark, "running_topic_sentiment")
-    lexicon = src.scoring_lexicon()
     updates = f"{base}/updates"
 
     def write_updates(batch: DataFrame, batch_id: int) -> None:
         overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), updates, ["batch_id"])
 
-    def run_once(_: int) -> None:
-        stream = stream_table(spark, f"{base}/landing", "topic_log")
-        run_available(
-            sentiment.running_totals(stream, lexicon), f"{base}/checkpoint", write_updates, output_mode="update"
-        )
-
-    replay(src.table("topic_log"), _hour_key(), f"{base}/landing", run_once, chunks)
+    log = stream_landed_table(spark, tables_dir, "topic_log", files_per_batch)
+    totals = sentiment.running_totals(log, Inputs(spark, tables_dir).scoring_lexicon())
+    run_available(totals, f"{base}/checkpoint", write_updates, output_mode="update")
     table = spark.read.schema("topic string, messages long, pos long, neg long, batch_id long").parquet(updates)
     return sentiment.latest_totals(table)
 
 
-def topic_log_landing(spark: SparkSession, tables_dir: str, chunks: int = DEFAULT_CHUNKS) -> DataFrame:
+def topic_log_landing(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The topic log landed as a clean typed table partitioned by topic; bad records quarantined."""
-    src = Inputs(spark, tables_dir)
     base = run_dir(spark, "topic_log_landing")
-    clean, quarantine = f"{base}/clean", f"{base}/quarantine"
-    fn = landing.log_landing_fn(clean, quarantine)
-
-    def run_once(_: int) -> None:
-        run_available(stream_table(spark, f"{base}/landing", "topic_log"), f"{base}/checkpoint", fn)
+    log = stream_landed_table(spark, tables_dir, "topic_log", files_per_batch).dropDuplicates(RECORD_KEY)
+    run_available(log, f"{base}/checkpoint", landing.log_landing_fn(f"{base}/clean", f"{base}/quarantine"))
+    return landing.read_clean_log(spark, f"{base}/clean")
 
-    replay(src.table("topic_log"), _hour_key(), f"{base}/landing", run_once, chunks)
-    return landing.read_clean_log(spark, clean)
 
-
-def stream_post_dedupe(spark: SparkSession, tables_dir: str, chunks: int = DEFAULT_CHUNKS) -> DataFrame:
-    """Each post emitted once, from its first landed row, over the posts stream in fetch order."""
-    src = Inputs(spark, tables_dir)
+def stream_post_dedupe(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Each post emitted once, from its first landed row, over the stream of posts."""
     base = run_dir(spark, "stream_post_dedupe")
     out = f"{base}/first_arrivals"
-    fn = landing.first_arrivals_fn(out)
 
-    def run_once(_: int) -> None:
-        run_available(stream_table(spark, f"{base}/landing", "posts"), f"{base}/checkpoint", fn)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), out, ["batch_id"])
 
-    replay(src.posts, F.unix_micros("fetched_at"), f"{base}/landing", run_once, chunks)
+    posts = stream_landed_table(spark, tables_dir, "posts", files_per_batch)
+    run_available(landing.first_arrivals(posts), f"{base}/checkpoint", write, output_mode="update")
     return spark.read.schema(landing.FIRST_ARRIVAL_SCHEMA).parquet(out).drop("batch_id")
 
 
-def posts_landing(spark: SparkSession, tables_dir: str, landings: int = 2) -> DataFrame:
-    """Validated posts, one row per post, merged landing by landing; bad rows quarantined."""
-    src = Inputs(spark, tables_dir)
+def posts_landing(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Validated posts, one row per post, merged batch by batch; bad rows quarantined."""
     base = run_dir(spark, "posts_landing")
-    polls = src.table("search_polls")
-    posts = src.posts
-    stored: DataFrame | None = None
-    pairs: DataFrame | None = None
-    version = 0
-
-    def merge(i: int) -> None:
-        nonlocal stored, pairs, version
-        new = spark.read.schema(posts.schema).parquet(f"{base}/landing/{i}")
-        valid, bad = landing.validate_posts(new, polls)
-        bad.write.mode("append").parquet(f"{base}/quarantine")
-        landing.new_post_polls(valid, pairs).write.mode("append").parquet(f"{base}/post_polls")
-        pairs = spark.read.schema(landing.POST_POLLS_SCHEMA).parquet(f"{base}/post_polls")
-        merged = landing.merge_posts(stored, landing.summarize_posts(valid))
-        version += 1
-        merged.write.parquet(f"{base}/table/v{version}")
-        stored = spark.read.schema(landing.POSTS_TABLE_SCHEMA).parquet(f"{base}/table/v{version}")
-
-    cuts = chunk_bounds(posts, F.unix_micros("fetched_at"), landings)
-    edges = [None, *cuts, None]
-    key = F.unix_micros("fetched_at")
-    for i in range(len(edges) - 1):
-        cond = F.lit(True)
-        if edges[i] is not None:
-            cond = cond & (key >= F.lit(edges[i]))
-        if edges[i + 1] is not None:
-            cond = cond & (key < F.lit(edges[i + 1]))
-        posts.where(cond).write.parquet(f"{base}/landing/{i}")
-        merge(i)
-    return landing.posts_view(stored, pairs)
+    fn = landing.posts_landing_fn(Inputs(spark, tables_dir).table("search_polls"), base)
+    run_available(stream_landed_table(spark, tables_dir, "posts", files_per_batch), f"{base}/checkpoint", fn)
+    return landing.read_posts(spark, base)
 
 
 def incremental_ingest(
-    spark: SparkSession, tables_dir: str, query_id: int = DEFAULT_QUERY, chunks: int = DEFAULT_CHUNKS
+    spark: SparkSession, tables_dir: str, query_id: int = DEFAULT_QUERY, files_per_batch: int | None = None
 ) -> DataFrame:
     """Producer rounds over the query's polls in order, with a stored max-id cursor.
 
@@ -240,23 +165,31 @@ def incremental_ingest(
     """
     src = Inputs(spark, tables_dir)
     base = run_dir(spark, "incremental_ingest")
-    rounds = (
-        src.table("search_polls")
-        .where((F.col("query_id") == F.lit(query_id)) & (F.col("status") == "ok"))
-        .select("poll_id")
-    )
+    rounds = ingest.query_rounds(src.table("search_polls"), query_id)
     maxima = f"{base}/round_maxima"
     fn = ingest.ingest_batch_fn(src.keywords(query_id), rounds, f"{base}/topics", f"{base}/copies", maxima)
-
-    def run_once(_: int) -> None:
-        run_available(stream_table(spark, f"{base}/landing", "posts"), f"{base}/checkpoint", fn)
-
-    replay(src.posts, F.col("poll_id"), f"{base}/landing", run_once, chunks)
+    run_available(stream_landed_table(spark, tables_dir, "posts", files_per_batch), f"{base}/checkpoint", fn)
     ingest.round_cursor_rows(rounds, spark.read.schema(ingest.MAXIMA_SCHEMA).parquet(maxima)).write.parquet(f"{base}/cursors")
     copies = spark.read.schema(ingest.COPIES_SCHEMA).parquet(f"{base}/copies")
     return copies.select("poll_id", "topic", "post_id")
 
 
+def resume_from_commits(
+    spark: SparkSession, tables_dir: str, consumer: str = DEFAULT_CONSUMER, files_per_batch: int | None = None
+) -> DataFrame:
+    """Score only the records after a consumer's committed offsets, then commit the new ones.
+
+    Returns a row per topic partition with its offsets before and after and the totals in between.
+    """
+    src = Inputs(spark, tables_dir)
+    base = run_dir(spark, "resume_from_commits")
+    positions = logs.latest_commits(src.table("consumer_commits"), consumer)
+    fn = commits.resume_batch_fn(consumer, positions, src.scoring_lexicon(), f"{base}/sink", f"{base}/commits")
+    log = stream_landed_table(spark, tables_dir, "topic_log", files_per_batch).dropDuplicates(RECORD_KEY)
+    run_available(log, f"{base}/checkpoint", fn)
+    return commits.resumed_totals(spark, f"{base}/sink", positions)
+
+
 def producer_poll_round(
     spark: SparkSession, tables_dir: str, poll_id: int = 1, cursor: int = 0
 ) -> DataFrame:

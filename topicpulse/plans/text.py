@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 
 from topicpulse.functions.text import lowered, tokens
 from topicpulse.operators import approx, totals
-from topicpulse.operators.lexicon import inline_lexicon
+from topicpulse.operators.lexicon import InlineLexicon
 from topicpulse.operators.posts import english_posts, latest_copy_rows, latest_rows
 from topicpulse.operators.routing import LOWER, route, with_lower
 from topicpulse.operators.scoring import score, with_matched_words
 from topicpulse.operators.scoring import tokenize as split_tokens
-from topicpulse.operators.sizing import maybe_broadcast
 from topicpulse.plans.inputs import DEFAULT_QUERY, Inputs
 
 FETCH_KEY = ["post_id", "poll_id", "fetched_at"]
+HIT = ["post_id", "tpos", "token", "word"]
 
 
 def latest_posts(src: Inputs) -> DataFrame:
@@ -31,37 +31,19 @@ def latest_posts(src: Inputs) -> DataFrame:
     return latest_rows(en, ["post_id"]).select("post_id", "text")
 
 
-def _token_hits(rows: DataFrame, lexicon: DataFrame, keep: list[str]) -> DataFrame:
-    """Hitting tokens of each row, plus one empty marker row per input row.
+def latest_hits(src: Inputs, lexicon: InlineLexicon | DataFrame) -> DataFrame:
+    """Token hits of every post's latest fetch: ``post_id, tpos, token, word, polarity``.
 
-    Output: ``*keep, tpos, token, word, polarity``; marker rows have a null
-    ``tpos`` so that a fetch without hits still takes part in choosing the
-    latest fetch.
+    Each row's hits are found where it is read and kept as a small array, and the
+    latest fetch is chosen over these. With a lexicon too large to embed, the
+    latest texts are chosen first and their tokens joined to it.
     """
-    numbered = rows.select(*keep, F.posexplode(tokens("text")).alias("tpos", "token")).withColumn(
-        "word", lowered("token")
-    )
-    lex = inline_lexicon(lexicon)
-    if lex is not None:
-        hits = numbered.where(lex.is_entry("word")).withColumn("polarity", lex.polarity_of("word"))
-    else:
-        hits = numbered.join(maybe_broadcast(lexicon), "word")
-    hits = hits.select(*keep, F.col("tpos").cast("int").alias("tpos"), "token", "word", "polarity")
-    markers = rows.select(
-        *keep,
-        F.lit(None).cast("int").alias("tpos"),
-        F.lit(None).cast("string").alias("token"),
-        F.lit(None).cast("string").alias("word"),
-        F.lit(None).cast("int").alias("polarity"),
-    )
-    return hits.unionByName(markers)
-
-
-def latest_hits(src: Inputs, lexicon: DataFrame) -> DataFrame:
-    """Token hits of every post's latest fetch: ``post_id, tpos, token, word, polarity``."""
-    en = english_posts(src.posts).select(*FETCH_KEY, "text")
-    hits = latest_copy_rows(_token_hits(en, lexicon, FETCH_KEY), ["post_id"], ["tpos"])
-    return hits.select("post_id", "tpos", "token", "word", "polarity")
+    if not isinstance(lexicon, InlineLexicon):
+        each = latest_posts(src).select("post_id", F.posexplode(tokens("text")).alias("tpos", "token"))
+        return each.withColumn("word", lowered("token")).join(lexicon, "word").select(*HIT, "polarity")
+    rows = english_posts(src.posts).select(*FETCH_KEY, lexicon.hits("text").alias("hits"))
+    hits = latest_rows(rows, ["post_id"]).select("post_id", F.inline("hits"))
+    return hits.withColumn("polarity", lexicon.polarity_of("word"))
 
 
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,10 +138,15 @@ def top_words_per_topic(
 ) -> DataFrame:
     """The ``k`` most frequent lexicon words in each keyword's routed copies."""
     src = Inputs(spark, tables_dir)
-    en = with_lower(english_posts(src.posts).select(*FETCH_KEY, "text"))
-    routed = route(en, src.keywords(query_id), keep_unrouted=True).drop(LOWER)
-    keep = [*FETCH_KEY, "topic", "position"]
-    hits = latest_copy_rows(_token_hits(routed, src.scoring_lexicon(), keep), ["post_id"], ["position", "tpos"])
+    lexicon, keywords = src.scoring_lexicon(), src.keywords(query_id)
+    if isinstance(lexicon, InlineLexicon):
+        en = with_lower(english_posts(src.posts).select(*FETCH_KEY, "text")).withColumn("hits", lexicon.hits("text"))
+        routed = route(en, keywords, keep_unrouted=True).drop(LOWER, "text")
+        copies = latest_copy_rows(routed, ["post_id"], ["position"])
+        hits = copies.select("topic", F.inline("hits")).withColumn("polarity", lexicon.polarity_of("word"))
+    else:
+        routed = route(with_lower(latest_posts(src)), keywords)
+        hits = routed.select("topic", F.explode(tokens(LOWER)).alias("word")).join(lexicon, "word")
     return totals.top_words(hits.select("topic", "word", "polarity"), k)
 
 
@@ -167,12 +154,12 @@ def approx_top_words(spark: SparkSession, tables_dir: str, support: float = 0.00
     """Heavy-hitter lexicon words with estimated hit counts.
 
     Words at or above 1% of all hits are always reported and words below 0.5%
-    never are: the reporting threshold sits between them, and the sampling
+    never are: the reporting threshold sits between them, and the sketch's
     error is far below the gap.
     """
     src = Inputs(spark, tables_dir)
     hits = latest_hits(src, src.scoring_lexicon()).select("word")
-    return approx.heavy_hitters(hits, "word", support).select("word", "approx_hits")
+    return approx.heavy_hitters(hits, "word", support, "approx_hits")
 
 
 def approx_distinct_authors(spark: SparkSession, tables_dir: str, query_id: int = DEFAULT_QUERY) -> DataFrame:

@@ -9,9 +9,10 @@ once: a retried batch may append its rows again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RESULT_COLUMNS = ["topic", "sentimentPos", "sentimentNeg", "timestamp"]
-COLUMN_TYPES = "topic VARCHAR(512), sentimentPos VARCHAR(32), sentimentNeg VARCHAR(32), timestamp VARCHAR(32)"
+COLUMN_TYPES = "topic VARCHAR(4000), sentimentPos VARCHAR(32), sentimentNeg VARCHAR(32), timestamp VARCHAR(32)"
 
 
 def jdbc_append(rows: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
@@ -39,3 +40,19 @@ def catalog_append(rows: DataFrame, name: str) -> None:
     rows.na.drop("any").select(*RESULT_COLUMNS).createOrReplaceTempView(view)
     spark.sql(f"INSERT INTO {name} SELECT {', '.join(RESULT_COLUMNS)} FROM {view}")
     spark.catalog.dropTempView(view)
+
+
+def append(rows: DataFrame, table: str, url: str | None = None, properties: dict[str, str] | None = None) -> None:
+    """Append to ``table`` over JDBC when there is a ``url``, else to the Spark SQL table of that name."""
+    if url:
+        jdbc_append(rows, url, table, properties)
+    else:
+        catalog_append(rows, table)
+
+
+def read_back(spark: SparkSession, table: str, url: str | None = None, properties: dict[str, str] | None = None) -> DataFrame:
+    """The table that :func:`append` writes to, as four string columns."""
+    if not url:
+        spark.catalog.refreshTable(table)  # streams append in sessions of their own
+    rows = spark.read.jdbc(url, table, properties=properties or {}) if url else spark.table(table)
+    return rows.select(*[F.col(c).cast("string").alias(c) for c in RESULT_COLUMNS])

@@ -4,7 +4,7 @@ A record carries no key; its value is the post text as UTF-8 and the
 ``topic`` column names the topic, so one write routes every record.  With
 ``format="kafka"`` the records go to a Kafka cluster (the ``topic`` option is
 left unset so the column routes); otherwise they are appended to a folder
-partitioned by topic, which stands in for an archived log.
+with a sub-folder per topic, which stands in for an archived log.
 """
 
 from __future__ import annotations
@@ -21,6 +21,11 @@ def records(routed: DataFrame, text: str = "text") -> DataFrame:
     )
 
 
+def foldered(recs: DataFrame) -> DataFrame:
+    """Records with the ``folder`` of their topic; ``topic`` stays as data, since a folder can't have an empty name."""
+    return recs.withColumn("folder", F.col("topic"))
+
+
 def publish(
     routed: DataFrame,
     target: str,
@@ -36,10 +41,20 @@ def publish(
             writer = writer.option(k, v)
         writer.save()
         return
-    recs.write.mode("append").partitionBy("topic").format(format).save(target)
+    foldered(recs).write.mode("append").partitionBy("folder").format(format).save(target)
 
 
 def read_published(spark: SparkSession, target: str, format: str = "parquet") -> DataFrame:
     """Records of a folder-backed topic log: ``topic, key, value`` with value as text."""
     df = spark.read.schema("key binary, value binary, topic string").format(format).load(target)
     return df.select("topic", "key", F.col("value").cast("string").alias("value"))
+
+
+def stream_published(spark: SparkSession, target: str) -> DataFrame:
+    """A folder-backed topic log as a stream of ``key, value, topic``, from its first record.
+
+    The folder is created when nothing has been published yet.
+    """
+    schema = "key binary, value binary, topic string"
+    spark.createDataFrame([], f"{schema}, folder string").write.mode("append").partitionBy("folder").parquet(target)
+    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(target)

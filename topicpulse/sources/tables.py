@@ -26,7 +26,9 @@ def stream_table(
     return reader.parquet(path)
 
 
-def stream_landed_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def stream_landed_table(
+    spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int | None = None
+) -> DataFrame:
     """Read a landed table as a stream, whether it is stored as a folder or as one file.
 
     A single file is read through its parent folder with a file-name filter,
@@ -37,6 +39,8 @@ def stream_landed_table(spark: SparkSession, tables_dir: str, name: str) -> Data
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     reader = spark.readStream.schema(TABLES[name])
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if fs.getFileStatus(hpath).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir.rstrip("/"))

@@ -1,7 +1,6 @@
 """Structured Streaming jobs with checkpoints and idempotent sinks.
 
-Each job is a normal streaming query over a landing folder (or Kafka).  In
-production the producer keeps adding files and the query runs on a
-processing-time trigger; to replay an archive, :mod:`replay` lands the
-archive in ordered chunks and runs the query once per chunk.
+Each job is a normal streaming query over a landing folder (or Kafka).  It runs
+on an interval trigger while the producer keeps adding files, or once over
+all that has landed.
 """

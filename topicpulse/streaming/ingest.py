@@ -20,12 +20,17 @@ from topicpulse.operators.ranking import running_max_before
 from topicpulse.operators.routing import route, with_lower
 from topicpulse.operators.sizing import maybe_broadcast
 from topicpulse.sinks.tables import overwrite_partitions, read_if_exists
-from topicpulse.sinks.topics import records
+from topicpulse.sinks.topics import foldered, publish, records
 
 MAXIMA_SCHEMA = "poll_id long, round_max long, batch_id long"
 COPIES_SCHEMA = "poll_id long, topic string, post_id long, batch_id long"
 
 
+def query_rounds(polls: DataFrame, query_id: int) -> DataFrame:
+    """The polls that are rounds of a query: its ``ok`` ones."""
+    return polls.where((F.col("query_id") == F.lit(query_id)) & (F.col("status") == "ok")).select("poll_id")
+
+
 def round_maxima(rows: DataFrame, lang: str = "en") -> DataFrame:
     """The largest ``lang`` post id of each round in ``rows``, null without one: ``poll_id, round_max``."""
     return rows.groupBy("poll_id").agg(F.max(F.when(F.col("lang") == F.lit(lang), F.col("post_id"))).alias("round_max"))
@@ -61,7 +66,7 @@ def accepted_posts(rows: DataFrame, cursors: DataFrame, lang: str = "en") -> Dat
     return (
         english_posts(rows, lang)
         .select("poll_id", "post_id", "text")
-        .join(maybe_broadcast(cursors.select("poll_id", "cursor_before")), "poll_id")
+        .join(cursors.select("poll_id", "cursor_before"), "poll_id")
         .where((F.col("cursor_before") == 0) | (F.col("post_id") > F.col("cursor_before")))
         .dropDuplicates(["poll_id", "post_id"])
         .drop("cursor_before")
@@ -110,9 +115,13 @@ def ingest_batch_fn(
     topics_dir: str,
     copies_table: str,
     maxima_table: str,
+    kafka: dict[str, str] | None = None,
 ):
     """``foreachBatch`` function of the incremental ingest stream.
 
+    Copies are published to folders under ``topics_dir`` or, with ``kafka``
+    (producer options), to a cluster; there a batch that runs again sends again.
+
     ``rounds`` lists the poll_ids that are rounds of the query (its ``ok``
     polls).  Every write overwrites the batch's own partition, so a re-run
     batch replaces its output; cursors only read earlier batches' rows and the
@@ -135,11 +144,11 @@ def ingest_batch_fn(
             routed = route(with_lower(accepted), keywords).select("poll_id", "topic", "position", "post_id", "text")
             copies = routed.persist()
             try:
-                overwrite_partitions(
-                    records(copies).withColumn("batch_id", F.lit(batch_id).cast("long")),
-                    topics_dir,
-                    ["topic", "batch_id"],
-                )
+                if kafka:
+                    publish(copies, topics_dir, "kafka", kafka)
+                else:
+                    published = foldered(records(copies)).withColumn("batch_id", F.lit(batch_id).cast("long"))
+                    overwrite_partitions(published, topics_dir, ["folder", "batch_id"])
                 overwrite_partitions(
                     copies.select("poll_id", "topic", "post_id").withColumn("batch_id", F.lit(batch_id).cast("long")),
                     copies_table,

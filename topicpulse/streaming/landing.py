@@ -24,10 +24,9 @@ QUARANTINE_LOG_SCHEMA = (
 def split_log_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Clean decoded records and quarantined ones (reason ``null`` or ``invalid_utf8``).
 
-    Archived repeats are exact copies with the same record time, so a replay
-    by record time lands them in one batch, where a distinct removes them.
+    The batch has each record once: the stream drops archived repeats.
     """
-    records = batch.select(*RECORD_KEY, "value", F.col("timestamp").alias("ts")).distinct()
+    records = batch.select(*RECORD_KEY, "value", F.col("timestamp").alias("ts"))
     reason = F.when(F.col("value").isNull(), F.lit("null")).when(~is_valid_utf8("value"), F.lit("invalid_utf8"))
     tagged = records.withColumn("reason", reason)
     clean = tagged.where(F.col("reason").isNull()).select(
@@ -54,9 +53,11 @@ def read_clean_log(spark: SparkSession, clean_table: str) -> DataFrame:
 POSTS_TABLE_SCHEMA = (
     "post_id long, author string, lang string, text string, created_at timestamp, "
     "first_fetched_at timestamp, last_fetched_at timestamp, "
-    "latest struct<fetched_at: timestamp, poll_id: long>"
+    "latest struct<fetched_at: timestamp, poll_id: long>, part long, batch_id long"
 )
-POST_POLLS_SCHEMA = "post_id long, poll_id long"
+POST_POLLS_SCHEMA = "post_id long, poll_id long, batch_id long"
+#: Post ids hold their creation time in milliseconds above 22 other bits.
+IDS_A_DAY = 86_400_000 << 22
 
 
 def validate_posts(posts: DataFrame, polls: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -86,16 +87,13 @@ def summarize_posts(valid: DataFrame) -> DataFrame:
     )
 
 
-def merge_posts(stored: DataFrame | None, landed: DataFrame) -> DataFrame:
-    """Merge a summary of new landings into the stored table by post_id.
+def merge_posts(summaries: DataFrame) -> DataFrame:
+    """One row per post from summaries of several landings.
 
     The latest fetch's fields win and fetch times widen, so merging landings
     one by one gives the same table as summarizing them all.
     """
-    if stored is None:
-        return landed
-    both = stored.unionByName(landed)
-    return both.groupBy("post_id").agg(
+    return summaries.groupBy("post_id").agg(
         F.max_by(F.struct("author", "lang", "text", "created_at"), "latest").alias("_l"),
         F.max("latest").alias("latest"),
         F.min("first_fetched_at").alias("first_fetched_at"),
@@ -106,16 +104,45 @@ def merge_posts(stored: DataFrame | None, landed: DataFrame) -> DataFrame:
     )
 
 
-def new_post_polls(valid: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Distinct (post_id, poll_id) pairs of a landing that the pair table lacks.
+def _newest_parts(table: DataFrame) -> DataFrame:
+    """The rows of the newest version of each part of the posts table."""
+    newest = table.groupBy("part").agg(F.max("batch_id").alias("batch_id"))
+    return table.join(newest, ["part", "batch_id"])
 
-    The pairs live in their own table rather than as a per-post array, so a
-    post fetched by a great many polls never becomes one large row.
+
+def posts_landing_fn(polls: DataFrame, base: str, part_ids: int = IDS_A_DAY):
+    """``foreachBatch`` function that merges landed posts into the table under ``base``.
+
+    The table is cut into parts by ranges of ``part_ids`` post ids. A batch writes a new
+    version of the parts that its posts fall into and leaves the others alone.
+    Versions are named by the batch, so a batch that runs again replaces its own
+    and merges with what earlier batches left.  (post_id, poll_id) pairs live in
+    a table of their own, so a post in a great many polls never becomes one large row.
     """
-    pairs = valid.select("post_id", "poll_id").distinct()
-    if stored is None:
-        return pairs
-    return pairs.join(stored, ["post_id", "poll_id"], "left_anti")
+    table = f"{base}/table"
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        bid = F.lit(batch_id).cast("long")
+        valid, bad = validate_posts(batch, polls)
+        overwrite_partitions(bad.withColumn("batch_id", bid), f"{base}/quarantine", ["batch_id"])
+        pairs = valid.select("post_id", "poll_id").distinct()
+        overwrite_partitions(pairs.withColumn("batch_id", bid), f"{base}/post_polls", ["batch_id"])
+        part = F.expr(f"post_id div {part_ids}")
+        landed = summarize_posts(valid)
+        stored = read_if_exists(batch.sparkSession, table, POSTS_TABLE_SCHEMA)
+        if stored is not None:
+            touched = [r.part for r in valid.select(part.alias("part")).distinct().collect()]  # a number per part
+            earlier = stored.where(F.col("part").isin(touched) & (F.col("batch_id") < bid))
+            landed = merge_posts(_newest_parts(earlier).select(landed.columns).union(landed))
+        overwrite_partitions(landed.withColumn("part", part).withColumn("batch_id", bid), table, ["part", "batch_id"])
+
+    return run
+
+
+def read_posts(spark: SparkSession, base: str) -> DataFrame:
+    """The landed posts under ``base``, each with the number of polls that fetched it."""
+    pairs = spark.read.schema(POST_POLLS_SCHEMA).parquet(f"{base}/post_polls").select("post_id", "poll_id").distinct()
+    return posts_view(_newest_parts(spark.read.schema(POSTS_TABLE_SCHEMA).parquet(f"{base}/table")), pairs)
 
 
 def posts_view(table: DataFrame, post_polls: DataFrame) -> DataFrame:
@@ -127,30 +154,20 @@ def posts_view(table: DataFrame, post_polls: DataFrame) -> DataFrame:
     )
 
 
-def first_arrivals_fn(output_table: str):
-    """``foreachBatch`` function emitting each post once, at its first arrival.
+def first_arrivals(posts: DataFrame) -> DataFrame:
+    """Each post of a stream once, in the batch in which it first arrives; run in update mode.
 
-    Within a batch the earliest row per post (least fetched_at, then least
-    poll_id) is the candidate; candidates already emitted by an earlier
-    batch are dropped with an anti-join on the output table's earlier
-    partitions.  A re-run batch overwrites only its own partition.
+    The state holds a post's first row (least fetched_at, then least poll_id)
+    and the times of the first and last batch that had it. They are equal only in
+    the first batch, so repeats in later ones emit nothing. The pick is an
+    aggregate that combines before the shuffle, however often a post repeats.
     """
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        first = batch.groupBy("post_id").agg(
-            F.min_by(
-                F.struct("poll_id", "fetched_at", "author", "lang", "text", "created_at"),
-                F.struct("fetched_at", "poll_id"),
-            ).alias("_r")
-        ).select("post_id", "_r.*")
-        emitted = read_if_exists(spark, output_table, FIRST_ARRIVAL_SCHEMA)
-        if emitted is not None:
-            seen = emitted.where(F.col("batch_id") < F.lit(batch_id)).select("post_id")
-            first = first.join(seen, "post_id", "left_anti")
-        overwrite_partitions(first.withColumn("batch_id", F.lit(batch_id).cast("long")), output_table, ["batch_id"])
-
-    return run
+    first = F.min_by(
+        F.struct("poll_id", "fetched_at", "author", "lang", "text", "created_at"), F.struct("fetched_at", "poll_id")
+    )
+    batch_time = posts.withColumn("_batch", F.current_timestamp())  # the same for all rows of a batch
+    picked = batch_time.groupBy("post_id").agg(first.alias("_r"), F.min("_batch").alias("_from"), F.max("_batch").alias("_to"))
+    return picked.where("_from = _to").select("post_id", "_r.*")
 
 
 FIRST_ARRIVAL_SCHEMA = (
