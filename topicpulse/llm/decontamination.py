@@ -7,9 +7,10 @@ that is rarest in the corpus. For each place of such a word in a document, its
 offset in the window gives the only possible start, which has to leave room for
 the whole window, and the words there are then compared exactly.
 
-The benchmark is indexed in parts of a bounded number of words. The documents
-pass all parts in one stage, so a benchmark of any size is handled whole
-without a shuffle of texts.
+The benchmark is indexed in parts of a bounded number of words, and the
+documents pass one part after another. What one part finds is written before the
+next is sent out, so a worker never holds more than one part's index, whatever the
+size of the benchmark. Texts are never shuffled.
 """
 
 from __future__ import annotations
@@ -23,9 +24,10 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 
 from topicpulse.llm.frames import map_texts, read
 from topicpulse.llm.words import words
+from topicpulse.workspace import saved
 
 WINDOW = 10
-PART_WORDS = 2_000_000
+PART_WORDS = 500_000
 
 _FOUND = StructType(
     [
@@ -145,6 +147,7 @@ def find_benchmark_windows(
         done = map_texts(state, _FOUND, search, carried)
         found = _joined("row.found", "found") if "found" in carried else F.col("found")
         state = done.select(*[f"row.{c}" for c in carried if c != "found"], found.alias("found"))
+        state = state if following is None else saved(state)
         part = following
     return state
 
