@@ -10,6 +10,7 @@ import pytest
 
 from tests.llm.corpora import ODD, documents, prose
 from topicpulse.llm import embeddings, links, packing, passages, sharding, simhash
+from topicpulse.operators.groups import components
 
 
 def roots(nodes, pairs):
@@ -29,10 +30,10 @@ def roots(nodes, pairs):
 def test_components_of_chains_stars_and_cycles(spark):
     pairs = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(201, 200), (202, 201), (200, 202), (5, 5), (2, 1)]
     random.Random(1).shuffle(pairs)
-    found = {r.id: r.component for r in links.components(spark.createDataFrame(pairs, "x long, y long")).collect()}
+    found = {r.id: r.component for r in components(spark.createDataFrame(pairs, "x long, y long")).collect()}
     expected = roots({n for p in pairs for n in p}, pairs)
     assert {n: found.get(n, n) for n in expected} == expected
-    assert links.components(spark.createDataFrame([], "x long, y long")).count() == 0
+    assert components(spark.createDataFrame([], "x long, y long")).count() == 0
 
 
 def test_golay_keys_meet_for_every_close_pair():

@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicpulse.llm.frames import read
-from topicpulse.llm.links import compare_within, components, spanning
+from topicpulse.llm.links import compare_within, spanning
+from topicpulse.operators.groups import components
 from topicpulse.workspace import saved
 
 COSINE = 0.95

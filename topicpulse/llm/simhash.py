@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from topicpulse.llm.frames import join_sized, map_texts, read
-from topicpulse.llm.links import compare_within, components, spanning
+from topicpulse.llm.links import compare_within, spanning
+from topicpulse.operators.groups import components
 from topicpulse.workspace import saved
 
 SHINGLE_WORDS = 3
