@@ -27,10 +27,3 @@ def query_keywords(queries: DataFrame, query_id: int) -> DataFrame:
     return keyword_table(queries.where(F.col("query_id") == F.lit(query_id))).select(
         "position", "topic"
     )
-
-
-def keywords_from_text(spark, query: str) -> DataFrame:
-    """Keywords of a query given as text, for jobs configured without the table."""
-    return keyword_table(
-        spark.createDataFrame([(0, query)], "query_id long, query string")
-    ).select("position", "topic")
