@@ -1,6 +1,6 @@
 """Catalog of the jobs by name, for the command line and the tests.
 
-A job is a public function of a plan module that takes ``(spark, tables_dir)`` first.
+A job is a public function of a plan module that needs no arguments but ``(spark, tables_dir)``.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from topicpulse.plans import audits, basic, live, logs, polls, publishing, senti
 
 def _jobs(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     own = {n: f for n, f in vars(module).items() if isfunction(f) and f.__module__ == module.__name__ and n[0] != "_"}
-    return {n: f for n, f in own.items() if list(signature(f).parameters)[:2] == ["spark", "tables_dir"]}
+    needed = lambda f: [n for n, p in signature(f).parameters.items() if p.default is p.empty]
+    return {n: f for n, f in own.items() if needed(f) == ["spark", "tables_dir"]}
 
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
