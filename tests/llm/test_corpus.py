@@ -97,6 +97,23 @@ def test_repeated_passages_stay_once(spark):
     assert passages.remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_repeated_passages_of_short_lines_go_whole(spark):
+    cut = lambda seed, *sizes: "\n".join(" ".join(prose(seed + i, n).split()) for i, n in enumerate(sizes))
+    passages_of = [cut(1000, 35, 29), cut(1100, *[5, 6] * 20), cut(1200, 30, 30, 5), cut(1300, 5, 30, 30), cut(1400, 24, 4, 24)]
+    passages_of += [cut(1500, 10, 10, 10) + "\n\n" + cut(1600, 10, 10, 10)]
+    short = cut(1700, 24, 25)  # one word less than a passage
+    around = lambda i, text: "\n".join([cut(2000 + 10 * i, 7, 3), text, cut(2005 + 10 * i, 4, 9)])
+    texts = [(10 + i, around(i, p)) for i, p in enumerate([*passages_of, short] * 2)]
+    refrain = cut(1800, 10)
+    texts += [(50, "\n".join([refrain] * 30))]
+    left = {r.row.doc_id: r.text for r in passages.remove_repeated_passages(documents(spark, texts)).collect()}
+    n = len(passages_of) + 1
+    assert all(left[i] == text for i, text in texts[:n])
+    assert [left[10 + i] for i in range(n, 2 * n - 1)] == [around(i, "").replace("\n\n", "\n") for i in range(n, 2 * n - 1)]
+    assert left[10 + 2 * n - 1] == texts[2 * n - 1][1]
+    assert left[50] == "\n".join([refrain] * 5)
+
+
 def test_permutations_are_bijections_with_inverses():
     for n in (1, 2, 3, 17, 1000, 4097):
         p = sharding.Permutation(n, key=5)

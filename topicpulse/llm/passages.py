@@ -1,15 +1,14 @@
-"""Remove multi-line passages that repeat across the corpus.
-
-A text is cut into chunks of lines. A boundary depends only on a rolling hash of
-the two lines before it, so a passage is cut alike wherever it stands, whatever
-comes before or after it. A line as long as a passage is a chunk by itself.
-Where a passage begins or ends inside a chunk, the runs of lines within the chunk
-still agree, so these are looked up too. Runs with equal hashes are compared byte by
-byte with the first of them (by document id and place), and all but the first go.
-The first place of a line is never removed, so nothing is lost from the corpus.
-
-Only built-in column functions run here. Texts are shuffled only when the list of
-repeated chunks is too long to send to every executor.
+"""Remove passages that repeat across the corpus.
+
+A passage is a run of whole lines with at least PASSAGE_WORDS words. From each line on,
+the shortest passage that begins there and the shortest one that ends there are looked
+up. Every longer passage is covered by the shortest ones in it, so a repeated passage
+is found up to its edges, however short its lines are and whatever stands around it.
+All but the first (by document id and place) of equal passages go. The first place of a
+line is never removed, so nothing is lost from the corpus.
+
+Only built-in column functions run here. Passages are first counted by a short hash.
+Those that may repeat are then compared by their SHA-256, so no text is shuffled for it.
 """
 
 from __future__ import annotations
@@ -21,68 +20,47 @@ from topicpulse.llm.frames import BROADCAST_ROWS, join_sized, read
 from topicpulse.workspace import saved
 
 PASSAGE_WORDS = 50
-CHUNK_WORDS = 20
-LINES_A_BOUNDARY = 2
-RUN_LINES = 8  # longer runs are covered by the shorter ones that overlap in them
-
-
-def _n_words(text: Column) -> Column:
-    """Words as parts between spaces; close enough for a minimum length."""
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "), F.lit(""))) + 1
-
 
-def _with_chunks(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_lines`` and the 1-based last line of each chunk in ``_ends``."""
-    lines = docs.withColumn("_lines", F.split("text", "\n", -1))
-    long_line = lambda line: _n_words(line) >= PASSAGE_WORDS
-    marks = F.transform("_lines", lambda line: F.struct(F.xxhash64(line).alias("hash"), long_line(line).alias("long")))
-    marked = lines.withColumn("_marks", marks)
 
-    def ends(mark: Column, i: Column) -> Column:
-        """Whether a chunk ends after line i (from 0)."""
-        following = F.get("_marks", i + 1)
-        before = F.coalesce(F.get("_marks", i - 1)["hash"], F.lit(0))
-        rolled = F.shiftleft(before, 1).bitwiseXOR(F.shiftrightunsigned(before, 63)).bitwiseXOR(mark["hash"])
-        same = before == mark["hash"]  # else equal lines never end a chunk, or always do
-        return following.isNull() | mark["long"] | following["long"] | same | (F.pmod(rolled, F.lit(LINES_A_BOUNDARY)) == 0)
+def _shortest_passages(lines: Column) -> Column:
+    """The shortest passages that begin or end at each line, as first line * 2**32 + last line (from 1)."""
+    # A line as long as a passage is one by itself, so its further words change nothing.
+    n_words = lambda line: F.least(F.regexp_count(line, F.lit(r"\S+")), F.lit(PASSAGE_WORDS))
+    line_of_word = F.flatten(F.transform(lines, lambda line, i: F.array_repeat(i + 1, n_words(line))))
 
-    flagged = F.transform("_marks", lambda mark, i: F.when(ends(mark, i), i + 1))
-    return marked.withColumn("_ends", F.array_compact(flagged)).drop("_marks")
+    def within(of: Column) -> Column:
+        def passage(first: Column, i: Column) -> Column:
+            """The lines of PASSAGE_WORDS words from word i on, if they begin or end with a line."""
+            last = F.get(of, i + PASSAGE_WORDS - 1)
+            begins = ~first.eqNullSafe(F.get(of, i - 1))
+            ends = ~last.eqNullSafe(F.get(of, i + PASSAGE_WORDS))
+            return F.when(last.isNotNull() & (begins | ends), F.shiftleft(first.cast("long"), 32) + last)
 
+        return F.array_distinct(F.array_compact(F.transform(of, passage)))
 
-def _runs() -> Column:
-    """First line (from 1), number of lines and text of each chunk and its runs of several lines."""
-
-    def run(first: Column, last: Column) -> Column:
-        text = F.array_join(F.slice("_lines", first, last - first + 1), "\n")
-        return F.struct(first.alias("line"), (last - first + 1).alias("lines"), text.alias("text"))
-
-    def within(last: Column, i: Column) -> Column:
-        first = F.coalesce(F.get("_ends", i - 1), F.lit(0)) + 1
-        longer = lambda a: F.transform(F.sequence(a + 1, F.least(last, a + RUN_LINES - 1)), lambda b: run(a, b))
-        several = F.flatten(F.transform(F.sequence(first, last - 1), longer))
-        return F.when(first == last, F.array(run(first, last))).otherwise(several)
-
-    return F.flatten(F.transform("_ends", within))
+    return F.flatten(F.transform(F.array(line_of_word), within))  # the array is made once, not for each word
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """The runs to remove: ``doc_id``, ``_text`` (hash of the text), ``line`` and ``lines``.
+    """The passages to remove: ``doc_id``, ``_text`` (hash of the text), ``line`` and ``lines``.
 
-    Runs may overlap. One counts if it has at least PASSAGE_WORDS words, or several lines and at
-    least CHUNK_WORDS words. Null texts have none.
+    Passages may overlap. One that overlaps its own first place stays, so a text that
+    repeats the same lines keeps a whole passage of them. Null texts have none.
     """
-    texts = _with_chunks(docs.select("doc_id", F.xxhash64("text").alias("_text"), "text").where("text is not null"))
-    chunks = texts.select("doc_id", "_text", F.explode(_runs()).alias("_chunk")).select("doc_id", "_text", "_chunk.*")
-    words = _n_words(F.col("text")) + F.col("lines") - 1
-    chunks = chunks.where((words >= PASSAGE_WORDS) | (F.col("lines") > 1) & (words >= CHUNK_WORDS))
-    chunks = chunks.withColumn("_hash", F.xxhash64("text"))
-    place = F.struct("doc_id", "_text", "line")
-    first = chunks.groupBy("_hash").agg(F.min(place).alias("_first"), F.count("*").alias("_n")).where("_n > 1")
-    found = join_sized(chunks, saved(first.drop("_n")), "_hash").withColumn("_leads", place.eqNullSafe(F.col("_first")))
-    known = saved(found)
-    leaders = known.where("_leads").select("_hash", F.col("text").alias("_same")).distinct()
-    return known.where("not _leads").join(leaders, "_hash").where("text = _same").select("doc_id", "_text", "line", "lines").distinct()
+    texts = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("_text"), F.split("text", "\n", -1).alias("_lines"))
+    each = texts.withColumn("_passages", _shortest_passages(F.col("_lines"))).withColumn("_passage", F.explode("_passages"))
+    line = F.shiftright("_passage", 32).cast("int")
+    lines = F.col("_passage").bitwiseAND(0xFFFFFFFF).cast("int") - line + 1
+    text = F.array_join(F.slice("_lines", line, lines), "\n")
+    passages = each.select(
+        "doc_id", "_text", line.alias("line"), lines.alias("lines"), F.xxhash64(text).alias("_hash"), F.unhex(F.sha2(text, 256)).alias("_sha")
+    )
+    several = saved(passages.groupBy("_hash").count().where("count > 1").select("_hash"))
+    known = saved(join_sized(passages, several, "_hash").drop("_hash"))
+    first = known.groupBy("_sha").agg(F.min(F.struct("doc_id", "_text", "line")).alias("_first"), F.count("*").alias("_n"))
+    found = join_sized(known, saved(first.where("_n > 1").drop("_n")), "_sha")
+    same_text = F.col("doc_id").eqNullSafe(F.col("_first.doc_id")) & (F.col("_text") == F.col("_first._text"))
+    return found.where(~same_text | (F.col("line") >= F.col("_first.line") + F.col("lines"))).select("doc_id", "_text", "line", "lines")
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
