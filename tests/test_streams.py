@@ -12,7 +12,7 @@ from tests.tables import write_tables
 from topicpulse.operators.logs import latest_commits
 from topicpulse.plans import live, streams
 from topicpulse.plans.inputs import Inputs
-from topicpulse.schemas import POSTS
+from topicpulse.schemas import POSTS, SEARCH_POLLS
 from topicpulse.sources.tables import stream_table
 from topicpulse.sinks import sql
 from topicpulse.streaming import commits, landing, sentiment
@@ -241,3 +241,35 @@ def test_the_live_flow_goes_on_after_a_restart(spark, scratch):
     later.write.mode("append").parquet(f"{folder}/posts.parquet")
     assert run() == sorted([*first, ("dog", "2", "0")])
     spark.sql("DROP TABLE live_test")
+
+
+def test_the_live_flow_takes_polls_that_land_while_it_runs(spark, scratch):
+    polls = lambda *ids: [(p, 1, H, None, "ok", 200, None) for p in ids]
+    folder = write_tables(spark, f"{scratch}/tables", posts=[(1, "ann", "en", "cat good")], polls=polls(1))
+    sql.create_catalog_table(spark, "live_polls_test", f"{scratch}/live_polls_test")
+    settings = live.LiveSettings(interval="100 milliseconds", table="live_polls_test")
+
+    def land(name, rows, schema):
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{folder}/{name}.parquet")
+
+    # Made-up posts of later polls: one lands after its poll, two before theirs.
+    post = lambda post_id, poll_id, text: (post_id, poll_id, "bo", "en", text, H, H)
+    steps = [
+        (lambda: None, 1),
+        (lambda: (land("search_polls", polls(2), SEARCH_POLLS), land("posts", [post(2, 2, "dog good")], POSTS)), 2),
+        (lambda: land("posts", [post(3, 3, "dog good"), post(9, 4, "cat good")], POSTS), 2),
+        (lambda: land("search_polls", polls(3), SEARCH_POLLS), 3),
+        (lambda: land("posts", [post(5, 2, "cat good")], POSTS), 4),
+        (lambda: land("search_polls", polls(4), SEARCH_POLLS), 5),
+    ]
+    queries = live.start_live(spark, folder, f"{scratch}/flow", settings)
+    try:
+        for step, messages in steps:
+            step()
+            for query in queries:
+                query.processAllAvailable()
+            assert sum(int(r.sentimentPos) for r in sql.read_back(spark, "live_polls_test").collect()) == messages
+    finally:
+        for query in queries:
+            query.stop()
+    spark.sql("DROP TABLE live_polls_test")

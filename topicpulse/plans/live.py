@@ -21,6 +21,7 @@ from topicpulse.sources.tables import stream_landed_table
 from topicpulse.sources.word_lists import lexicon_load, read_word_list_files
 from topicpulse.streaming import ingest
 from topicpulse.streaming.sentiment import scored_messages
+from topicpulse.streaming.waiting import with_landed_polls
 from topicpulse.workspace import run_dir
 
 
@@ -48,8 +49,8 @@ def start_live(
     """Start publishing new posts and scoring the topics; both run until they are stopped.
 
     ``folder`` keeps the checkpoints, the cursor and folder topics. Starting again
-    with the same one goes on where the streams stopped. New polls are seen at a
-    restart.
+    with the same one goes on where the streams stopped. Polls are read anew in every
+    batch, and posts that land before their poll wait for it.
     """
     src = Inputs(spark, tables_dir)
     lines = read_word_list_files(spark, *settings.word_files) if settings.word_files else src.table("word_lists")
@@ -66,15 +67,22 @@ def start_live(
         rows = result_rows(topic_totals(scored_messages(messages, lexicon)), clock=None)
         sql.append(rows, settings.table, settings.url, settings.properties)
 
-    rounds = ingest.query_rounds(src.table("search_polls"), query_id)
-    publishing = ingest.ingest_batch_fn(keywords, rounds, topics, f"{folder}/copies", f"{folder}/round_maxima", kafka)
+    def publish_new(batch: DataFrame, batch_id: int) -> None:
+        polls = src.table("search_polls")
+        ready = with_landed_polls(batch, polls, f"{folder}/waiting", batch_id)
+        rounds = ingest.query_rounds(polls, query_id)
+        ingest.ingest_batch_fn(keywords, rounds, topics, f"{folder}/copies", f"{folder}/round_maxima", kafka)(ready, batch_id)
+
     if kafka:
         names = [r.topic for r in keywords.select("topic").distinct().collect()]
         published = kafka_stream(spark, settings.brokers, names, None)
     else:
         published = stream_published(spark, topics)
     posts = stream_landed_table(spark, tables_dir, "posts")
-    return start(posts, "posts", publishing), start(published, "topics", append_totals)
+    # Without rows of its own, this starts a batch for waiting posts when polls land.
+    polls = stream_landed_table(spark, tables_dir, "search_polls").where(F.lit(False))
+    posts = posts.union(polls.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in posts.schema]))
+    return start(posts, "posts", publish_new), start(published, "topics", append_totals)
 
 
 def live_keyword_sentiment(
