@@ -70,6 +70,18 @@ def test_notices_need_most_of_their_words(spark):
     assert licenses.license_notices(documents(spark, [])).count() == 0
 
 
+def test_similar_notices_are_told_apart(spark):
+    names = {"gpl": "GNU General", "agpl": "GNU Affero General", "lgpl": "GNU Lesser General", "eclipse": "Eclipse", "mpl": "Mozilla"}
+    text = "This program is available to you, subject to and under the terms of the {} Public License as published."
+    texts = {label: text.format(name) for label, name in names.items()}
+    texts["mit-notice"] = (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated files, to deal "
+        "in it without restriction, including the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell it"
+    )
+    rows = licenses.license_notices(documents(spark, list(enumerate(texts.values())))).collect()
+    assert {r.row.doc_id: {m.label for m in r.matches} for r in rows} == {i: {label} for i, label in enumerate(texts)}
+
+
 STRICT = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",

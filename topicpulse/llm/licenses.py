@@ -1,8 +1,8 @@
 """Find license notices by an exact set-similarity join of text blocks and templates.
 
 A text is cut into overlapping blocks of words. A block matches a template if it
-holds at least the wanted share of the template's distinct words. The words of all
-templates are ordered by how many documents have them, rarest first. Then
+holds at least the wanted share of the template's distinct words, and all of those
+that tell it from similar notices. The words of all templates are ordered by how many documents have them, rarest first. Then
 
 - a matching block has at least one word of the template's prefix, the first words
   that can't all be missing (prefix filter);
@@ -39,6 +39,7 @@ class Template:
     text: str
     share: float = 0.8
     phrase: bool = False
+    telling: tuple[str, ...] = ()  # words without which it is another notice
 
     @property
     def words(self) -> list[str]:
@@ -53,15 +54,15 @@ PHRASES = [
 ]
 #: Opening words of well-known notices.
 NOTICES = [
-    Template("agpl", "under the terms of the GNU Affero General Public License"),
-    Template("lgpl", "under the terms of the GNU Lesser General Public License"),
-    Template("mpl", "subject to the terms of the Mozilla Public License"),
+    Template("agpl", "under the terms of the GNU Affero General Public License", telling=("affero",)),
+    Template("lgpl", "under the terms of the GNU Lesser General Public License", telling=("lesser",)),
+    Template("mpl", "subject to the terms of the Mozilla Public License", telling=("mozilla",)),
     Template("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     Template("mit-notice", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    Template("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose"),
+    Template("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose", telling=("purpose",)),
     Template("unlicense", "This is free and unencumbered software released into the public domain"),
-    Template("cc-attribution", "licensed under a Creative Commons Attribution License"),
-    Template("eclipse", "available under the terms of the Eclipse Public License"),
+    Template("cc-attribution", "licensed under a Creative Commons Attribution License", telling=("attribution",)),
+    Template("eclipse", "available under the terms of the Eclipse Public License", telling=("eclipse",)),
 ]
 
 
@@ -104,7 +105,7 @@ def license_notices(docs: DataFrame, templates: list[Template] | None = None) ->
         prefix = len(tokens) - needed + 1
         prefixes.update(tokens[:prefix])
         values = {"label": t.label, "phrase": t.phrase, "needed": needed, "prefix": prefix, "size": len(tokens)}
-        arrays = {"tokens": _texts(tokens), "words": _texts(t.words)}
+        arrays = {"tokens": _texts(tokens), "words": _texts(t.words), "telling": _texts(list(t.telling)).cast("array<string>")}
         compared.append(F.struct(*[F.lit(v).alias(k) for k, v in values.items()], *[v.alias(k) for k, v in arrays.items()]))
 
     texts = docs.select(F.struct("*").alias("row"), words_of(F.col("text")).alias("words"))
@@ -129,6 +130,7 @@ def license_notices(docs: DataFrame, templates: list[Template] | None = None) ->
                 & F.arrays_overlap(F.slice(t["tokens"], F.lit(1), t["prefix"]), b["known"])
                 & (follow >= t["needed"])
                 & (F.size(common) >= t["needed"])
+                & (F.size(F.array_except(t["telling"], b["known"])) == 0)
             )
 
         def place(t: Column) -> Column:
