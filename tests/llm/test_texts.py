@@ -126,6 +126,15 @@ def test_strict_personal_data_is_what_the_patterns_find(spark):
     assert got == sorted(expected)
 
 
+def test_keys_of_any_length_are_proposed(spark):
+    # Made up for the test: none of these is a real key or token.
+    keys = ["ghp_" + "aB3x" * 32, "k" * 70 + "7" + "q" * 10, "eyJ" + "a1_-" * 20_000, "abcd1234" * 2]
+    others = ["a" * 50_000, "abcd1234abcd123"]
+    docs = documents(spark, [(i, f"the key {k}, here") for i, k in enumerate(keys + others)])
+    found = {r.row.doc_id: [(s.start, s.end) for s in r.spans if personal_data.KINDS[s.kind] == "secret"] for r in personal_data.proposed_spans(docs).collect()}
+    assert found == {i: [(8, 8 + len(k))] for i, k in enumerate(keys)} | {len(keys): [], len(keys) + 1: []}
+
+
 def test_votes_alone_tell_reliable_labelers():
     r = np.random.default_rng(1)
     truth = r.random(4000) < 0.3

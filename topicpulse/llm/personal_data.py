@@ -39,7 +39,7 @@ STRICT = {
 LOOSE = {
     "local phone": ("phone", r"(?<![0-9+(. -])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])"),
     "spelled email": ("email", r"(?i)\b[a-z0-9._-]{1,64}[ ]?[\[(](?:at)[\])][ ]?[a-z0-9-]{1,64}[ ]?(?:\.|[\[(]dot[\])])[ ]?[a-z]{2,12}\b"),
-    "key": ("secret", r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,64}[0-9])[A-Za-z0-9_-]{16,128}(?![A-Za-z0-9_-])"),
+    "key": ("secret", r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{16,}+"),
 }
 #: What has to be in a text for a pattern to match at all.
 NEEDS = {"email": "@", "ip": ".", "phone": "+", "spelled email": "("}
