@@ -8,6 +8,10 @@ costs). Pieces are placed from long to short; each goes to the open sequence
 whose residual capacities have the smallest weighted norm after taking it, among
 those with room in every respect, or to a new sequence.
 
+With the limits set here only the tokens can run out: 1024 tokens are never more than
+1024 pieces, and never cost more than 1024 squared. The other two capacities only weigh
+in the choice of a sequence.
+
 Pieces are dealt by hash into groups of a bounded number of rows that are packed
 independently, so the work grows with the corpus and no task sees more than one
 group at a time. A group wastes at most a few sequences out of thousands.
