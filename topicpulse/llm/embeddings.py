@@ -6,10 +6,11 @@ lines. The window and the number of collisions that a pair needs are calibrated
 on random pairs at exactly the threshold, so that nearly all of these pass; a pair
 that passes is then compared by its cosine in double precision.
 
-Counting needs candidates. Each line's order is cut in its middle, and several
-lines together divide the vectors into cells; pairs are counted within cells. The
-number of lines for a division grows with the logarithm of the number of vectors,
-so cells stay small, and the number of divisions follows from the wanted recall.
+Counting needs candidates. Further random directions each cut the vectors in two, by
+the sign of their projection, and several together divide them into cells; all pairs
+in a cell are counted. The number of directions for a division grows with the
+logarithm of the number of vectors, so cells stay small unless the vectors share a
+mean direction, and the number of divisions follows from the wanted recall.
 
 Equal vectors are handled as one. A pair that shares cells in several divisions
 counts in the first only, so links are added up without ever listing pairs.
