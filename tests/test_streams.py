@@ -15,7 +15,7 @@ from topicpulse.plans.inputs import Inputs
 from topicpulse.schemas import POSTS, SEARCH_POLLS
 from topicpulse.sources.tables import stream_table
 from topicpulse.sinks import sql
-from topicpulse.streaming import commits, landing, sentiment
+from topicpulse.streaming import commits, landing, offsets, sentiment
 from topicpulse.streaming.runner import run_available
 
 H = dt.datetime(2026, 3, 1, 10)
@@ -67,6 +67,37 @@ def test_restart_and_redelivery_keep_each_batch_once(spark, scratch):
     assert running == {"cat": (3, 3, 1), "dog": (2, 2, 1)}
 
 
+def test_delivery_in_other_batches_changes_nothing(spark, scratch):
+    folder = write_tables(spark, scratch, topic_log=LOG)
+    fn = sentiment.sentiment_batch_fn(f"{scratch}/sink", Inputs(spark, folder).scoring_lexicon)
+    log = Inputs(spark, folder).table("topic_log")
+    expected = None
+    for name, parts in {"in two": ["offset < 2", "offset >= 2"], "at once": ["true"], "turned": ["offset >= 1", "offset < 3"]}.items():
+        for part in parts:
+            log.where(part).coalesce(1).write.mode("append").parquet(f"{scratch}/{name}")
+            run_available(stream_table(spark, f"{scratch}/{name}", "topic_log"), f"{scratch}/{name}-cp", fn)
+        got = _by_key(sentiment.read_sink(spark, f"{scratch}/sink"))
+        expected = expected or got
+        assert got == expected and got[(H, "cat")] == (2, 1)
+    sentiment.compact_sink(spark, f"{scratch}/sink", f"{scratch}/compact")
+    assert _by_key(sentiment.read_sink(spark, f"{scratch}/compact")) == expected
+
+
+def test_counted_offsets_take_a_row_for_each_gap_not_each_record(spark):
+    gaps = {500, 501, 70_000}
+    records = spark.range(100_000).where(~F.col("id").isin(gaps)).select(
+        F.lit("cat").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset")
+    )
+    ranges = offsets.offset_ranges(records.union(records.where("offset % 7 = 0")))
+    found = sorted((r.first_offset, r.last_offset) for r in ranges.collect())
+    assert found == [(0, 499), (502, 65_535), (65_536, 69_999), (70_001, 99_999)]
+    more = records.union(spark.createDataFrame([("cat", 0, 70_000), ("cat", 1, 3), ("dog", 0, 3)], records.schema))
+    left = offsets.outside_ranges(more, ranges).collect()
+    assert sorted(map(tuple, left)) == [("cat", 0, 70_000), ("cat", 1, 3), ("dog", 0, 3)]
+    parts = [offsets.offset_ranges(records.where(F.col("offset") % 3 == i)) for i in range(3)]
+    assert sorted((r.first_offset, r.last_offset) for r in offsets.merged_ranges(parts[0].union(parts[1]).union(parts[2])).collect()) == found
+
+
 def test_lexicon_change_applies_from_next_batch(spark, scratch):
     folder = write_tables(spark, scratch, topic_log=LOG)
     lists = {"current": Inputs(spark, folder).table("word_lists")}
@@ -186,7 +217,7 @@ def test_an_hour_split_over_batches_keeps_all_its_messages(spark, scratch):
     fn = sentiment.sentiment_batch_fn(f"{scratch}/sink", Inputs(spark, folder).scoring_lexicon)
     for offset in (0, 1, 0, 2, 3, 5):  # the first record is archived twice, in different batches
         log.where(F.col("offset") == offset).write.mode("append").parquet(f"{scratch}/landing")
-        records = sentiment.unique_records(stream_table(spark, f"{scratch}/landing", "topic_log"))
+        records = stream_table(spark, f"{scratch}/landing", "topic_log")
         run_available(records, f"{scratch}/cp", fn)
     got = _by_key(sentiment.read_sink(spark, f"{scratch}/sink"))
     assert got == _by_key(streams.microbatch_sentiment(spark, folder))

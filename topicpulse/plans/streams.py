@@ -48,7 +48,7 @@ def microbatch_sentiment(
     src = Inputs(spark, tables_dir)
     base = run_dir(spark, "microbatch_sentiment")
     fn = sentiment.sentiment_batch_fn(f"{base}/sink", src.scoring_lexicon, clock=clock)
-    log = sentiment.unique_records(stream_landed_table(spark, tables_dir, "topic_log", files_per_batch))
+    log = stream_landed_table(spark, tables_dir, "topic_log", files_per_batch)
     run_available(log, f"{base}/checkpoint", fn)
     return sentiment.read_sink(spark, f"{base}/sink")
 
@@ -61,7 +61,7 @@ def lexicon_refresh_stream(
     fn = sentiment.sentiment_batch_fn(
         f"{base}/sink", lambda: Inputs(spark, tables_dir).scoring_lexicon(), reload_each_batch=True, clock=clock
     )
-    log = sentiment.unique_records(stream_landed_table(spark, tables_dir, "topic_log", files_per_batch))
+    log = stream_landed_table(spark, tables_dir, "topic_log", files_per_batch)
     run_available(log, f"{base}/checkpoint", fn)
     return sentiment.read_sink(spark, f"{base}/sink")
 
@@ -76,8 +76,8 @@ def sentiment_stream_restart(
     """Stop the stream after the batch that reaches ``stop_hour`` wrote its rows, then restart it.
 
     The stopping batch fails after its sink write and before its commit. The
-    restarted query runs it again from the checkpoint and its rows are replaced,
-    so the sink holds every batch once.
+    restarted query runs it again from the checkpoint. The sink has its records
+    already and takes none of them twice.
     """
     src = Inputs(spark, tables_dir)
     base = run_dir(spark, "sentiment_stream_restart")
@@ -85,7 +85,7 @@ def sentiment_stream_restart(
     stopping = sentiment.sentiment_batch_fn(
         sink, src.scoring_lexicon, clock=clock, stop_after_hour=_epoch_hour(stop_hour)
     )
-    log = sentiment.unique_records(stream_landed_table(spark, tables_dir, "topic_log", files_per_batch))
+    log = stream_landed_table(spark, tables_dir, "topic_log", files_per_batch)
     try:
         run_available(log, checkpoint, stopping)
     except StreamingQueryException as err:
@@ -101,12 +101,12 @@ def sink_upsert(
     """The same totals with every batch delivered twice, the second time after all others.
 
     The second delivery is the stream run again from an empty checkpoint into the
-    same sink: batches come under their own ids, so each replaces its own rows.
+    same sink, which knows the offsets that it holds and takes no record twice.
     """
     src = Inputs(spark, tables_dir)
     base = run_dir(spark, "sink_upsert")
     fn = sentiment.sentiment_batch_fn(f"{base}/sink", src.scoring_lexicon, clock=clock)
-    log = sentiment.unique_records(stream_landed_table(spark, tables_dir, "topic_log", files_per_batch))
+    log = stream_landed_table(spark, tables_dir, "topic_log", files_per_batch)
     for delivery in ("first", "second"):
         run_available(log, f"{base}/checkpoint-{delivery}", fn)
     return sentiment.read_sink(spark, f"{base}/sink")

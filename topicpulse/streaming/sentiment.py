@@ -2,15 +2,17 @@
 
 Each micro-batch's totals start from zero: ``foreachBatch`` scores the
 batch's distinct records and sums them per (batch hour, topic) inside the
-batch.  Archived repeats that arrive in different batches are dropped by the stream's
-own state before they get here (see :func:`unique_records`).
-
-The sink has a row per (hour, topic) for each batch that held messages of the
-hour, so it stays small however large the input grows.  Each batch writes one
-partition named by its batch id with a dynamic partition overwrite, so a
-retried or re-delivered batch replaces exactly its own rows.  Reading the sink
-adds up the batches: an hour that arrives in several batches, early or late,
-keeps the messages of all of them.
+batch.
+
+The sink also knows which records it holds, as ranges of offsets (see
+:mod:`topicpulse.streaming.offsets`), and a batch only adds records that are in none of
+them. So a record counts once, whether it was archived twice, its batch runs again after
+a failure, or everything is delivered anew in other batches or another order. No stream
+state is needed for it. A batch appends its totals and offsets in one file, which is there
+whole or not at all. One stream at a time may write to a sink.
+
+Reading the sink adds up the batches: an hour that arrives in several batches, early or
+late, keeps the messages of all of them.
 """
 
 from __future__ import annotations
@@ -25,11 +27,13 @@ from topicpulse.functions.time import MICROS_PER_HOUR, utc_hour
 from topicpulse.operators.lexicon import InlineLexicon, inline_lexicon
 from topicpulse.operators.logs import RECORD_KEY
 from topicpulse.operators.scoring import score, score_columns
-from topicpulse.sinks.tables import overwrite_partitions
+from topicpulse.sinks.tables import read_if_exists
+from topicpulse.streaming.offsets import RANGE, merged_ranges, offset_ranges, outside_ranges
 
+#: Rows of totals have no offsets, rows of offsets no totals.
 SINK_SCHEMA = (
     "batch_start timestamp, topic string, sentimentPos string, sentimentNeg string, "
-    "timestamp string, batch_hour long, delivery long"
+    "timestamp string, partition int, first_offset long, last_offset long"
 )
 
 LexiconSource = Callable[[], "InlineLexicon | DataFrame"]
@@ -39,11 +43,6 @@ class StopAfterWrite(RuntimeError):
     """Raised by a batch after its sink write, before the batch is committed."""
 
 
-def unique_records(stream: DataFrame) -> DataFrame:
-    """Each record of the topic log once, whichever batches its repeats arrive in."""
-    return stream.where(F.col("value").isNotNull()).dropDuplicates(RECORD_KEY)
-
-
 def batch_messages(batch: DataFrame) -> DataFrame:
     """Records of a batch with a value, decoded: ``topic, partition, offset, text, batch_start``."""
     return batch.where(F.col("value").isNotNull()).select(
@@ -60,22 +59,28 @@ def scored_messages(msgs: DataFrame, lexicon: InlineLexicon | DataFrame) -> Data
     return score(keyed, lexicon, key=["_row"]).drop("_row")
 
 
-def batch_totals(batch: DataFrame, lexicon: InlineLexicon | DataFrame) -> DataFrame:
-    """Totals per (batch_start, topic) of one batch, starting from zero.
+def unique_scores(batch: DataFrame, lexicon: InlineLexicon | DataFrame) -> DataFrame:
+    """The scores of a batch's records, each once: the record key, ``batch_start, pos, neg``.
 
-    Each record is scored where it is read; archived repeats of a record are
-    then dropped on the record key with only the key, hour and scores
-    carried, so no message text is shuffled.
+    Each record is scored where it is read; archived repeats are then dropped with
+    only the key, hour and scores carried, so no message text is shuffled.
     """
-    scored = scored_messages(batch_messages(batch), lexicon).drop("text")
-    unique = scored.dropDuplicates(RECORD_KEY)
-    return unique.groupBy("batch_start", "topic").agg(
+    return scored_messages(batch_messages(batch), lexicon).drop("text").dropDuplicates(RECORD_KEY)
+
+
+def hour_totals(scores: DataFrame) -> DataFrame:
+    return scores.groupBy("batch_start", "topic").agg(
         F.sum("pos").cast("long").alias("pos"), F.sum("neg").cast("long").alias("neg")
     )
 
 
+def batch_totals(batch: DataFrame, lexicon: InlineLexicon | DataFrame) -> DataFrame:
+    """Totals per (batch_start, topic) of one batch, starting from zero."""
+    return hour_totals(unique_scores(batch, lexicon))
+
+
 def sink_rows(totals: DataFrame, clock: str | None = None) -> DataFrame:
-    """The sink layout: four strings per row plus the batch key columns."""
+    """The sink layout: four strings per row and the hour they belong to."""
     ts = F.current_timestamp() if clock is None else F.to_timestamp(F.lit(clock))
     return totals.select(
         "batch_start",
@@ -83,19 +88,35 @@ def sink_rows(totals: DataFrame, clock: str | None = None) -> DataFrame:
         F.col("pos").cast("string").alias("sentimentPos"),
         F.col("neg").cast("string").alias("sentimentNeg"),
         format_stamp(ts).alias("timestamp"),
-        (F.unix_micros("batch_start") / F.lit(MICROS_PER_HOUR)).cast("long").alias("batch_hour"),
     ).na.drop("any")
 
 
 def read_sink(spark: SparkSession, sink: str) -> DataFrame:
     """The sink read back, typed and added up over batches: ``batch_start, topic, pos, neg``."""
-    rows = spark.read.schema(SINK_SCHEMA).parquet(sink)
+    rows = spark.read.schema(SINK_SCHEMA).parquet(sink).where(F.col("first_offset").isNull())
     return rows.groupBy("batch_start", "topic").agg(
         F.sum(F.col("sentimentPos").cast("long")).alias("pos"),
         F.sum(F.col("sentimentNeg").cast("long")).alias("neg"),
     )
 
 
+def counted_ranges(spark: SparkSession, sink: str) -> DataFrame | None:
+    """The offsets that the sink holds, or None before the first batch."""
+    rows = read_if_exists(spark, sink, SINK_SCHEMA)
+    return None if rows is None else rows.where(F.col("first_offset").isNotNull()).select(*RANGE)
+
+
+def append_to_sink(totals: DataFrame, ranges: DataFrame, sink: str, clock: str | None = None) -> None:
+    """Append totals and the offsets that they cover as one file."""
+    both = sink_rows(totals, clock).unionByName(ranges, allowMissingColumns=True)
+    both.repartition(1).write.mode("append").parquet(sink)
+
+
+def compact_sink(spark: SparkSession, sink: str, target: str, clock: str | None = None) -> None:
+    """Write the sink to a new folder with one row per hour and topic and as few ranges as possible."""
+    append_to_sink(read_sink(spark, sink), merged_ranges(counted_ranges(spark, sink)), target, clock)
+
+
 def sentiment_batch_fn(
     sink: str,
     lexicon: LexiconSource,
@@ -103,7 +124,7 @@ def sentiment_batch_fn(
     clock: str | None = None,
     stop_after_hour: int | None = None,
 ) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` function that totals a batch and writes it to ``sink`` as one delivery.
+    """The ``foreachBatch`` function that totals a batch's new records and appends them to ``sink``.
 
     With ``reload_each_batch`` the lexicon is read again at the start of every
     batch, so a changed word list applies from the next batch without a
@@ -115,16 +136,17 @@ def sentiment_batch_fn(
 
     def run(batch: DataFrame, batch_id: int) -> None:
         lex = _resolve(lexicon()) if reload_each_batch else fixed
-        totals = batch_totals(batch, lex)
-        rows = sink_rows(totals, clock).withColumn("delivery", F.lit(batch_id).cast("long")).persist()
+        scores = unique_scores(batch, lex)
+        counted = counted_ranges(batch.sparkSession, sink)
+        new = (scores if counted is None else outside_ranges(scores, counted)).persist()
         try:
-            overwrite_partitions(rows, sink, ["delivery"])
+            append_to_sink(hour_totals(new), offset_ranges(new), sink, clock)
             if stop_after_hour is not None:
-                hit = rows.where(F.col("batch_hour") >= F.lit(stop_after_hour)).limit(1).count()
-                if hit:
+                hours = F.unix_micros("batch_start") / F.lit(MICROS_PER_HOUR)
+                if not new.where(hours >= F.lit(stop_after_hour)).isEmpty():
                     raise StopAfterWrite(f"stopped after writing batch {batch_id}")
         finally:
-            rows.unpersist()
+            new.unpersist()
 
     return run
 
