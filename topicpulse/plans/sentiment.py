@@ -19,7 +19,7 @@ from topicpulse.operators.scoring import score
 from topicpulse.operators.sizing import maybe_broadcast
 from topicpulse.plans.inputs import DEFAULT_QUERY, Inputs
 from topicpulse.sources.keywords import keyword_table
-from topicpulse.workspace import run_dir
+from topicpulse.workspace import run_dir, saved
 
 # Default processing-time clock for jobs that stamp their output.
 DEFAULT_CLOCK = "2026-04-01 00:00:00.120"
@@ -110,6 +110,17 @@ def drop_null_rows(spark: SparkSession, tables_dir: str, query_id: int = DEFAULT
     return joined.na.drop("any").select("topic", "pos", "neg")
 
 
+def account_name_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copies and totals of the posts that contain an account's name, for every account of any language.
+
+    Names are compared in lower case and, like all keywords, also found inside words.
+    """
+    src = Inputs(spark, tables_dir)
+    names = src.posts.select(F.lower("author").alias("topic")).where("topic <> ''").distinct()
+    keywords = saved(names.select(F.col("topic").alias("position"), "topic"))
+    return totals.topic_totals_with_copies(scored_copies(src.posts, keywords, src.scoring_lexicon()))
+
+
 def author_sentiment(spark: SparkSession, tables_dir: str, query_id: int = DEFAULT_QUERY) -> DataFrame:
     src = Inputs(spark, tables_dir)
     copies = scored_copies(src.posts, src.keywords(query_id), src.scoring_lexicon(), extra=("author",))
