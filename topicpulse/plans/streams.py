@@ -26,7 +26,7 @@ from topicpulse.sinks.topics import publish
 from topicpulse.sources.keywords import keyword_table
 from topicpulse.sources.kafka import kafka_stream
 from topicpulse.sources.tables import stream_landed_table
-from topicpulse.streaming import commits, ingest, landing, sentiment
+from topicpulse.streaming import changes, commits, ingest, landing, sentiment
 from topicpulse.streaming.runner import run_available
 from topicpulse.workspace import run_dir
 
@@ -151,7 +151,7 @@ def stream_post_dedupe(spark: SparkSession, tables_dir: str, files_per_batch: in
 def posts_landing(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Validated posts, one row per post, merged batch by batch; bad rows quarantined."""
     base = run_dir(spark, "posts_landing")
-    fn = landing.posts_landing_fn(Inputs(spark, tables_dir).table("search_polls"), base)
+    fn = landing.posts_landing_fn(lambda: Inputs(spark, tables_dir).table("search_polls"), base)
     run_available(stream_landed_table(spark, tables_dir, "posts", files_per_batch), f"{base}/checkpoint", fn)
     return landing.read_posts(spark, base)
 
@@ -174,6 +174,31 @@ def incremental_ingest(
     return copies.select("poll_id", "topic", "post_id")
 
 
+def gapless_ingest(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Producer rounds of every saved query that accept each post once, whatever the order of ids.
+
+    Returns the published copies: ``query_id, poll_id, topic, post_id``.
+    """
+    src = Inputs(spark, tables_dir)
+    base = run_dir(spark, "gapless_ingest")
+    keywords = keyword_table(src.table("keyword_queries"))
+    fn = ingest.gapless_batch_fn(keywords, lambda: src.table("search_polls"), base)
+    run_available(stream_landed_table(spark, tables_dir, "posts", files_per_batch), f"{base}/checkpoint", fn)
+    copies = spark.read.schema(ingest.GAPLESS_SCHEMA).parquet(f"{base}/copies")
+    return copies.select("query_id", "poll_id", "topic", "post_id")
+
+
+def topic_sentiment_changes(
+    spark: SparkSession, tables_dir: str, query_id: int = DEFAULT_QUERY, files_per_batch: int | None = None
+) -> DataFrame:
+    """How each poll changed the keywords' totals: new posts add, a newer copy of a post takes the old score back."""
+    src = Inputs(spark, tables_dir)
+    base = run_dir(spark, "topic_sentiment_changes")
+    fn = changes.changes_batch_fn(src.keywords(query_id), src.scoring_lexicon(), base)
+    run_available(stream_landed_table(spark, tables_dir, "posts", files_per_batch), f"{base}/checkpoint", fn)
+    return changes.read_changes(spark, base)
+
+
 def resume_from_commits(
     spark: SparkSession, tables_dir: str, consumer: str = DEFAULT_CONSUMER, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -12,6 +12,8 @@ is accepted whole.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,11 +21,14 @@ from topicpulse.operators.posts import english_posts
 from topicpulse.operators.ranking import running_max_before
 from topicpulse.operators.routing import route, with_lower
 from topicpulse.operators.sizing import maybe_broadcast
-from topicpulse.sinks.tables import overwrite_partitions, read_if_exists
+from topicpulse.sinks.tables import overwrite_partitions, part_of, read_if_exists, touched_parts
 from topicpulse.sinks.topics import foldered, publish, records
+from topicpulse.streaming.waiting import with_landed_polls
 
 MAXIMA_SCHEMA = "poll_id long, round_max long, batch_id long"
 COPIES_SCHEMA = "poll_id long, topic string, post_id long, batch_id long"
+ACCEPTED_SCHEMA = "query_id long, post_id long, part long, batch_id long"
+GAPLESS_SCHEMA = "query_id long, poll_id long, topic string, post_id long, batch_id long"
 
 
 def query_rounds(polls: DataFrame, query_id: int) -> DataFrame:
@@ -165,3 +170,41 @@ def ingest_batch_fn(
             cursors.unpersist()
 
     return run
+
+
+def first_rounds(rows: DataFrame, polls: DataFrame) -> DataFrame:
+    """The round that accepts each post of each query, its first: ``query_id, post_id, poll_id, text``."""
+    rounds = polls.where(F.col("status") == "ok").select("poll_id", "query_id")
+    posts = english_posts(rows).select("poll_id", "post_id", "text").join(maybe_broadcast(rounds), "poll_id")
+    return posts.groupBy("query_id", "post_id").agg(F.min("poll_id").alias("poll_id"), F.min_by("text", "poll_id").alias("text"))
+
+
+def gapless_batch_fn(keywords: DataFrame, polls: Callable[[], DataFrame], base: str):
+    """``foreachBatch`` function of the ingest that goes by the posts it has seen, not by the largest id.
+
+    Accepted ids are kept per query, in parts by ranges of ids, and a batch reads only
+    those near its own posts. So a post that arrives after higher ids is published too,
+    and none twice. ``keywords`` has those of all queries; ``polls`` is read anew for each
+    batch, and posts that land before their poll wait for it. A batch that runs again
+    replaces its own rows.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        known, number = polls(), F.lit(batch_id).cast("long")
+        accepted = first_rounds(with_landed_polls(batch, known, f"{base}/waiting", batch_id), known)
+        before = touched_parts(batch, f"{base}/accepted", ACCEPTED_SCHEMA, batch_id)
+        if before is not None:
+            accepted = accepted.join(before, ["query_id", "post_id"], "left_anti")
+        accepted = accepted.persist()
+        try:
+            seen = accepted.select("query_id", "post_id", part_of().alias("part"), number.alias("batch_id"))
+            copies = route(with_lower(accepted), keywords, on=["query_id"]).withColumn("batch_id", number)
+            published = foldered(records(copies)).withColumn("batch_id", number)
+            overwrite_partitions(published, f"{base}/topics", ["folder", "batch_id"])
+            rows = copies.select("query_id", "poll_id", "topic", "post_id", "batch_id")
+            overwrite_partitions(rows, f"{base}/copies", ["batch_id"])
+            overwrite_partitions(seen, f"{base}/accepted", ["part", "batch_id"])
+        finally:
+            accepted.unpersist()
+
+    return run

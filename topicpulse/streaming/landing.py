@@ -7,13 +7,16 @@ batch lands nothing twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicpulse.functions.text import decode_utf8, is_valid_utf8
 from topicpulse.operators.logs import RECORD_KEY
 from topicpulse.operators.sizing import maybe_broadcast
-from topicpulse.sinks.tables import overwrite_partitions, read_if_exists
+from topicpulse.sinks.tables import IDS_A_DAY, newest_parts, overwrite_partitions, part_of, touched_parts
+from topicpulse.streaming.waiting import with_landed_polls
 
 CLEAN_LOG_SCHEMA = "partition int, offset long, text string, ts timestamp, topic string, batch_id long"
 QUARANTINE_LOG_SCHEMA = (
@@ -56,8 +59,6 @@ POSTS_TABLE_SCHEMA = (
     "latest struct<fetched_at: timestamp, poll_id: long>, part long, batch_id long"
 )
 POST_POLLS_SCHEMA = "post_id long, poll_id long, batch_id long"
-#: Post ids hold their creation time in milliseconds above 22 other bits.
-IDS_A_DAY = 86_400_000 << 22
 
 
 def validate_posts(posts: DataFrame, polls: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -104,36 +105,28 @@ def merge_posts(summaries: DataFrame) -> DataFrame:
     )
 
 
-def _newest_parts(table: DataFrame) -> DataFrame:
-    """The rows of the newest version of each part of the posts table."""
-    newest = table.groupBy("part").agg(F.max("batch_id").alias("batch_id"))
-    return table.join(newest, ["part", "batch_id"])
-
-
-def posts_landing_fn(polls: DataFrame, base: str, part_ids: int = IDS_A_DAY):
+def posts_landing_fn(polls: Callable[[], DataFrame], base: str, part_ids: int = IDS_A_DAY):
     """``foreachBatch`` function that merges landed posts into the table under ``base``.
 
-    The table is cut into parts by ranges of ``part_ids`` post ids. A batch writes a new
-    version of the parts that its posts fall into and leaves the others alone.
-    Versions are named by the batch, so a batch that runs again replaces its own
+    ``polls`` reads the polls anew for each batch. A post that lands before its poll is
+    quarantined and waits: once the poll has landed, the post is merged too.  The table
+    is cut into parts by ranges of ``part_ids`` post ids (see
+    :mod:`topicpulse.sinks.tables`), so a batch that runs again replaces its own rows
     and merges with what earlier batches left.  (post_id, poll_id) pairs live in
     a table of their own, so a post in a great many polls never becomes one large row.
     """
     table = f"{base}/table"
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        bid = F.lit(batch_id).cast("long")
-        valid, bad = validate_posts(batch, polls)
+        bid, part, known = F.lit(batch_id).cast("long"), part_of(ids=part_ids), polls()
+        valid, bad = validate_posts(with_landed_polls(batch, known, f"{base}/waiting", batch_id), known)
         overwrite_partitions(bad.withColumn("batch_id", bid), f"{base}/quarantine", ["batch_id"])
         pairs = valid.select("post_id", "poll_id").distinct()
         overwrite_partitions(pairs.withColumn("batch_id", bid), f"{base}/post_polls", ["batch_id"])
-        part = F.expr(f"post_id div {part_ids}")
         landed = summarize_posts(valid)
-        stored = read_if_exists(batch.sparkSession, table, POSTS_TABLE_SCHEMA)
-        if stored is not None:
-            touched = [r.part for r in valid.select(part.alias("part")).distinct().collect()]  # a number per part
-            earlier = stored.where(F.col("part").isin(touched) & (F.col("batch_id") < bid))
-            landed = merge_posts(_newest_parts(earlier).select(landed.columns).union(landed))
+        earlier = touched_parts(valid, table, POSTS_TABLE_SCHEMA, batch_id, part)
+        if earlier is not None:
+            landed = merge_posts(newest_parts(earlier).select(landed.columns).union(landed))
         overwrite_partitions(landed.withColumn("part", part).withColumn("batch_id", bid), table, ["part", "batch_id"])
 
     return run
@@ -142,7 +135,7 @@ def posts_landing_fn(polls: DataFrame, base: str, part_ids: int = IDS_A_DAY):
 def read_posts(spark: SparkSession, base: str) -> DataFrame:
     """The landed posts under ``base``, each with the number of polls that fetched it."""
     pairs = spark.read.schema(POST_POLLS_SCHEMA).parquet(f"{base}/post_polls").select("post_id", "poll_id").distinct()
-    return posts_view(_newest_parts(spark.read.schema(POSTS_TABLE_SCHEMA).parquet(f"{base}/table")), pairs)
+    return posts_view(newest_parts(spark.read.schema(POSTS_TABLE_SCHEMA).parquet(f"{base}/table")), pairs)
 
 
 def posts_view(table: DataFrame, post_polls: DataFrame) -> DataFrame:
