@@ -3,9 +3,10 @@
 Patterns propose spans. Four labelers vote for, against or not at all on each: its
 exact form, a gazetteer of well-known and reserved values, the words before it, and
 the mix of its characters. No span is labelled by hand. Expectation-maximisation
-estimates from the votes alone how reliable each labeler is and how likely each
-span is real, and a logistic classifier is trained on these probabilities. It sees
-the kind of span, all votes and the length.
+estimates from the votes alone how reliable each labeler is for each kind of data and how
+likely each span is real, and a logistic classifier is trained on these probabilities.
+It sees the kind of span, all votes and the length. A labeler is taken to be right more
+often than not, and one that doesn't vote says nothing.
 
 Estimation needs only how often each combination occurs, which is counted over all
 spans; there are at most a few thousand combinations, whatever the corpus. Spans of
@@ -49,7 +50,7 @@ _FORM = {
     "ip": r"^(?!0)[0-9.]+$",
     "card": r"^[3-6]",
     "phone": r"^[+(]?[0-9]{1,3}[) ]",
-    "secret": r"^(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64}|[A-Z0-9]{20}|[a-z]{2,4}_[A-Za-z0-9]{16,})$",
+    "secret": r"^(?=.*[A-Za-z])(?:(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64})|[A-Z0-9]{20}|[a-z]{2,4}_[A-Za-z0-9]{16,})$",
 }
 _KNOWN = {
     "email": (r"@(?:gmail|yahoo|hotmail|outlook|icloud|mail)[0-9.]", r"(?:^|[.@])(?:noreply|no-reply|localhost|invalid)\b"),
@@ -68,6 +69,9 @@ _CUES = {
 _NOT_CUES = r"(?i)(?:version|isbn|page|section|chapter|order|invoice|commit)[^.]{0,8}$"
 _BEFORE = 24
 _LENGTHS = (8, 12, 16, 20, 32)
+_SUM_BLOCK = 256
+#: A labeler's votes before any is counted: this many, and the share of right ones.
+_PRIOR_VOTES, _PRIOR_RIGHT = 10, 0.8
 
 
 def _count(text: Column, kept: str) -> Column:
@@ -100,6 +104,21 @@ def _votes(kind: str, match: Column, before: Column) -> list[Column]:
     ]
 
 
+def _running_sums(rows: DataFrame, numbers: str, out: str) -> DataFrame:
+    """Add the sums up to each of the ``numbers`` in an array, block by block so that long arrays take little time."""
+    total = lambda some: F.aggregate(some, F.lit(0), lambda a, b: a + b)
+    blocks = F.sequence(F.lit(0), F.floor((F.size(numbers) - 1) / _SUM_BLOCK).cast("int"))
+    sums = F.transform(blocks, lambda b: total(F.slice(numbers, b * _SUM_BLOCK + 1, F.lit(_SUM_BLOCK))))
+    rows = rows.withColumn("_sums", F.when(F.size(numbers) > 0, sums))
+    rows = rows.withColumn("_before", F.transform("_sums", lambda s, b: total(F.slice("_sums", F.lit(1), b))))
+
+    def up_to(number: Column, i: Column) -> Column:
+        place = i % _SUM_BLOCK
+        return F.get("_before", F.floor(i / _SUM_BLOCK).cast("int")) + total(F.slice(numbers, i - place + 1, place + 1))
+
+    return rows.withColumn(out, F.transform(numbers, up_to)).drop("_sums", "_before")
+
+
 def _located(docs: DataFrame, name: str, kind: str, pattern: str, strict: bool) -> DataFrame:
     """Add the column ``name``: the spans of one pattern with their votes.
 
@@ -109,12 +128,7 @@ def _located(docs: DataFrame, name: str, kind: str, pattern: str, strict: bool)
     cut = docs.withColumn("_hits", F.when(may, F.regexp_extract_all("text", F.lit(pattern), F.lit(0))))
     cut = cut.withColumn("_parts", F.when(F.size("_hits") > 0, F.split("text", pattern, -1)))
     moves = F.transform("_hits", lambda h, i: F.length(F.get("_parts", i)) + F.when(i > 0, F.length(F.get("_hits", i - 1))).otherwise(0))
-    ends = F.aggregate(
-        moves,
-        F.array().cast("array<int>"),
-        lambda done, move: F.concat(done, F.array(F.coalesce(F.get(done, F.size(done) - 1), F.lit(0)) + move)),
-    )
-    cut = cut.withColumn("_starts", F.when(F.size("_hits") > 0, ends))
+    cut = _running_sums(cut.withColumn("_moves", F.when(F.size("_hits") > 0, moves)), "_moves", "_starts")
 
     def span(hit: Column, i: Column) -> Column:
         start = F.get("_starts", i)
@@ -127,7 +141,7 @@ def _located(docs: DataFrame, name: str, kind: str, pattern: str, strict: bool)
         )
 
     spans = F.array_compact(F.transform("_hits", span))
-    return cut.withColumn(name, F.when(F.size("_starts") > 0, spans)).drop("_hits", "_parts", "_starts")
+    return cut.withColumn(name, F.when(F.size("_starts") > 0, spans)).drop("_hits", "_parts", "_moves", "_starts")
 
 
 def proposed_spans(docs: DataFrame) -> DataFrame:
@@ -145,21 +159,24 @@ def proposed_spans(docs: DataFrame) -> DataFrame:
 
 
 def estimate_truth(votes: np.ndarray, kinds: np.ndarray, weights: np.ndarray, rounds: int = 50) -> np.ndarray:
-    """How likely each combination of votes is real, by expectation-maximisation.
+    """How likely each combination of votes is real, by expectation-maximisation for each kind.
 
-    A labeler's votes are independent given the truth; its reliability is the share
-    of each vote among real and among false spans. The start is the majority vote.
+    A labeler is right with the same chance on real and on false spans, and labelers err
+    independently. ``votes`` are 2 for, 0 against and 1 for neither.
     """
-    real = np.clip(0.5 + (votes - 1).sum(axis=1) / (2 * votes.shape[1]), 0.05, 0.95)
-    for _ in range(rounds):
-        log_odds = np.zeros(len(real))
-        for kind in np.unique(kinds):
-            of = kinds == kind
-            log_odds[of] = np.log((weights[of] @ real[of] + 1) / (weights[of] @ (1 - real[of]) + 1))
-        for votes_of_one in votes.T:
-            shares = [np.bincount(votes_of_one, weights * p, 3) + 1 for p in (real, 1 - real)]
-            log_odds += np.log(shares[0] / shares[0].sum() / (shares[1] / shares[1].sum()))[votes_of_one]
-        real = 1 / (1 + np.exp(-np.clip(log_odds, -30, 30)))
+    real = np.empty(len(votes))
+    for kind in np.unique(kinds):
+        of = kinds == kind
+        signs, n = votes[of] - 1, weights[of]
+        right, share = np.full(votes.shape[1], _PRIOR_RIGHT), 0.5
+        for _ in range(rounds):
+            log_odds = np.log(share / (1 - share)) + signs @ np.log(right / (1 - right))
+            chance = 1 / (1 + np.exp(-log_odds))
+            agreed = np.where(signs > 0, chance[:, None], 1 - chance[:, None]) * (signs != 0)
+            right = (n @ agreed + _PRIOR_VOTES * _PRIOR_RIGHT) / (n @ (signs != 0) + _PRIOR_VOTES)
+            right = np.clip(right, 0.55, 0.98)
+            share = np.clip((n @ chance + 1) / (n.sum() + 2), 0.02, 0.98)
+        real[of] = chance
     return real
 
 
@@ -174,24 +191,22 @@ def train_classifier(features: np.ndarray, truth: np.ndarray, weights: np.ndarra
     return beta
 
 
-_SIZES = [len(KINDS), 3, 3, 3, 3, len(_LENGTHS) + 1]
-
-
-def _one_hot(rows: np.ndarray) -> np.ndarray:
-    return np.concatenate([np.eye(size)[rows[:, i]] for i, size in enumerate(_SIZES)], axis=1)
+def _features(rows: np.ndarray) -> np.ndarray:
+    """The kind and the length, one column for each value, and between them the votes, -1 to 1."""
+    return np.concatenate([np.eye(len(KINDS))[rows[:, 0]], rows[:, 1:5] - 1, np.eye(len(_LENGTHS) + 1)[rows[:, 5]]], axis=1)
 
 
 def accepted(spans: DataFrame) -> Callable[[Column], Column]:
     """A condition on a span, trained on all ``spans``, that tells real ones."""
     each = spans.select(F.explode("spans").alias("s")).select("s.kind", *[F.get("s.seen", F.lit(i)).alias(f"v{i}") for i in range(5)])
     counted = each.groupBy(each.columns).count().collect()  # bounded by the number of combinations
-    beta = np.zeros(sum(_SIZES))
+    beta = np.zeros(len(KINDS) + 4 + len(_LENGTHS) + 1)
     if counted:
         rows = np.array(sorted(map(tuple, counted)))
         truth = estimate_truth(rows[:, 1:5], rows[:, 0], rows[:, 6].astype(float))
-        beta = train_classifier(_one_hot(rows[:, :6]), truth, rows[:, 6].astype(float))
-    parts = np.split(beta, np.cumsum(_SIZES)[:-1])
-    tables = [F.array(*[F.lit(float(w)) for w in part]) for part in parts]
+        beta = train_classifier(_features(rows[:, :6]), truth, rows[:, 6].astype(float))
+    of_kind, of_votes, of_length = np.split(beta, [len(KINDS), len(KINDS) + 4])
+    tables = [F.lit(part.tolist()) for part in (of_kind, *[np.array([-w, 0, w]) for w in of_votes], of_length)]
 
     def test(span: Column) -> Column:
         return F.get(tables[0], span["kind"]) + sum(F.get(t, F.get(span["seen"], F.lit(i))) for i, t in enumerate(tables[1:])) > 0
