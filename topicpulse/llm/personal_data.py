@@ -17,6 +17,8 @@ Only built-in column functions run on texts and spans.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -104,19 +106,21 @@ def _votes(kind: str, match: Column, before: Column) -> list[Column]:
     ]
 
 
-def _running_sums(rows: DataFrame, numbers: str, out: str) -> DataFrame:
-    """Add the sums up to each of the ``numbers`` in an array, block by block so that long arrays take little time."""
+def _running_sums(numbers: str) -> Column:
+    """The sums up to each of the ``numbers`` in an array, block by block so that long arrays take little time."""
     total = lambda some: F.aggregate(some, F.lit(0), lambda a, b: a + b)
-    blocks = F.sequence(F.lit(0), F.floor((F.size(numbers) - 1) / _SUM_BLOCK).cast("int"))
-    sums = F.transform(blocks, lambda b: total(F.slice(numbers, b * _SUM_BLOCK + 1, F.lit(_SUM_BLOCK))))
-    rows = rows.withColumn("_sums", F.when(F.size(numbers) > 0, sums))
-    rows = rows.withColumn("_before", F.transform("_sums", lambda s, b: total(F.slice("_sums", F.lit(1), b))))
+    last = F.floor((F.size(numbers) - 1) / _SUM_BLOCK).cast("int")
+    blocks = F.transform(F.sequence(F.lit(0), last), lambda b: F.slice(numbers, b * _SUM_BLOCK + 1, F.lit(_SUM_BLOCK)))
 
-    def up_to(number: Column, i: Column) -> Column:
-        place = i % _SUM_BLOCK
-        return F.get("_before", F.floor(i / _SUM_BLOCK).cast("int")) + total(F.slice(numbers, i - place + 1, place + 1))
+    def within(block: Column) -> Column:
+        return F.transform(block, lambda _, i: total(F.slice(block, F.lit(1), i + 1)))
 
-    return rows.withColumn(out, F.transform(numbers, up_to)).drop("_sums", "_before")
+    def add(done: Column, block: Column) -> Column:
+        sums = F.transform(block, lambda s: s + done["total"])
+        return F.struct((done["total"] + F.element_at(block, -1)).alias("total"), F.concat(done["sums"], F.array(sums)).alias("sums"))
+
+    start = F.struct(F.lit(0).alias("total"), F.array().cast("array<array<int>>").alias("sums"))
+    return F.flatten(F.aggregate(F.transform(blocks, within), start, add)["sums"])
 
 
 def _located(docs: DataFrame, name: str, kind: str, pattern: str, strict: bool) -> DataFrame:
@@ -128,7 +132,8 @@ def _located(docs: DataFrame, name: str, kind: str, pattern: str, strict: bool)
     cut = docs.withColumn("_hits", F.when(may, F.regexp_extract_all("text", F.lit(pattern), F.lit(0))))
     cut = cut.withColumn("_parts", F.when(F.size("_hits") > 0, F.split("text", pattern, -1)))
     moves = F.transform("_hits", lambda h, i: F.length(F.get("_parts", i)) + F.when(i > 0, F.length(F.get("_hits", i - 1))).otherwise(0))
-    cut = _running_sums(cut.withColumn("_moves", F.when(F.size("_hits") > 0, moves)), "_moves", "_starts")
+    cut = cut.withColumn("_moves", F.when(F.size("_hits") > 0, moves))
+    cut = cut.withColumn("_starts", F.when(F.size("_moves") > 0, _running_sums("_moves")))
 
     def span(hit: Column, i: Column) -> Column:
         start = F.get("_starts", i)
@@ -144,6 +149,14 @@ def _located(docs: DataFrame, name: str, kind: str, pattern: str, strict: bool)
     return cut.withColumn(name, F.when(F.size("_starts") > 0, spans)).drop("_hits", "_parts", "_moves", "_starts")
 
 
+def _overlaps(spans: str, span: Column) -> Column:
+    """Whether ``span`` overlaps one of the ``spans``, which are in order and apart: a binary search for the last before its end."""
+    begins_before = lambda n: F.get(spans, n - 1)["start"] < span["end"]
+    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(30))])
+    n_before = F.aggregate(steps, F.lit(0), lambda n, step: F.when(begins_before(n + step), n + step).otherwise(n))
+    return F.coalesce(F.get(spans, n_before - 1)["end"] > span["start"], F.lit(False))
+
+
 def proposed_spans(docs: DataFrame) -> DataFrame:
     """``row`` (``doc_id``) and ``spans``: all proposals in order, loose ones only where no strict one is."""
     found = docs.select(F.struct("doc_id").alias("row"), "text")
@@ -153,9 +166,9 @@ def proposed_spans(docs: DataFrame) -> DataFrame:
         found = _located(found, name, kind, pattern, False)
     none = F.array().cast("array<struct<start:int,kind:int,end:int,strict:boolean,seen:array<int>>>")
     join = lambda names: F.concat(*[F.coalesce(F.col(f"`{n}`"), none) for n in names])
-    both = found.select("row", join(STRICT).alias("sure"), join(LOOSE).alias("loose"))
-    apart = lambda l: ~F.exists("sure", lambda s: (s["start"] < l["end"]) & (l["start"] < s["end"]))
-    return both.select("row", F.array_sort(F.concat("sure", F.filter("loose", apart))).alias("spans"))
+    both = found.select("row", *STRICT, join(STRICT).alias("sure"), join(LOOSE).alias("loose"))
+    free = F.filter("loose", lambda span: ~reduce(or_, [_overlaps(kind, span) for kind in STRICT]))
+    return both.select("row", F.array_sort(F.concat("sure", F.when(F.size("sure") > 0, free).otherwise(F.col("loose")))).alias("spans"))
 
 
 def estimate_truth(votes: np.ndarray, kinds: np.ndarray, weights: np.ndarray, rounds: int = 50) -> np.ndarray:
