@@ -10,6 +10,7 @@ from topicpulse.operators import sink_log
 from topicpulse.operators.logs import RECORD_KEY, latest_commits
 from topicpulse.operators.posts import english_posts, latest_rows
 from topicpulse.plans.inputs import Inputs
+from topicpulse.operators.shifts import hourly_shifts
 from topicpulse.streaming.sentiment import batch_totals
 from topicpulse.workspace import run_dir
 
@@ -100,3 +101,10 @@ def sink_restate(spark: SparkSession, tables_dir: str, since: str = DEFAULT_REST
     stored = src.table("sentiment_log")
     restated(stored, src.table("topic_log"), src.scoring_lexicon(), start).write.parquet(sink)
     return spark.read.schema(stored.schema).parquet(sink)
+
+
+def sentiment_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When the level of a keyword's hourly sentiment changed lastingly: ``topic, start_hour, hours, mean_net``."""
+    src = Inputs(spark, tables_dir)
+    hourly = batch_totals(src.table("topic_log"), src.scoring_lexicon())
+    return hourly_shifts(hourly.select("topic", F.col("batch_start").alias("hour"), (F.col("pos") - F.col("neg")).alias("net")))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from topicpulse.functions.text import format_stamp
 from topicpulse.operators import totals
+from topicpulse.operators.phrases import score_phrases, with_negations
 from topicpulse.operators.posts import english_posts, latest_copy_rows
 from topicpulse.operators.routing import LOWER, keyword_pairs, route, with_lower
 from topicpulse.operators.scoring import score
@@ -121,6 +122,19 @@ def account_name_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return totals.topic_totals_with_copies(scored_copies(src.posts, keywords, src.scoring_lexicon()))
 
 
+def phrase_sentiment(spark: SparkSession, tables_dir: str, query_id: int = DEFAULT_QUERY) -> DataFrame:
+    """Copies and totals per keyword with negated entries as entries of their own: ``not good`` is negative.
+
+    ``phrases`` counts the matches of several words.
+    """
+    src = Inputs(spark, tables_dir)
+    rows = with_lower(english_posts(src.posts).select(*ROW_KEY, "fetched_at", "text"))
+    scored = score_phrases(rows, with_negations(src.lexicon()), key=ROW_KEY, lower_col=LOWER)
+    routed = route(scored.drop("text"), src.keywords(query_id), keep_unrouted=True).drop(LOWER)
+    copies = latest_copy_rows(routed, ["post_id"], ["position"])
+    return copies.groupBy("topic").agg(F.count("*").alias("copies"), *[F.sum(c).alias(c) for c in ("pos", "neg", "phrases")])
+
+
 def author_sentiment(spark: SparkSession, tables_dir: str, query_id: int = DEFAULT_QUERY) -> DataFrame:
     src = Inputs(spark, tables_dir)
     copies = scored_copies(src.posts, src.keywords(query_id), src.scoring_lexicon(), extra=("author",))
