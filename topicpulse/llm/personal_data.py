@@ -149,16 +149,26 @@ def _located(docs: DataFrame, name: str, kind: str, pattern: str, strict: bool)
     return cut.withColumn(name, F.when(F.size("_starts") > 0, spans)).drop("_hits", "_parts", "_moves", "_starts")
 
 
-def _overlaps(spans: str, span: Column) -> Column:
-    """Whether ``span`` overlaps one of the ``spans``, which are in order and apart: a binary search for the last before its end."""
+def _taken(spans: str, span: Column) -> Column:
+    """Whether one of the ``spans`` overlaps ``span``, unless it is a smaller one inside.
+
+    They are in order and apart, so a binary search finds the last one before the end.
+    """
     begins_before = lambda n: F.get(spans, n - 1)["start"] < span["end"]
     steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(30))])
     n_before = F.aggregate(steps, F.lit(0), lambda n, step: F.when(begins_before(n + step), n + step).otherwise(n))
-    return F.coalesce(F.get(spans, n_before - 1)["end"] > span["start"], F.lit(False))
+
+    def covers(last: Column) -> Column:
+        inside = (last["start"] >= span["start"]) & (last["end"] <= span["end"])
+        smaller = last["end"] - last["start"] < span["end"] - span["start"]
+        return (last["end"] > span["start"]) & ~(inside & smaller)
+
+    last = F.transform(F.array(n_before), lambda n: F.get(spans, n - 1))
+    return F.coalesce(F.exists(last, covers), F.lit(False))
 
 
 def proposed_spans(docs: DataFrame) -> DataFrame:
-    """``row`` (``doc_id``) and ``spans``: all proposals in order, loose ones only where no strict one is."""
+    """``row`` (``doc_id``) and ``spans``: all proposals in order, loose ones only where no strict one covers them."""
     found = docs.select(F.struct("doc_id").alias("row"), "text")
     for kind, pattern in STRICT.items():
         found = _located(found, kind, kind, pattern, True)
@@ -167,7 +177,7 @@ def proposed_spans(docs: DataFrame) -> DataFrame:
     none = F.array().cast("array<struct<start:int,kind:int,end:int,strict:boolean,seen:array<int>>>")
     join = lambda names: F.concat(*[F.coalesce(F.col(f"`{n}`"), none) for n in names])
     both = found.select("row", *STRICT, join(STRICT).alias("sure"), join(LOOSE).alias("loose"))
-    free = F.filter("loose", lambda span: ~reduce(or_, [_overlaps(kind, span) for kind in STRICT]))
+    free = F.filter("loose", lambda span: ~reduce(or_, [_taken(kind, span) for kind in STRICT]))
     return both.select("row", F.array_sort(F.concat("sure", F.when(F.size("sure") > 0, free).otherwise(F.col("loose")))).alias("spans"))
 
 
