@@ -160,7 +160,7 @@ def test_posts_landed_in_several_batches_equal_one_landing(spark, tables_root, s
 
 def test_landing_leaves_other_parts_of_the_posts_table_alone(spark, scratch):
     polls = spark.createDataFrame([(1,), (2,)], "poll_id long")
-    fn = landing.posts_landing_fn(polls, f"{scratch}/posts", part_ids=10)
+    fn = landing.posts_landing_fn(lambda: polls, f"{scratch}/posts", part_ids=10)
     at = dt.datetime(2026, 3, 1)
     # Made-up posts: ids 1 and 2 share a part, id 15 is in the next one.
     rows = lambda poll, *ids: spark.createDataFrame([(i, poll, "ann", "en", f"v{poll}", at, at) for i in ids], POSTS)
