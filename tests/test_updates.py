@@ -14,7 +14,7 @@ from topicpulse.plans import polls, sentiment, streams
 from topicpulse.plans.inputs import Inputs
 from topicpulse.sources.keywords import keyword_table
 from topicpulse.sources.tables import stream_table
-from topicpulse.streaming import changes, ingest, landing
+from topicpulse.streaming import changes, ingest, landing, search_index
 from topicpulse.streaming.runner import run_available
 
 DAY = dt.datetime(2026, 3, 1)
@@ -94,3 +94,24 @@ def test_routing_by_rarest_piece_gives_the_same_copies(spark):
     assert expected == sorted((p.post_id, i, w) for p in posts.collect() for i, w in enumerate(words) if w in p._lower)
     assert rows() == expected
     assert rows(chunk_rows=100) == expected
+
+
+def test_searches_follow_new_copies_and_open_few_files(spark, scratch, landed):
+    src, land = landed
+    base = f"{scratch}/index"
+    find = lambda *searches: [(r.search, r.post_id) for r in search_index.search(spark, base, list(searches), 5).orderBy("search", "rank").collect()]
+    results = []
+    for poll in (1, 2, 3, 4):
+        land(poll)
+        run_available(stream_table(spark, f"{scratch}/landing", "posts"), f"{scratch}/cp", search_index.index_batch_fn(base))
+        results.append(find("GOOD cat", "bad"))
+    assert results[0] == [("GOOD cat", 1), ("GOOD cat", 5)]
+    assert results[1] == [("GOOD cat", 5), ("GOOD cat", 1), ("bad", 1)]
+    assert results[3] == [("GOOD cat", 3), ("GOOD cat", 1), ("bad", 1)]
+    assert find("cat good") == [("cat good", post) for _, post in results[3][:2]] and find("nowhere", " ") == []
+    entries = search_index.entries_of(spark, base, ["bad"])
+    stored = spark.read.parquet(f"{base}/entries")
+    read = {f for f in stored.inputFiles() if f"folder={entries.first().folder}/" in f}
+    assert 0 < len(read) < len(stored.inputFiles())
+    filters = entries._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1].split("]")[0]
+    assert "folder" in filters

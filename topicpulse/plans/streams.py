@@ -26,7 +26,7 @@ from topicpulse.sinks.topics import publish
 from topicpulse.sources.keywords import keyword_table
 from topicpulse.sources.kafka import kafka_stream
 from topicpulse.sources.tables import stream_landed_table
-from topicpulse.streaming import changes, commits, ingest, landing, sentiment
+from topicpulse.streaming import changes, commits, ingest, landing, search_index, sentiment
 from topicpulse.streaming.runner import run_available
 from topicpulse.workspace import run_dir
 
@@ -199,6 +199,20 @@ def topic_sentiment_changes(
     return changes.read_changes(spark, base)
 
 
+def post_search(
+    spark: SparkSession,
+    tables_dir: str,
+    searches: tuple[str, ...] = ("train delay", "great coffee", "rain umbrella"),
+    k: int = 20,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Index the landed posts and return the most relevant ones for each search: ``search, rank, post_id, score``."""
+    base = run_dir(spark, "post_search")
+    posts = stream_landed_table(spark, tables_dir, "posts", files_per_batch)
+    run_available(posts, f"{base}/checkpoint", search_index.index_batch_fn(base))
+    return search_index.search(spark, base, list(searches), k)
+
+
 def resume_from_commits(
     spark: SparkSession, tables_dir: str, consumer: str = DEFAULT_CONSUMER, files_per_batch: int | None = None
 ) -> DataFrame:
