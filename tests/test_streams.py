@@ -6,6 +6,7 @@ import datetime as dt
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.tables import write_tables
@@ -14,7 +15,7 @@ from topicpulse.plans import live, streams
 from topicpulse.plans.inputs import Inputs
 from topicpulse.schemas import POSTS, SEARCH_POLLS
 from topicpulse.sources.tables import stream_table
-from topicpulse.sinks import sql
+from topicpulse.sinks import ledger, sql
 from topicpulse.streaming import commits, landing, offsets, sentiment
 from topicpulse.streaming.runner import run_available
 
@@ -249,13 +250,30 @@ def test_a_consumer_resumes_after_its_latest_commit(spark, scratch):
     assert len(again) == 2 and all(r.messages == r.pos == r.neg == 0 for r in again)
 
 
+def test_an_append_that_fails_before_its_commit_counts_once(spark, scratch, monkeypatch):
+    sql.create_catalog_table(spark, "ledger_test", f"{scratch}/table", deliveries=True)
+    rows = spark.createDataFrame([("cat" * 2000, "1", "0", "t"), ("dog", None, "0", "t")], "topic string, sentimentPos string, sentimentNeg string, timestamp string")
+    add = lambda batch: ledger.append_once(rows, "ledger_test", batch, f"{scratch}/ledger")
+    count = lambda: ledger.read_finished(spark, "ledger_test", f"{scratch}/ledger").count()
+    with monkeypatch.context() as broken:
+        broken.setattr(ledger, "finish", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            add("0")
+    assert count() == 0
+    for batch, expected in (("0", 1), ("0", 1), ("1", 2)):
+        add(batch)
+        assert count() == expected
+    assert sql.read_back(spark, "ledger_test").count() == 3
+    spark.sql("DROP TABLE ledger_test")
+
+
 def test_the_live_flow_goes_on_after_a_restart(spark, scratch):
     polls = [(p, 1, H, None, "ok", 200, None) for p in (1, 2)]
     folder = write_tables(spark, f"{scratch}/tables", posts=[(1, "ann", "en", "cat good"), (2, "bo", "en", "dog bad")], polls=polls)
     words = f"{scratch}/positive.txt"
     with open(words, "w") as file:
         file.write("good\n\nlove\n")
-    sql.create_catalog_table(spark, "live_test", f"{scratch}/live_test")
+    sql.create_catalog_table(spark, "live_test", f"{scratch}/live_test", deliveries=True)
     settings = live.LiveSettings(interval="100 milliseconds", word_files=(words,), table="live_test")
 
     def run():
@@ -277,7 +295,7 @@ def test_the_live_flow_goes_on_after_a_restart(spark, scratch):
 def test_the_live_flow_takes_polls_that_land_while_it_runs(spark, scratch):
     polls = lambda *ids: [(p, 1, H, None, "ok", 200, None) for p in ids]
     folder = write_tables(spark, f"{scratch}/tables", posts=[(1, "ann", "en", "cat good")], polls=polls(1))
-    sql.create_catalog_table(spark, "live_polls_test", f"{scratch}/live_polls_test")
+    sql.create_catalog_table(spark, "live_polls_test", f"{scratch}/live_polls_test", deliveries=True)
     settings = live.LiveSettings(interval="100 milliseconds", table="live_polls_test")
 
     def land(name, rows, schema):

@@ -15,6 +15,7 @@ from topicpulse.operators.totals import topic_totals
 from topicpulse.plans.inputs import DEFAULT_QUERY, Inputs
 from topicpulse.plans.sentiment import result_rows
 from topicpulse.sinks import sql
+from topicpulse.sinks.ledger import append_once, read_finished
 from topicpulse.sinks.topics import stream_published
 from topicpulse.sources.kafka import kafka_stream
 from topicpulse.sources.tables import stream_landed_table
@@ -25,6 +26,10 @@ from topicpulse.streaming.waiting import with_landed_polls
 from topicpulse.workspace import run_dir
 
 
+#: The ledger of finished appends, in the folder of the flow.
+APPENDED = "appended"
+
+
 @dataclass(frozen=True)
 class LiveSettings:
     """Where the flow publishes and appends, and how often it looks for new input.
@@ -32,7 +37,9 @@ class LiveSettings:
     ``word_files`` are the paths of the positive and, if there is one, the
     negative word list; without them the ``word_lists`` table is used. With
     ``brokers`` the topics are on a Kafka cluster, else in a folder. With ``url``
-    the totals go over JDBC to ``table``, else to a Spark SQL table.
+    the totals go over JDBC to ``table``, else to a Spark SQL table. The table has a
+    column that names each row's delivery; rows of failed tries stay in it, and
+    :func:`topicpulse.sinks.ledger.read_finished` leaves them out.
     """
 
     interval: str = "2 seconds"
@@ -62,10 +69,10 @@ def start_live(
         writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint-{name}").foreachBatch(fn)
         return writer.trigger(processingTime=settings.interval).start()
 
-    def append_totals(batch: DataFrame, _: int) -> None:
+    def append_totals(batch: DataFrame, batch_id: int) -> None:
         messages = batch.where(F.col("value").isNotNull()).select("topic", decode_utf8("value").alias("text"))
         rows = result_rows(topic_totals(scored_messages(messages, lexicon)), clock=None)
-        sql.append(rows, settings.table, settings.url, settings.properties)
+        append_once(rows, settings.table, str(batch_id), f"{folder}/{APPENDED}", settings.url, settings.properties)
 
     def publish_new(batch: DataFrame, batch_id: int) -> None:
         polls = src.table("search_polls")
@@ -92,7 +99,7 @@ def live_keyword_sentiment(
     folder = run_dir(spark, "live_keyword_sentiment")
     if settings is None:
         settings = LiveSettings(table=f"live_{uuid.uuid4().hex[:12]}")
-        sql.create_catalog_table(spark, settings.table, f"{folder}/{settings.table}")
+        sql.create_catalog_table(spark, settings.table, f"{folder}/{settings.table}", deliveries=True)
     queries = start_live(spark, tables_dir, folder, settings, query_id)
     try:
         for query in queries:
@@ -100,7 +107,7 @@ def live_keyword_sentiment(
     finally:
         for query in queries:
             query.stop()
-    rows = sql.read_back(spark, settings.table, settings.url, settings.properties)
+    rows = read_finished(spark, settings.table, f"{folder}/{APPENDED}", settings.url, settings.properties)
     return rows.groupBy("topic").agg(
         F.sum(F.col("sentimentPos").cast("long")).alias("pos"), F.sum(F.col("sentimentNeg").cast("long")).alias("neg")
     )
