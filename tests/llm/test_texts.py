@@ -152,7 +152,7 @@ def test_languages_of_held_out_texts(spark):
     fitted = languages.fit_languages(spark.createDataFrame([*known, (None, "aa"), ("abc", None), ("", "bb")], "text string, lang string"))
     tests = [(make(chars), lang) for lang, chars in alphabets.items() for _ in range(30)]
     assert sum(fitted.predict(t.encode())[0] == lang for t, lang in tests) >= 88
-    assert [fitted.predict(t)[0] for t in (None, b"", b"12 . 3\n")] == ["und"] * 3
+    assert [fitted.predict(t)[0] for t in (None, b"", b"12 . 3\n", "½² ①".encode())] == ["und"] * 4
     assert fitted.predict("Ω".encode())[0] in alphabets
 
 
@@ -183,3 +183,4 @@ def test_quality_of_held_out_documents(spark):
     kept = quality.good_documents(docs, labels)
     assert kept.columns == docs.columns
     assert quality.good_documents(docs.limit(0), labels).count() == 0
+    assert quality.good_documents(docs, labels.limit(0)).count() == docs.count()

@@ -10,7 +10,6 @@ chance, which follow from how full each language's bits are.
 
 from __future__ import annotations
 
-import re
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,6 @@ SLOTS = 1 << 20
 HASHES = 3
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 _SPACED = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
 
@@ -92,7 +90,7 @@ class LanguageFilter:
 
     def predict(self, text: bytes | None) -> tuple[str, float]:
         """The language and its share of the hits of the best two; UNKNOWN without a letter."""
-        if not text or not self.languages or not _LETTER.search(text.decode()):
+        if not text or not self.languages or not any(map(str.isalpha, text.decode())):
             return UNKNOWN, 0.0
         hits = self.hits(np.unique(ngrams(text)))
         best = int(hits.argmax())

@@ -172,6 +172,8 @@ def fit_quality(
     model = FactorisationMachine()
     if rows:
         model.fit([np.frombuffer(r.features, np.int32) for r in rows], np.array([r._quality for r in rows], np.float32))
+    else:
+        model.table[:] = 0
     return model
 
 
