@@ -10,7 +10,6 @@ chance, which follow from how full each language's bits are.
 
 from __future__ import annotations
 
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
