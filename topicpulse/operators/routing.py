@@ -49,6 +49,8 @@ def _route_by_gram(posts: DataFrame, keywords: DataFrame, on: list[str]) -> Data
     """
     size = F.least(F.length("topic"), F.lit(GRAM))
     sizes = sorted(r.n for r in keywords.select(size.alias("n")).distinct().collect())
+    if not sizes:  # no keyword at all
+        return _route_chunk(posts, keywords, on)
     pieces = lambda text: F.array_distinct(F.concat(*[_grams(text, n) for n in sizes]))
     of_keyword = F.coalesce(*[F.when(size == n, _grams("topic", n)) for n in sizes])
     possible = keywords.select(*on, "position", "topic", F.explode(F.array_distinct(of_keyword)).alias("_gram"))
