@@ -11,7 +11,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from topicpulse.plans import audits, basic, live, logs, polls, publishing, sentiment, sink_log, streams, text, threads
+from topicpulse.plans import audits, basic, discovery, live, logs, polls, publishing, sentiment, sink_log, streams, text, threads
 
 
 def _jobs(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
@@ -22,6 +22,6 @@ def _jobs(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for module in (basic, sentiment, text, threads, logs, polls, sink_log, audits, publishing, streams, live)
+    for module in (basic, sentiment, text, threads, discovery, logs, polls, sink_log, audits, publishing, streams, live)
     for name, job in _jobs(module).items()
 }
