@@ -181,3 +181,19 @@ def test_embedding_links_match_all_pairs(spark, monkeypatch, block_rows):
     exact = roots(range(len(vectors)), pairs)
     assert np.mean([got[i].component_id == exact[i] for i in range(len(vectors))]) > 0.97
     assert [(got[1000 + i].n_links, got[1000 + i].kept) for i in range(8)] == [(0, True)] * 6 + [(1, True), (1, False)]
+
+
+@pytest.mark.parametrize("shared", [0.0, 0.5])
+def test_few_pairs_are_compared_though_vectors_share_a_direction(shared):
+    r = np.random.default_rng(4)
+    own = embeddings.unit(r.normal(size=(20_000, 64)))
+    vectors = embeddings.unit(np.sqrt(1 - shared) * own + np.sqrt(shared) * np.eye(64)[0])
+    projections = embeddings.Projections(vectors, 100_000, 0.95, 0.995)
+    cells = projections.cells(vectors).T
+    compared = sum(((np.unique(c, return_counts=True)[1] / len(c)) ** 2).sum() for c in cells)
+    assert compared < 0.05
+
+    near = embeddings.unit(vectors[:2000] + 0.3 * embeddings.unit(r.normal(size=(2000, 64))))
+    close = (near * vectors[:2000]).sum(axis=1) >= 0.95
+    met = (projections.cells(near) == projections.cells(vectors[:2000])).any(axis=1)
+    assert close.sum() > 500 and met[close].mean() > 0.99

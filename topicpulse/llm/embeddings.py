@@ -6,11 +6,12 @@ lines. The window and the number of collisions that a pair needs are calibrated
 on random pairs at exactly the threshold, so that nearly all of these pass; a pair
 that passes is then compared by its cosine in double precision.
 
-Counting needs candidates. Further random directions each cut the vectors in two, by
-the sign of their projection, and several together divide them into cells; all pairs
-in a cell are counted. The number of directions for a division grows with the
-logarithm of the number of vectors, so cells stay small unless the vectors share a
-mean direction, and the number of divisions follows from the wanted recall.
+Counting needs candidates. Further lines are sorted too and cut in their middle, and
+several such lines together divide the vectors into cells; all pairs in a cell are
+counted. The cuts lie where the vectors do, so a direction that all vectors share
+does not gather them in a few cells. Lines for a division and divisions are weighed
+against each other on a sample: as many divisions as the wanted recall needs, with
+the least work. If no division helps, all vectors form one cell.
 
 Equal vectors are handled as one. A pair that shares cells in several divisions
 counts in the first only, so links are added up without ever listing pairs.
@@ -18,6 +19,8 @@ counts in the first only, so links are added up without ever listing pairs.
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +34,10 @@ from topicpulse.workspace import saved
 COSINE = 0.95
 RECALL = 0.995
 LINES = 24
-CELL_ROWS = 128
-SAMPLE_PAIRS = 20_000
+TRIAL_LINES = 256
+SAMPLE_ROWS = 20_000  # the cuts and the number of divisions are fitted on so many vectors
+MOST_DIVISIONS = 1000
+COMPARED_FOR_A_ROW = 256  # comparisons that take about as long as sending a vector to its cell
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -45,9 +50,11 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 class Projections:
     """Lines, cells, window and needed collisions for vectors of one dimension."""
 
-    def __init__(self, dimension: int, rows: int, cosine: float, recall: float):
+    def __init__(self, sample: np.ndarray, rows: int, cosine: float, recall: float):
+        """Fit to ``sample``, some of the ``rows`` unit vectors."""
+        dimension = sample.shape[1]
         random = np.random.default_rng(dimension)
-        a = unit(random.normal(size=(SAMPLE_PAIRS, dimension)))
+        a = sample[random.permutation(np.arange(SAMPLE_ROWS) % len(sample))]
         other = random.normal(size=a.shape)
         other -= (other * a).sum(axis=1, keepdims=True) * a
         norms = np.maximum(np.linalg.norm(other, axis=1, keepdims=True), 1e-300)
@@ -56,15 +63,21 @@ class Projections:
         self.lines = unit(random.normal(size=(LINES, dimension))).T
         apart = np.abs(a @ self.lines - b @ self.lines)
         self.window = float(np.quantile(apart, 0.9))
-        self.needed = int(np.quantile((apart <= self.window).sum(axis=1), (1 - recall) / 2))
-        self.cuts = max(1, int(np.ceil(np.log2(max(2, rows / CELL_ROWS)))))
-        meet = (1 - np.arccos(cosine) / np.pi) ** self.cuts  # both on one side of every cut
-        self.divisions = int(np.ceil(np.log((1 - recall) / 2) / np.log(1 - meet)))
+        missed = (1 - recall) / 2
+        self.needed = int(np.quantile((apart <= self.window).sum(axis=1), missed))
+
+        trial = random.normal(size=(dimension, TRIAL_LINES))
+        middle = np.median(sample @ trial, axis=0)
+        sides = a @ trial > middle
+        near = (sides == (b @ trial > middle)).mean(axis=1)  # how often a cut leaves a close pair together
+        any_two = (sides == np.roll(sides, 1, axis=0)).mean(axis=1)
+        self.cuts, self.divisions = _least_work(near, any_two, rows, missed)
         self.cutting = random.normal(size=(dimension, self.divisions * self.cuts))
+        self.middles = np.median(sample @ self.cutting, axis=0)
 
     def cells(self, vectors: np.ndarray) -> np.ndarray:
         """The cell of each vector in each division."""
-        sides = (vectors @ self.cutting > 0).reshape(len(vectors), self.divisions, self.cuts)
+        sides = (vectors @ self.cutting > self.middles).reshape(len(vectors), self.divisions, self.cuts)
         return sides @ (1 << np.arange(self.cuts))
 
     def linked(self, vectors: np.ndarray) -> np.ndarray:
@@ -81,6 +94,36 @@ class Projections:
         return near | near.T
 
 
+def _least_work(near: np.ndarray, any_two: np.ndarray, rows: int, missed: float) -> tuple[int, int]:
+    """Cuts for a division and the divisions that meet all but ``missed`` of the close pairs with the least work.
+
+    ``near`` and ``any_two`` hold, for pairs at the threshold and for any pairs,
+    the share of cuts that leave the pair on one side.
+    """
+    best, least = (0, 1), 1 + rows / COMPARED_FOR_A_ROW
+    for cuts in range(1, int(np.log2(max(2, rows))) + 1):
+        apart = 1 - near**cuts
+        enough = lambda divisions: (apart**divisions).mean() <= missed
+        if not enough(MOST_DIVISIONS):
+            break
+        divisions = bisect_left(range(1, MOST_DIVISIONS), True, key=enough) + 1
+        work = divisions * (1 + rows * (any_two**cuts).mean() / COMPARED_FOR_A_ROW)
+        if work < least:
+            best, least = (cuts, divisions), work
+    return best
+
+
+def _fitted(classes: DataFrame, cosine: float, recall: float) -> dict[int, Projections]:
+    """Projections for each dimension; one that the sample lacks has few vectors, and any directions stand for them."""
+    sizes = {r.d: r.n for r in classes.groupBy(F.size("v").alias("d")).agg(F.count("*").alias("n")).collect()}
+    sample = classes.select("v").orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).toArrow().column("v").to_pylist()
+    fitted = {}
+    for d, n in sizes.items():
+        some = [v for v in sample if len(v) == d] or np.random.default_rng(d).normal(size=(SAMPLE_ROWS, d))
+        fitted[d] = Projections(unit(np.array(some)), n, cosine, recall)
+    return fitted
+
+
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
@@ -92,8 +135,7 @@ def class_links(classes: DataFrame, cosine: float = COSINE, recall: float = RECA
     Rows with ``to`` equal to ``id`` add up to the copies of all vectors linked to
     ``id``. The other rows are links that connect what all links connect.
     """
-    sizes = {r.d: r.n for r in classes.groupBy(F.size("v").alias("d")).agg(F.count("*").alias("n")).collect()}
-    fitted = {d: Projections(d, n, cosine, recall) for d, n in sizes.items()}
+    fitted = _fitted(classes, cosine, recall)
 
     def divide(batches):
         for batch in batches:
