@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -96,6 +97,22 @@ def test_routing_by_rarest_piece_gives_the_same_copies(spark):
     assert rows(chunk_rows=100) == expected
 
 
+def test_large_batches_are_indexed_in_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr("topicpulse.operators.sizing.POSTS_PER_TASK", 2, raising=False)
+    plans, write = [], search_index.overwrite_partitions
+
+    def planned(df, *to):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, *to)
+
+    monkeypatch.setattr(search_index, "overwrite_partitions", planned)
+    posts = [(i, "ann", "en", "late train" if i % 2 else "train") for i in range(40)]
+    rows = streams.post_search(spark, write_tables(spark, f"{scratch}/tables", posts=posts), ("late",), 50).collect()
+    assert [r.post_id for r in sorted(rows, key=lambda r: r["rank"])] == list(range(1, 40, 2))
+    assert {n for plan in plans for n in re.findall(r"hashpartitioning\(.*, (\d+)\)", plan)} == {"21"}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_searches_follow_new_copies_and_open_few_files(spark, scratch, landed):
     src, land = landed
     base = f"{scratch}/index"

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from topicpulse.functions.text import lowered, tokens
 from topicpulse.operators.posts import english_posts, latest_rows
 from topicpulse.operators.ranking import top_k_per_group
-from topicpulse.operators.sizing import maybe_broadcast
+from topicpulse.operators.sizing import maybe_broadcast, small_tasks
 from topicpulse.sinks.tables import newest_parts, overwrite_partitions, part_of, read_if_exists, touched_parts
 
 FOLDERS = 32
@@ -38,24 +38,29 @@ def index_batch_fn(base: str, folders: int = FOLDERS) -> Callable[[DataFrame, in
     """``foreachBatch`` function that adds landed English posts to the index; a batch that runs again replaces its own rows."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
+        with small_tasks(batch) as tasks:
+            add(batch, batch_id, max(8, tasks // 5))
+
+    def add(batch: DataFrame, batch_id: int, pieces: int) -> None:
         number = F.lit(batch_id).cast("long")
-        landed = latest_rows(english_posts(batch).select(*COPY, "fetched_at", words_of("text").alias("text")), ["post_id"]).persist()
+        landed = latest_rows(english_posts(batch).select(*COPY, "fetched_at", "text"), ["post_id"])
+        landed = landed.withColumn("text", words_of("text")).persist()
         narrow = landed.select(*COPY, "fetched_at", F.size("text").cast("long").alias("words"))
         before = touched_parts(batch, f"{base}/newest", NEWEST_SCHEMA, batch_id)
         stored = None if before is None else newest_parts(before).select(narrow.columns)
         newest = narrow if stored is None else latest_rows(stored.union(narrow).distinct(), ["post_id"])
         newest = newest.withColumn("part", part_of()).persist()
         try:
-            new = landed.join(newest.select(*COPY), COPY, "left_semi")
+            new = landed
             if stored is not None:
-                new = new.join(stored.select(*COPY), COPY, "left_anti")
+                new = landed.join(newest.select(*COPY), COPY, "left_semi").join(stored.select(*COPY), COPY, "left_anti")
                 replaced = stored.join(newest.select(*COPY), COPY, "left_anti").select(*COPY)
                 overwrite_partitions(replaced.withColumn("batch_id", number), f"{base}/replaced", ["batch_id"])
             each = new.select(*COPY, F.size("text").cast("long").alias("words"), F.explode("text").alias("word"))
             entries = each.groupBy("word", *COPY, "words").agg(F.count("*").alias("times"))
             entries = entries.withColumn("folder", F.pmod(F.xxhash64("word"), F.lit(folders)).cast("int")).withColumn("batch_id", number)
-            # The second key spreads a word that is in most posts.
-            spread = entries.repartition("folder", F.pmod("post_id", F.lit(8))).sortWithinPartitions("folder", "word")
+            # The second key spreads a word that is in most posts, over more tasks in a larger batch.
+            spread = entries.repartition("folder", F.pmod("post_id", F.lit(pieces))).sortWithinPartitions("folder", "word")
             overwrite_partitions(spread, f"{base}/entries", ["folder", "batch_id"])
             sizes = newest.groupBy("part").agg(F.count("*").alias("posts"), F.sum("words").alias("words"))
             overwrite_partitions(sizes.withColumn("batch_id", number), f"{base}/sizes", ["part", "batch_id"])
