@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 import numpy as np
 import pytest
 
 from tests.tables import write_tables
+from topicpulse.operators import trends
 from topicpulse.operators.influence import influence
 from topicpulse.operators.trends import trending
 from topicpulse.plans import discovery
@@ -68,6 +70,21 @@ def test_trending_words_need_an_active_week_before(spark):
     ]
 
 
+def test_trending_words_of_more_posts_take_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr("topicpulse.operators.sizing.POSTS_PER_TASK", 2, raising=False)
+    plans, save = [], trends.saved
+
+    def planned(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return save(df)
+
+    monkeypatch.setattr(trends, "saved", planned)
+    folder = write_tables(spark, scratch, posts=[(i, f"a{i}", "en", "rain") for i in range(40)])
+    assert discovery.trending_words(spark, folder).collect() == []
+    assert {n for plan in plans for n in re.findall(r"hashpartitioning\(.*, (\d+)\)", plan)} == {"21"}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def _mood_posts():
     """Made-up posts: sunny ones are scored positive, delayed ones negative."""
     rng = random.Random(1)

@@ -9,6 +9,7 @@ from topicpulse.functions.time import utc_date
 from topicpulse.operators import learned
 from topicpulse.operators.influence import influence
 from topicpulse.operators.posts import english_posts, latest_rows
+from topicpulse.operators.sizing import small_tasks
 from topicpulse.operators.trends import trending
 from topicpulse.plans.inputs import Inputs
 from topicpulse.plans.text import FETCH_KEY, latest_posts
@@ -17,8 +18,10 @@ from topicpulse.workspace import saved
 
 def trending_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each day's 20 words that far more accounts use than in the week before."""
-    rows = english_posts(Inputs(spark, tables_dir).posts).select(*FETCH_KEY, "author", "text", "created_at")
-    return trending(latest_rows(rows, ["post_id"]).withColumn("day", utc_date("created_at")))
+    posts = Inputs(spark, tables_dir).posts
+    rows = english_posts(posts).select(*FETCH_KEY, "author", "text", "created_at")
+    with small_tasks(posts):
+        return trending(latest_rows(rows, ["post_id"]).withColumn("day", utc_date("created_at")))
 
 
 def account_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
