@@ -42,6 +42,17 @@ def test_longest_phrases_count_once(spark, inline_rows):
     assert {r.id: (r.pos, r.neg, r.phrases) for r in got} == {i: by_hand(t, entries) for i, t in enumerate(texts)}
 
 
+def test_tokens_are_joined_only_where_a_phrase_begins(spark):
+    # Made-up texts: one missing, one without a key, one that comes twice.
+    texts = [(1, None), (None, "not good"), (2, "good no bad"), (2, "good no bad"), (3, ""), (4, "not")]
+    lexicon = spark.createDataFrame([("good", 1), ("bad", -1)], "word string, polarity int")
+    scored = score_phrases(spark.createDataFrame(texts, "id int, lower string"), with_negations(lexicon), ["id"], "lower")
+    got = [(r.id, r.pos, r.neg, r.phrases) for r in scored.collect()]
+    assert got == [(1, None, None, None), (None, 0, 1, 1), (2, 2, 0, 1), (2, 2, 0, 1), (3, 0, 0, 0), (4, 0, 0, 0)]
+    before, *joined = scored._jdf.queryExecution().optimizedPlan().toString().split("concat(")
+    assert joined and before.endswith("IN (never,no,not) THEN CASE WHEN ")
+
+
 def test_a_negated_word_counts_for_the_other_side(spark, scratch):
     posts = [(1, "ann", "en", "my cat is NOT good"), (2, "bo", "en", "cat never bad good"), (3, "cy", "en", "cat")]
     got = sentiment.phrase_sentiment(spark, write_tables(spark, scratch, posts=posts, query="cat OR dog")).collect()

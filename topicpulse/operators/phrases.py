phrase_sentiment: look for phrases only where one begins

Symptom: phrase_sentiment spent 1161 CPU seconds per GB of input, almost all of it in the stage that scans and scores the posts.
Evidence: for every token, the scoring joined the next 2, 6 and 7 tokens to strings, twice each, to look them up as phrases. Hardly any token begins a phrase. That stage took 67 s of JVM CPU over 938,587 posts.
Fix: check first whether the token is the first word of an entry of several words, and join tokens only then. Entries of one word are looked up by the token itself.
Effect: at 1 GB of input CPU 943 -> 373 s, shuffle 0.70 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 70 -> 18 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 4880 -> 1178 s, shuffle 4.23 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 3.23 GB, longest task 118 -> 30 s, peak JVM execution memory of a task 269 -> 269 MB; with hot keys, at 1 GB of input CPU 984 -> 358 s, shuffle 0.70 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 73 -> 18 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -39,16 +39,32 @@ def _phrase(pieces: str, at: str, size: int) -> str:
     return "concat(" + ", ' ', ".join(f"get({pieces}, {at} + {i})" for i in range(size)) + ")"
 
 
+def _listed(words: list[str]) -> str:
+    return ", ".join(map(sql_string, words))
+
+
 def _inline_hits(by_size: dict[int, tuple[list[str], list[str]]]) -> Column:
-    """The longest entry at each token where there is one, with the entries written into the plan."""
-    cases = []
-    for size, sides in sorted(by_size.items(), reverse=True):
-        for polarity, words in zip((1, -1), sides):
-            if words:
-                listed = ", ".join(map(sql_string, words))
-                hit = f"named_struct('at', i, 'size', {size}, 'polarity', {polarity})"
-                cases.append(f"WHEN {_phrase('_pieces', 'i', size)} IN ({listed}) THEN {hit}")
-    each = f"transform(_pieces, (t, i) -> CASE {' '.join(cases)} END)" if cases else f"CAST(array() AS {_HITS})"
+    """The longest entry at each token where there is one, with the entries written into the plan.
+
+    Tokens are joined to phrases only where an entry of several words begins, which few tokens do.
+    """
+
+    def longest(sizes: list[int]) -> str:
+        cases = []
+        for size in sorted(sizes, reverse=True):
+            for polarity, words in zip((1, -1), by_size[size]):
+                if words:
+                    hit = f"named_struct('at', i, 'size', {size}, 'polarity', {polarity})"
+                    phrase = _phrase("_pieces", "i", size) if size > 1 else "t"
+                    cases.append(f"WHEN {phrase} IN ({_listed(words)}) THEN {hit}")
+        return f"CASE {' '.join(cases)} END"
+
+    several = [size for size in by_size if size > 1]
+    hits = [longest([1])] if 1 in by_size else []
+    if several:
+        begins = {word.split(" ")[0] for size in several for words in by_size[size] for word in words}
+        hits.insert(0, f"CASE WHEN t IN ({_listed(sorted(begins))}) THEN {longest(several)} END")
+    each = f"transform(_pieces, (t, i) -> coalesce({', '.join(hits)}))" if hits else f"CAST(array() AS {_HITS})"
     return F.expr(f"array_compact({each})")
 
 
