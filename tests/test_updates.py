@@ -132,3 +132,15 @@ def test_searches_follow_new_copies_and_open_few_files(spark, scratch, landed):
     assert 0 < len(read) < len(stored.inputFiles())
     filters = entries._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1].split("]")[0]
     assert "folder" in filters
+
+
+def test_searches_skip_pages_of_other_words(spark, scratch):
+    # Made-up posts: every ninth is about a delay, and each has words of its own. Ids repeat, and some texts are missing.
+    posts = [(i, "ann", "en", None if i % 100 == 7 else f"a{i} b{i} c{i} y{i} z{i} train {'delay' if i % 9 == 0 else 'x'}") for i in range(12_000)]
+    src = Inputs(spark, write_tables(spark, f"{scratch}/tables", posts=posts + posts[:50]))
+    search_index.index_batch_fn(f"{scratch}/index", folders=1)(src.posts.coalesce(1), 0)
+    entries = search_index.entries_of(spark, f"{scratch}/index", ["delay"], folders=1)
+    assert sorted(r.post_id for r in entries.collect()) == [i for i in range(0, 12_000, 9) if i % 100 != 7]
+    stored = spark.read.parquet(f"{scratch}/index/entries")
+    scan = entries._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < stored.count() / 10

@@ -17,14 +17,16 @@ from pyspark.sql import functions as F
 IDS_A_DAY = 86_400_000 << 22
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Replace exactly the partitions present in ``df``; others stay as they are."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
+def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], page_rows: int | None = None) -> None:
+    """Replace exactly the partitions present in ``df``; others stay as they are.
+
+    Readers that look up a few values of a sorted column skip the pages without them, so
+    such tables take pages of fewer rows (``page_rows``) than Parquet's default of 20,000.
+    """
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    if page_rows:
+        writer = writer.option("parquet.page.row.count.limit", page_rows)
+    writer.partitionBy(*partition_cols).parquet(path)
 
 
 def append(df: DataFrame, path: str, partition_cols: list[str] | None = None) -> None:

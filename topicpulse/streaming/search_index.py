@@ -1,7 +1,7 @@
 """A stored word index of posts, and searches that are answered from it.
 
 The index lists, for each word, the posts that hold it, in folders by a hash of the word:
-a search opens only the folders of its own words, and in them only the row groups that
+a search opens only the folders of its own words, and reads in them only the pages that
 its words fall into. Landing posts adds to the index. When a newer copy of a post lands,
 the entries of the older one stay in the files and are listed as replaced.
 """
@@ -20,6 +20,8 @@ from topicpulse.operators.sizing import maybe_broadcast, small_tasks
 from topicpulse.sinks.tables import newest_parts, overwrite_partitions, part_of, read_if_exists, touched_parts
 
 FOLDERS = 32
+#: Most words are in few posts: a search reads at least a page of each file for each of its words.
+PAGE_ROWS = 2000
 COPY = ["post_id", "poll_id"]
 ENTRIES_SCHEMA = "word string, post_id long, poll_id long, times long, words long, folder int, batch_id long"
 NEWEST_SCHEMA = "post_id long, poll_id long, fetched_at timestamp, words long, part long, batch_id long"
@@ -61,7 +63,7 @@ def index_batch_fn(base: str, folders: int = FOLDERS) -> Callable[[DataFrame, in
             entries = entries.withColumn("folder", F.pmod(F.xxhash64("word"), F.lit(folders)).cast("int")).withColumn("batch_id", number)
             # The second key spreads a word that is in most posts, over more tasks in a larger batch.
             spread = entries.repartition("folder", F.pmod("post_id", F.lit(pieces))).sortWithinPartitions("folder", "word")
-            overwrite_partitions(spread, f"{base}/entries", ["folder", "batch_id"])
+            overwrite_partitions(spread, f"{base}/entries", ["folder", "batch_id"], PAGE_ROWS)
             sizes = newest.groupBy("part").agg(F.count("*").alias("posts"), F.sum("words").alias("words"))
             overwrite_partitions(sizes.withColumn("batch_id", number), f"{base}/sizes", ["part", "batch_id"])
             overwrite_partitions(newest.withColumn("batch_id", number), f"{base}/newest", ["part", "batch_id"])
