@@ -144,3 +144,20 @@ def test_searches_skip_pages_of_other_words(spark, scratch):
     stored = spark.read.parquet(f"{scratch}/index/entries")
     scan = entries._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numOutputRows").value() < stored.count() / 10
+
+
+def test_later_landings_find_their_parts_in_the_cached_posts(spark, scratch, landed, monkeypatch):
+    src, _ = landed
+    asked, touched = [], search_index.touched_parts
+
+    def planned(posts, *where):
+        asked.append(posts._jdf.queryExecution().executedPlan().toString())
+        return touched(posts, *where)
+
+    monkeypatch.setattr(search_index, "touched_parts", planned)
+    index = search_index.index_batch_fn(f"{scratch}/index")
+    for n, poll in enumerate((1, 2)):
+        index(src.posts.where(F.col("poll_id") == poll), n)
+    assert len(asked) == 2 and all("InMemoryTableScan" in plan for plan in asked)
+    found = search_index.search(spark, f"{scratch}/index", ["good bad"], 5).collect()
+    assert sorted(r.post_id for r in found) == [1, 5]

@@ -48,7 +48,7 @@ def index_batch_fn(base: str, folders: int = FOLDERS) -> Callable[[DataFrame, in
         landed = latest_rows(english_posts(batch).select(*COPY, "fetched_at", "text"), ["post_id"])
         landed = landed.withColumn("text", words_of("text")).persist()
         narrow = landed.select(*COPY, "fetched_at", F.size("text").cast("long").alias("words"))
-        before = touched_parts(batch, f"{base}/newest", NEWEST_SCHEMA, batch_id)
+        before = touched_parts(narrow, f"{base}/newest", NEWEST_SCHEMA, batch_id)
         stored = None if before is None else newest_parts(before).select(narrow.columns)
         newest = narrow if stored is None else latest_rows(stored.union(narrow).distinct(), ["post_id"])
         newest = newest.withColumn("part", part_of()).persist()
